@@ -136,17 +136,18 @@ def strip_space(c: "Column | str") -> Column:
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 
-def tidy_key(c: "Column | str", collapse_spaces: bool = False) -> Column:
-    """Matching key for free text: trimmed, NFC-normalized, lower-cased.
+def tidy_key(c: "Column | str", collapse_spaces: bool = False, keep_empty: bool = False) -> Column:
+    """Matching key for free text: NFC-normalized, trimmed, lower-cased.
 
     With ``collapse_spaces`` inner runs of white space become one space.
-    Empty results are NULL so they never match each other.
+    Empty results are NULL, so they never match each other, unless
+    ``keep_empty`` is set.
     """
     text = strip_space(nfc(col(c)))
     if collapse_spaces:
         text = F.regexp_replace(text, r"\s+", " ")
     text = F.lower(text)
-    return F.when(text != "", text)
+    return text if keep_empty else F.when(text != "", text)
 
 
 def standard_label(c: "Column | str") -> Column:
