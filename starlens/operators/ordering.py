@@ -75,3 +75,15 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
         *keys, value, F.sum("_n").over(cumulative).alias("_cum"), F.sum("_n").over(whole).alias("_total")
     )
     return staged.filter(F.col("_cum") * 2 >= F.col("_total")).groupBy(*keys).agg(F.min(value).alias(out))
+
+
+def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out`` = 1 + number of rows with a greater ``value`` (ties share a rank, gaps follow).
+
+    Counted from a histogram of distinct values, so the only single-partition
+    window runs over distinct values, not over rows.
+    """
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    greater = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select(value, (F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1).cast("int").alias(out))
+    return df.join(ranks, value)
