@@ -10,10 +10,11 @@ first is out become candidates, and the work grows with the real overlaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.model import Star, as_star
+from starlens.operators.ordering import running_sum
 
 
 def covers_start(periods: DataFrame) -> DataFrame:
@@ -82,3 +83,35 @@ def overlapping_rental_pairs(src: "Star | SparkSession", root: str | None = None
     """Every pair of overlapping rentals of one customer and movie, for investigation."""
     star = as_star(src, root)
     return overlapping_pairs(star.rentals)
+
+
+VISIT_GAP_MINUTES = 30
+
+
+def customer_visits(rentals: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Visits per customer: rentals more than ``gap_minutes`` after the previous one start a new visit.
+
+    Distinct rows (exact repeats once) with a customer and a rental time.
+    Exactly ``gap_minutes`` continues the visit.  The previous rental is found
+    within each (customer, day) and, for a day's first rental, from the
+    customer's previous day, so no customer's history is sorted in one task.
+    """
+    rows = rentals.filter(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull()).distinct()
+    rows = rows.withColumn("_day", F.to_date("rental_date"))
+    inside = Window.partitionBy("customer_id", "_day").orderBy("rental_date")
+    days = rows.groupBy("customer_id", "_day").agg(F.max("rental_date").alias("_day_last"))
+    before = days.select(
+        "customer_id", "_day", F.lag("_day_last").over(Window.partitionBy("customer_id").orderBy("_day")).alias("_prev_day_last")
+    )
+    previous = F.coalesce(F.lag("rental_date").over(inside), F.col("_prev_day_last"))
+    gap = F.timestamp_diff("MICROSECOND", previous, F.col("rental_date"))
+    flagged = rows.join(before, ["customer_id", "_day"]).withColumn(
+        "_new", F.when(previous.isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0)
+    )
+    numbered = running_sum(flagged, ["customer_id"], F.col("_day"), [F.col("rental_date")], "_new", "_visit")
+    return numbered.groupBy("customer_id", "_visit").agg(
+        F.min("rental_date").alias("visit_start"),
+        F.max("rental_date").alias("visit_end"),
+        F.count(F.lit(1)).alias("rental_count"),
+        F.sum(F.col("rental_fee") + F.col("late_fee")).cast("decimal(18,2)").alias("revenue"),
+    ).drop("_visit")
