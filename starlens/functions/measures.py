@@ -131,9 +131,13 @@ def nfc(text: "pd.Series") -> "pd.Series":
     return text.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+# White space removed around text: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c: "Column | str") -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
 def tidy_key(c: "Column | str", collapse_spaces: bool = False, keep_empty: bool = False) -> Column:

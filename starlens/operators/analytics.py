@@ -89,23 +89,29 @@ def standard_payment(c: "F.Column | str" = "payment_method") -> F.Column:
 
 
 def store_payment_mix(src: "Star | SparkSession", root: str | None = None) -> DataFrame:
-    """Per store, rentals by standardized payment method, one column per method."""
+    """Per store, rentals by standardized payment method, one column per method.
+
+    Rows are first counted per (store, standardized method), so the text
+    clean-up runs once per row and the per-store pivot works on a handful of
+    counts.
+    """
     star = as_star(src, root)
-    method = standard_payment()
-    known = F.lit(False)
-    counts = []
-    for name in PAYMENT_METHODS:
-        counts.append(F.count_if(method == name).alias(name))
-        known = known | (method == name)
-    return (
+    per_method = (
         star.rentals.filter(F.col("store_id").isNotNull())
-        .groupBy("store_id")
-        .agg(
-            *counts,
-            F.count_if(method.isNotNull() & ~known).alias("other"),
-            F.count_if(method.isNull()).alias("missing"),
-            F.count(F.lit(1)).alias("total_rentals"),
-        )
+        .select("store_id", standard_payment().alias("method"))
+        .groupBy("store_id", "method")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    method = F.col("method")
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+    return per_method.groupBy("store_id").agg(
+        *[rows_where(method == name).alias(name) for name in PAYMENT_METHODS],
+        rows_where(method.isNotNull() & ~method.isin(*PAYMENT_METHODS)).alias("other"),
+        rows_where(method.isNull()).alias("missing"),
+        F.sum("n").alias("total_rentals"),
     )
 
 

@@ -62,6 +62,7 @@ def identity_keys(customers: DataFrame) -> DataFrame:
 
 def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest node id of each node's component, where nodes sharing a key are linked."""
+    links = _checkpoint(links)
     labels = _checkpoint(nodes.select("customer_id", F.col("customer_id").alias("label")))
     for round_no in range(1, max_rounds + 1):
         key_min = links.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
@@ -91,11 +92,16 @@ def customer_identity_clusters(src: "Star | SparkSession", root: str | None = No
 
 
 def movie_corental_rank(
-    src: "Star | SparkSession", root: str | None = None, *, tolerance: float = 1e-9, max_rounds: int = 300
+    src: "Star | SparkSession", root: str | None = None, *, tolerance: float = 1e-5, max_rounds: int = 300
 ) -> DataFrame:
-    """Per movie: its stationary random-walk score on the shared-customer graph and its rank."""
+    """Per movie: its stationary random-walk score on the shared-customer graph and its rank.
+
+    Power iteration stops when no score moves by more than ``tolerance``
+    (relative); with damping 0.85 the remaining error is then below
+    ``tolerance * 0.85 / 0.15`` relative.
+    """
     star = as_star(src, root)
-    baskets = (
+    baskets = _checkpoint(
         star.rentals.filter(F.col("customer_id").isNotNull() & F.col("movie_id").isNotNull())
         .select("customer_id", "movie_id")
         .distinct()
@@ -138,6 +144,7 @@ def movie_corental_rank(
                 ).alias("new_score"),
             )
         )
+        # Each round refers to the previous scores several times, so the lineage is cut every round.
         updated = _checkpoint(updated)
         change = updated.agg(F.max(F.abs(F.col("new_score") - F.col("score")) / F.col("score"))).collect()[0][0]
         scores = updated.select("movie_id", F.col("new_score").alias("score"))

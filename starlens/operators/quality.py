@@ -147,12 +147,27 @@ def _not_null(star: Star) -> DataFrame:
     return _sum_parts(parts)
 
 
+def orphan_counts(star: Star, relations: dict[str, tuple[str, str]] = FOREIGN_KEYS) -> DataFrame:
+    """Distinct orphan keys per fact column, from one scan of the fact.
+
+    The fact's key columns are tagged by relation and de-duplicated together
+    (one shuffle), then anti-joined with the tagged dimension keys.  Returns
+    ``(relation, orphans)`` for relations with at least one orphan.
+    """
+    tagged = F.explode(
+        F.array(*[F.struct(F.lit(fk).alias("relation"), F.col(fk).alias("k")) for fk in relations])
+    )
+    keys = star.rentals.select(tagged.alias("x")).select("x.*").filter(F.col("k").isNotNull()).distinct()
+    dims = None
+    for fk, (table, dim_key) in relations.items():
+        part = getattr(star, table).select(F.lit(fk).alias("relation"), F.col(dim_key).alias("k"))
+        dims = part if dims is None else dims.unionByName(part)
+    orphans = keys.join(dims.filter(F.col("k").isNotNull()).distinct(), ["relation", "k"], "left_anti")
+    return orphans.groupBy("relation").agg(F.count(F.lit(1)).alias("orphans"))
+
+
 def _foreign_keys(star: Star) -> DataFrame:
-    parts = [
-        _count_rows(orphan_keys(star.rentals, fact_key, getattr(star, table), dim_key))
-        for fact_key, (table, dim_key) in FOREIGN_KEYS.items()
-    ]
-    return _sum_parts(parts)
+    return orphan_counts(star).agg(F.sum("orphans").alias("issue_count"))
 
 
 def _sum_parts(parts: list[DataFrame]) -> DataFrame:
@@ -194,6 +209,37 @@ DEFAULT_SUMMARY = (
 )
 
 
+ROW_RULES: dict[str, Callable[[], Column]] = {
+    "rentals_with_null_dates": null_date,
+    "invalid_fees": invalid_fee,
+    "invalid_return_dates": return_before_rental,
+}
+
+
+ORPHAN_RULES: dict[str, str] = {
+    "orphaned_movie_ids_in_rentals": "movie_id",
+    "orphaned_customer_ids_in_rentals": "customer_id",
+}
+
+
+def row_checks(star: Star, names: list[str]) -> DataFrame:
+    """Several row-level checks from one scan of the fact: one aggregate, then one row per check."""
+    counts = star.rentals.agg(*[F.count_if(ROW_RULES[n]()).alias(n) for n in names])
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(n).alias("check_name"),
+                    F.col(n).cast("long").alias("issue_count"),
+                    F.lit(f"{CHECKS[n].severity}: {CHECKS[n].text}").alias("description"),
+                )
+                for n in names
+            ]
+        )
+    )
+    return counts.select(stacked.alias("c")).select("c.*")
+
+
 def run_check(name: str, src: "Star | SparkSession", root: str | None = None) -> DataFrame:
     return CHECKS[name].run(as_star(src, root))
 
@@ -272,7 +318,16 @@ def quality_summary(
     job, also when the tables are empty.
     """
     star = as_star(src, root)
-    rows = [CHECKS[name].run(star) for name in checks]
+    fused = [name for name in checks if name in ROW_RULES]
+    linked = {name: ORPHAN_RULES[name] for name in checks if name in ORPHAN_RULES}
+    rows = [CHECKS[name].run(star) for name in checks if name not in ROW_RULES and name not in ORPHAN_RULES]
+    if fused:
+        rows.append(row_checks(star, fused))
+    if linked:
+        # One scan of the fact for all orphan checks; the per-check sums reuse its exchange.
+        counts = orphan_counts(star, {fk: FOREIGN_KEYS[fk] for fk in linked.values()})
+        for name, fk in linked.items():
+            rows.append(Check(name, CRITICAL, CHECKS[name].text, lambda _s, fk=fk: counts.filter(F.col("relation") == fk).agg(F.sum("orphans").alias("issue_count"))).run(star))
     union = rows[0]
     for row in rows[1:]:
         union = union.unionByName(row)
