@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY_TOTAL = "decimal(18,2)"
-_EXACT = "decimal(38,0)"
 _MICROS_PER_DAY = 86_400_000_000.0
 _MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -45,8 +44,22 @@ def money_sum(c: "Column | str") -> Column:
 
 
 def cents(c: "Column | str") -> Column:
-    """A DECIMAL(_,2) money value as an exact integer number of cents."""
-    return (col(c) * 100).cast(_EXACT)
+    """A DECIMAL(_,2) money value as an exact integer number of cents (BIGINT)."""
+    return (col(c) * 100).cast("long")
+
+
+def _div(a: Column, b: Column) -> Column:
+    """Integer division of BIGINTs, truncating toward zero."""
+    return F.call_function("div", a, b)
+
+
+def ratio2_sql(num: str, den: str) -> str:
+    """SQL text of :func:`ratio2` for two SQL expressions."""
+    n, d = f"CAST(({num}) AS BIGINT)", f"CAST(({den}) AS BIGINT)"
+    big_n, big_d = f"abs({n})", f"abs({d})"
+    hundredths = f"(100 * ({big_n} div {big_d}) + (200 * ({big_n} % {big_d}) + {big_d}) div (2 * {big_d}))"
+    sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
+    return f"CASE WHEN {d} <> 0 THEN CAST({hundredths} * {sign} AS DOUBLE) / 100 END"
 
 
 def ratio2(num: "Column | str", den: "Column | str") -> Column:
@@ -54,31 +67,42 @@ def ratio2(num: "Column | str", den: "Column | str") -> Column:
 
     Both operands must hold integers (counts, or money converted with
     :func:`cents`).  The result is NULL when either operand is NULL or the
-    divisor is zero.  With ``n = |num|`` and ``d = |den|`` the rounded value in
-    hundredths is ``floor((200 n + d) / (2 d))``; the floor is taken with an
-    exact remainder so no intermediate rounding can creep in.
+    divisor is zero.  With ``N = |num|`` and ``D = |den|`` the value in
+    hundredths is ``floor(100 N / D + 1/2)``, computed in exact BIGINT steps as
+    ``100 * (N div D) + (200 * (N mod D) + D) div (2 D)``: no intermediate
+    rounding, and no overflow while ``D`` stays below 4.5e16.
+
+    Operands given as SQL text (column names included) build one SQL
+    expression; Column operands are combined with the Column API.
     """
-    n = col(num).cast(_EXACT)
-    d = col(den).cast(_EXACT)
-    top = F.abs(n) * 200 + F.abs(d)
-    bottom = F.abs(d) * 2
-    hundredths = ((top - top % bottom) / bottom).cast("long")
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(ratio2_sql(num, den))
+    n = col(num).cast("long")
+    d = col(den).cast("long")
+    big_n, big_d = F.abs(n), F.abs(d)
+    whole = _div(big_n, big_d)
+    rest = big_n - whole * big_d
+    hundredths = whole * 100 + _div(rest * 200 + big_d, big_d * 2)
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     return F.when(d != 0, (hundredths * sign) / F.lit(100.0))
 
 
 def mean2(total: "Column | str", count: "Column | str", money: bool = True) -> Column:
     """Mean of ``count`` values summing to ``total``, rounded to two places."""
+    if isinstance(total, str) and isinstance(count, str):
+        return ratio2(f"({total}) * 100", f"({count}) * 100") if money else ratio2(total, count)
     if money:
-        return ratio2(cents(total), col(count).cast(_EXACT) * 100)
+        return ratio2(cents(total), col(count).cast("long") * 100)
     return ratio2(total, count)
 
 
 def pct2(part: "Column | str", whole: "Column | str", money: bool = False) -> Column:
     """``100 * part / whole`` rounded to two places; money operands allowed."""
+    if isinstance(part, str) and isinstance(whole, str):
+        return ratio2(f"({part}) * 10000", f"({whole}) * 100") if money else ratio2(f"({part}) * 100", whole)
     if money:
         return ratio2(cents(part) * 100, cents(whole))
-    return ratio2(col(part).cast(_EXACT) * 100, whole)
+    return ratio2(col(part).cast("long") * 100, whole)
 
 
 def full_name(first: "Column | str" = "first_name", last: "Column | str" = "last_name") -> Column:

@@ -9,8 +9,6 @@ fails at the scan instead of producing silently retyped columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -130,40 +128,74 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
+def _table(name: str) -> property:
+    def get(self: "Star") -> DataFrame:
+        df = self._tables.get(name)
+        if df is None:
+            df = read_table(self._spark, self._root, name)
+            self._tables[name] = df
+        return df
+
+    return property(get, doc=f"The {name} table.")
+
+
 class Star:
     """The five star tables as DataFrames.
 
-    ``customers`` is the table as stored; :meth:`unique_customers` gives one row
-    per ``customer_id`` for the queries that count a repeated export once.
+    Tables given as DataFrames are used as they are; the others are read from
+    ``root`` on first use, so a query only lists and scans the tables it
+    touches.  ``customers`` is the table as stored; :meth:`unique_customers`
+    gives one row per ``customer_id`` for the queries that count a repeated
+    export once.
     """
 
-    rentals: DataFrame
-    dates: DataFrame
-    movies: DataFrame
-    customers: DataFrame
-    stores: DataFrame
+    rentals = _table("rentals")
+    dates = _table("dates")
+    movies = _table("movies")
+    customers = _table("customers")
+    stores = _table("stores")
+
+    def __init__(
+        self,
+        rentals: DataFrame | None = None,
+        dates: DataFrame | None = None,
+        movies: DataFrame | None = None,
+        customers: DataFrame | None = None,
+        stores: DataFrame | None = None,
+        *,
+        spark: SparkSession | None = None,
+        root: str | None = None,
+    ):
+        given = {"rentals": rentals, "dates": dates, "movies": movies, "customers": customers, "stores": stores}
+        self._tables = {k: v for k, v in given.items() if v is not None}
+        self._spark = spark or next((df.sparkSession for df in self._tables.values()), None)
+        self._root = root
+        missing = [k for k in STAR_TABLES if k not in self._tables]
+        if missing and (self._spark is None or root is None):
+            raise ValueError(f"tables {missing} need a session and a folder to read from")
 
     @property
     def spark(self) -> SparkSession:
-        return self.rentals.sparkSession
+        return self._spark
 
     def unique_customers(self) -> DataFrame:
         """Customers with exported copies collapsed to one row per key.
 
         Rows sharing a ``customer_id`` are copies of one record, so keeping one
         per key is the same as keeping one per distinct row, and it shuffles on
-        a single column.  Rows with a NULL key are kept once each key-group.
+        a single column.
         """
         return self.customers.dropDuplicates(["customer_id"])
 
     def with_tables(self, **tables: DataFrame) -> "Star":
-        return replace(self, **tables)
+        """A star with some tables replaced; the others come from this one."""
+        merged = {**self._tables, **tables}
+        return Star(**merged, spark=self._spark, root=self._root)
 
 
 def load_star(spark: SparkSession, root: str) -> Star:
-    """Load the five star tables from a folder of Parquet files."""
-    return Star(**{name: read_table(spark, root, name) for name in STAR_TABLES})
+    """The star over a folder of Parquet files; each table is read when first used."""
+    return Star(spark=spark, root=root)
 
 
 def as_star(src: "Star | SparkSession", root: str | None = None) -> Star:

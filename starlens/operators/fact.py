@@ -17,24 +17,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.measures import amount
 
-# Partial aggregates and how each one merges.
-_PARTIALS = ("n", "amt_sum", "amt_n", "fee_sum", "fee_n", "late_sum", "late_n", "late_pos")
+# Partial aggregates of a group of rentals, as SQL; ``late_pos`` counts late returns.
+_PARTIAL_SQL = {
+    "n": "count(1)",
+    "amt_sum": "sum(rental_fee + late_fee)",
+    "amt_n": "count(rental_fee + late_fee)",
+    "fee_sum": "sum(rental_fee)",
+    "fee_n": "count(rental_fee)",
+    "late_sum": "sum(late_fee)",
+    "late_n": "count(late_fee)",
+    "late_pos": "count_if(late_fee > 0)",
+}
 
 
 def partial_exprs() -> list[Column]:
-    amt = amount()
-    return [
-        F.count(F.lit(1)).alias("n"),
-        F.sum(amt).alias("amt_sum"),
-        F.count(amt).alias("amt_n"),
-        F.sum("rental_fee").alias("fee_sum"),
-        F.count("rental_fee").alias("fee_n"),
-        F.sum("late_fee").alias("late_sum"),
-        F.count("late_fee").alias("late_n"),
-        F.count_if(F.col("late_fee") > 0).alias("late_pos"),
-    ]
+    return [F.expr(f"{sql} AS {name}") for name, sql in _PARTIAL_SQL.items()]
 
 
 def partial_measures(rentals: DataFrame, keys: list[str], extra: list[Column] | None = None) -> DataFrame:
@@ -44,7 +42,7 @@ def partial_measures(rentals: DataFrame, keys: list[str], extra: list[Column] |
 
 def merge_exprs() -> list[Column]:
     """Re-add partial measures after a join; sums stay NULL when all parts are."""
-    return [F.sum(c).alias(c) for c in _PARTIALS]
+    return [F.expr(f"sum({c}) AS {c}") for c in _PARTIAL_SQL]
 
 
 def merge_measures(df: DataFrame, keys: list[str], extra: list[Column] | None = None) -> DataFrame:
