@@ -37,7 +37,7 @@ from starlens.functions.measures import (
 )
 from starlens.model import Star, as_star
 from starlens.operators.fact import calendar, merge_measures, partial_measures, store_list
-from starlens.operators.ordering import lower_median, positions, running_sum
+from starlens.operators.ordering import lower_median, positions_of, running_sum
 from starlens.operators.reports import DEFAULT_AS_OF
 
 DEFAULT_AS_OF_TS = dt.datetime(2026, 1, 1)
@@ -121,7 +121,7 @@ def customer_rfm_scores(src: "Star | SparkSession", root: str | None = None, *,
     Customers are sorted worst to best (most days since renting, fewest
     rentals, least money), ties by customer_id; position p of n scores
     ``floor(5 * (p - 1) / n) + 1``.  Positions are counted with
-    :func:`~starlens.operators.ordering.positions`, never in one task.
+    :func:`~starlens.operators.ordering.positions_of`, never in one task.
     """
     star = as_star(src, root)
     per_customer = star.rentals.groupBy("customer_id").agg(
@@ -136,9 +136,11 @@ def customer_rfm_scores(src: "Star | SparkSession", root: str | None = None, *,
         "frequency",
         "monetary",
     )
-    scored = positions(scored, -F.col("recency_days"), "customer_id", "p_r")
-    scored = positions(scored, F.col("frequency"), "customer_id", "p_f")
-    scored = positions(scored, F.col("monetary"), "customer_id", "p_m")
+    scored = positions_of(
+        scored,
+        "customer_id",
+        {"p_r": -F.col("recency_days"), "p_f": F.col("frequency"), "p_m": F.col("monetary")},
+    )
     total = scored.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
     counted = scored.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
 

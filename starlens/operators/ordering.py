@@ -35,33 +35,6 @@ def running_sum(df: DataFrame, keys: list[str], bucket: Column, order: list[Colu
     )
 
 
-def positions(df: DataFrame, value: Column, id_col: str, out: str = "position", id_bits: int = 16) -> DataFrame:
-    """Add ``out``: the 1-based position of each row when sorted by ``value`` then ``id_col``.
-
-    ``id_col`` must be unique.  The position is counted, not windowed over
-    the whole table: rows before = rows with a smaller value (from a histogram
-    of values) + rows with the same value in lower id blocks (from per-block
-    counts) + the row's place inside its id block of at most ``2**id_bits`` ids.
-    """
-    keyed = df.withColumn("_v", value).withColumn("_blk", F.shiftright(F.col(id_col), id_bits))
-    hist = keyed.groupBy("_v").agg(F.count(F.lit(1)).alias("_vn"))
-    value_order = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per distinct value: the window's single partition is bounded by the value domain.
-    value_offsets = hist.select("_v", F.coalesce(F.sum("_vn").over(value_order), F.lit(0)).alias("_before_v"))
-    blocks = keyed.groupBy("_v", "_blk").agg(F.count(F.lit(1)).alias("_bn"))
-    block_order = Window.partitionBy("_v").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_offsets = blocks.select(
-        "_v", "_blk", F.coalesce(F.sum("_bn").over(block_order), F.lit(0)).alias("_before_b")
-    )
-    inside = Window.partitionBy("_v", "_blk").orderBy(id_col)
-    return (
-        keyed.join(value_offsets, "_v")
-        .join(block_offsets, ["_v", "_blk"])
-        .withColumn(out, F.col("_before_v") + F.col("_before_b") + F.row_number().over(inside))
-        .drop("_v", "_blk", "_before_v", "_before_b")
-    )
-
-
 def lower_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     """Per group, the smallest ``value`` v with at least half the group's values <= v.
 
@@ -87,3 +60,38 @@ def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     greater = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(value, (F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1).cast("int").alias(out))
     return df.join(ranks, value)
+
+
+def positions_of(df: DataFrame, id_col: str, values: dict[str, Column], id_bits: int = 16) -> DataFrame:
+    """Add one column per entry of ``values``: the 1-based position of each row sorted by that value, then by ``id_col``.
+
+    ``id_col`` must be unique.  Positions are counted, not windowed over the
+    whole table: rows before = rows with a smaller value (from a histogram of
+    values) + rows with the same value in lower id blocks (from per-block
+    counts) + the row's place inside its id block of at most ``2**id_bits``
+    ids.  The measures are stacked as rows ``(measure, value)`` so all of them
+    share one set of shuffles, then pivoted back to one column per measure.
+    """
+    stacked = df.select(
+        id_col,
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("_m"), v.cast("decimal(38,2)").alias("_v")) for name, v in values.items()])
+        ).alias("_s"),
+    ).select(id_col, "_s._m", "_s._v", F.shiftright(F.col(id_col), id_bits).alias("_blk"))
+    hist = stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_vn"))
+    value_order = Window.partitionBy("_m").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (measure, distinct value): bounded by the value domains, not by rows.
+    value_offsets = hist.select("_m", "_v", F.coalesce(F.sum("_vn").over(value_order), F.lit(0)).alias("_before_v"))
+    blocks = stacked.groupBy("_m", "_v", "_blk").agg(F.count(F.lit(1)).alias("_bn"))
+    block_order = Window.partitionBy("_m", "_v").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    block_offsets = blocks.select(
+        "_m", "_v", "_blk", F.coalesce(F.sum("_bn").over(block_order), F.lit(0)).alias("_before_b")
+    )
+    inside = Window.partitionBy("_m", "_v", "_blk").orderBy(id_col)
+    placed = (
+        stacked.join(value_offsets, ["_m", "_v"])
+        .join(block_offsets, ["_m", "_v", "_blk"])
+        .select(id_col, "_m", (F.col("_before_v") + F.col("_before_b") + F.row_number().over(inside)).alias("_p"))
+    )
+    wide = placed.groupBy(id_col).agg(*[F.max(F.when(F.col("_m") == name, F.col("_p"))).alias(name) for name in values])
+    return df.join(wide, id_col)
