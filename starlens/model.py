@@ -179,13 +179,12 @@ class Star:
         return self._spark
 
     def unique_customers(self) -> DataFrame:
-        """Customers with exported copies collapsed to one row per key.
+        """Customers with rows exported twice collapsed to one.
 
-        Rows sharing a ``customer_id`` are copies of one record, so keeping one
-        per key is the same as keeping one per distinct row, and it shuffles on
-        a single column.
+        Rows sharing a ``customer_id`` are copies of one record, so this gives
+        one row per key; a plain hash aggregate over all columns does it.
         """
-        return self.customers.dropDuplicates(["customer_id"])
+        return self.customers.distinct()
 
     def with_tables(self, **tables: DataFrame) -> "Star":
         """A star with some tables replaced; the others come from this one."""

@@ -115,3 +115,9 @@ def customer_visits(rentals: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) ->
         F.count(F.lit(1)).alias("rental_count"),
         F.sum(F.col("rental_fee") + F.col("late_fee")).cast("decimal(18,2)").alias("revenue"),
     ).drop("_visit")
+
+
+def customer_visits_report(src: "Star | SparkSession", root: str | None = None) -> DataFrame:
+    """Visits of every customer over the whole fact: rentals more than 30 minutes apart start a new visit."""
+    star = as_star(src, root)
+    return customer_visits(star.rentals)

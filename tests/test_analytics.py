@@ -34,3 +34,11 @@ ANALYTICS = [
 def test_analytics_match_reference_sql(spark, data_dir, root_name, name):
     root = f"{data_dir}/{root_name}"
     assert_same_rows(getattr(analytics, name)(spark, root), reference_sql(name), root)
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_customer_visits_match_reference_sql(spark, data_dir, root_name):
+    from starlens.operators import intervals
+
+    root = f"{data_dir}/{root_name}"
+    assert_same_rows(intervals.customer_visits_report(spark, root), reference_sql("customer_visits"), root)
