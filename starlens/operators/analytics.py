@@ -25,13 +25,11 @@ from starlens.functions.measures import (
     cents,
     date_lit,
     fractional_days,
-    fractional_hours,
     mean2,
     money_sum,
     pct2,
     ratio2,
     standard_label,
-    strip_space,
     tidy_key,
     timestamp_lit,
 )
@@ -41,6 +39,7 @@ from starlens.operators.ordering import lower_median, positions_of, running_sum
 from starlens.operators.reports import DEFAULT_AS_OF
 
 DEFAULT_AS_OF_TS = dt.datetime(2026, 1, 1)
+EPOCH = dt.datetime(1970, 1, 1)
 
 # Standardized payment methods, one output column each.
 PAYMENT_METHODS = ("credit_card", "debit_card", "cash", "gift_card", "mobile_wallet")
@@ -141,8 +140,8 @@ def customer_rfm_scores(src: "Star | SparkSession", root: str | None = None, *,
         "customer_id",
         {"p_r": -F.col("recency_days"), "p_f": F.col("frequency"), "p_m": F.col("monetary")},
     )
-    total = scored.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
-    counted = scored.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    # The number of scored customers, as a scalar subquery evaluated once.
+    counted = scored.withColumn("n", scored.agg(F.count(F.lit(1))).scalar())
 
     def score(p: str) -> F.Column:
         return (F.floor((F.col(p) - 1) * 5 / F.col("n")) + 1).cast("int")
@@ -565,12 +564,10 @@ def movie_peak_concurrency(
         .agg(F.sum("d").alias("d"))
     )
     counted = running_sum(events, ["movie_id"], F.to_date("t"), [F.col("t")], "d", "out")
-    peaks = counted.groupBy("movie_id").agg(F.max("out").alias("peak_out"))
-    first_peak = (
-        counted.join(peaks, "movie_id")
-        .filter(F.col("out") == F.col("peak_out"))
-        .groupBy("movie_id", "peak_out")
-        .agg(F.min("t").alias("peak_start"))
+    # Highest count first, then the earliest instant: one aggregate per movie.
+    earliest_first = F.struct(F.col("out"), (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH), F.col("t"))).alias("neg_t"))
+    first_peak = counted.groupBy("movie_id").agg(
+        F.max("out").alias("peak_out"), F.max_by("t", earliest_first).alias("peak_start")
     )
     movies = star.movies.filter(F.col("movie_id").isNotNull()).select("movie_id", "total_copies")
     joined = movies.join(first_peak, "movie_id", "left")

@@ -128,8 +128,7 @@ def movie_corental_rank(
         )
         updated = (
             state.join(received, "movie_id", "left")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling.withColumn("_one", F.lit(1))), "_one")
+            .withColumn("d", dangling.scalar())
             .select(
                 "movie_id",
                 "score",

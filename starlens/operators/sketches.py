@@ -78,8 +78,8 @@ def approx_heavy_hitter_movies(
     counts = star.rentals.filter(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("est_count")
     )
-    total = counts.agg(F.sum("est_count").alias("n")).withColumn("_one", F.lit(1))
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    # The number of rentals with a movie key, as a scalar subquery evaluated once.
+    joined = counts.withColumn("n", counts.agg(F.sum("est_count")).scalar())
     return joined.filter(F.col("est_count") >= F.col("n") * min_share).select(
         "movie_id", "est_count", (F.col("est_count") * 100.0 / F.col("n")).alias("est_share")
     )

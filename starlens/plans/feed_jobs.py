@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.model import RENTAL_COLUMNS, read_table
+from starlens.model import RENTAL_COLUMNS
 from starlens.plans.store import TableStore, run_folder
 from starlens.plans.warehouse import ensure_star
 from starlens.sources import feed, sheets

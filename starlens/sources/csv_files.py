@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.model import CUSTOMERS_SCHEMA, DATES_SCHEMA, MOVIES_SCHEMA, RENTALS_SCHEMA, STORES_SCHEMA, Star
+from starlens.model import CUSTOMERS_SCHEMA, MOVIES_SCHEMA, RENTALS_SCHEMA, STORES_SCHEMA, Star
 from starlens.sources.lines import date_parts
 
 # Text formats of the date and time cells in the exports.
