@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -69,6 +70,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Manifest appends from concurrent jobs of one process go one at a time.
+        self._commit_lock = threading.Lock()
 
     @property
     def _manifest_path(self) -> str:
@@ -148,9 +151,10 @@ class TableStore:
             if p is not None
         ]
         if rows:
-            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self._manifest_path
-            )
+            with self._commit_lock:
+                self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+                    self._manifest_path
+                )
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite", files: list[str] | tuple = ()) -> Pending:
         pending = self.stage(table, df, mode, files)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,26 +129,42 @@ def daily_jobs(as_of) -> dict[str, Callable[[Star], DataFrame]]:
     return jobs
 
 
-def run_daily_reports(spark: SparkSession, root: str, *, as_of=DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+def run_daily_reports(
+    spark: SparkSession, root: str, *, as_of=DEFAULT_AS_OF, store: TableStore | None = None, parallel: int = 4
+) -> DataFrame:
     """Run every report, view and check for ``as_of``, store each result, resume after a stop.
 
     Results go to their own tables under the ``as_of`` date.  A job whose
     result is already committed is skipped, so a rerun after a stop does only
-    the missing work and returns the same rows.  One status line per job goes
-    to the ``starlens.jobs`` logger.
+    the missing work and returns the same rows.  Up to ``parallel`` jobs run
+    at once (Spark schedules concurrent jobs from separate threads); each
+    result is committed on its own.  One status line per job goes to the
+    ``starlens.jobs`` logger.
     """
     store = store or TableStore(spark, run_folder(spark, "daily"))
     day = dt.date.fromisoformat(str(as_of)) if not isinstance(as_of, dt.date) else as_of
     star = load_star(spark, root)
+    done = {
+        r.table_name
+        for r in store.manifest().filter(F.col("table_name").startswith(f"{day.isoformat()}/")).select("table_name").collect()
+    }
     names = []
+    todo = []
     for name, build in daily_jobs(day).items():
         table = f"{day.isoformat()}/{name}"
         names.append(table)
-        if store.exists(table):
-            log.info("daily %s %s: already complete, %d rows", day, name, store.row_count(table))
-            continue
+        if table in done:
+            log.info("daily %s %s: already complete", day, name)
+        else:
+            todo.append((name, table, build))
+
+    def run(job: tuple) -> None:
+        name, table, build = job
         pending = store.write(table, build(star))
         log.info("daily %s %s: written, %d rows", day, name, pending.row_count)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(run, todo))  # re-raises the first failure
     latest = store.manifest().filter(F.col("table_name").isin(names))
     top = latest.groupBy("table_name").agg(F.max("version").alias("version"))
     return latest.join(top, ["table_name", "version"]).select(
