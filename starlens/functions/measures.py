@@ -142,11 +142,19 @@ def as_timestamp(value: "str | _dt.date | _dt.datetime") -> _dt.datetime:
 
 
 def date_lit(value: "str | _dt.date") -> Column:
-    return F.lit(as_date(value)).cast("date")
+    """A DATE literal."""
+    return F.lit(as_date(value).isoformat()).cast("date")
 
 
 def timestamp_lit(value: "str | _dt.date | _dt.datetime") -> Column:
-    return F.lit(as_timestamp(value)).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal, built from text so the session time zone never shifts it."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(c: "Column | str") -> Column:
+    """The start of the hour of a TIMESTAMP_NTZ, staying in wall-clock time (no time zone)."""
+    t = col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 @F.pandas_udf(T.StringType())

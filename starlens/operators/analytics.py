@@ -565,7 +565,7 @@ def movie_peak_concurrency(
     )
     counted = running_sum(events, ["movie_id"], F.to_date("t"), [F.col("t")], "d", "out")
     # Highest count first, then the earliest instant: one aggregate per movie.
-    earliest_first = F.struct(F.col("out"), (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH), F.col("t"))).alias("neg_t"))
+    earliest_first = F.struct(F.col("out"), (-F.timestamp_diff("MICROSECOND", timestamp_lit(EPOCH), F.col("t"))).alias("neg_t"))
     first_peak = counted.groupBy("movie_id").agg(
         F.max("out").alias("peak_out"), F.max_by("t", earliest_first).alias("peak_start")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.model import CUSTOMERS_SCHEMA, MOVIES_SCHEMA, RENTALS_SCHEMA, STORES_SCHEMA, Star
-from starlens.sources.lines import date_parts
+from starlens.sources.lines import as_timestamp, date_parts
 
 # Text formats of the date and time cells in the exports.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -61,7 +61,10 @@ def _coerce(cell: Column, target: T.DataType, fmt: str | None) -> Column:
     if isinstance(target, T.DateType):
         return F.try_to_date(cell, fmt) if fmt else cell.try_cast("date")
     if isinstance(target, T.TimestampNTZType):
-        return F.try_to_timestamp(cell, F.lit(fmt or TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        if fmt and fmt != TIMESTAMP_FORMAT:
+            return F.try_to_timestamp(cell, F.lit(fmt)).cast("timestamp_ntz")
+        # Validated text cast straight to TIMESTAMP_NTZ: no session time zone involved.
+        return as_timestamp(cell)
     return F.trim(cell).try_cast(target)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.functions.measures import MONEY_TOTAL, amount
+from starlens.functions.measures import MONEY_TOTAL, amount, hour_start
 from starlens.model import LINES_SCHEMA, RENTALS_SCHEMA
 from starlens.operators.intervals import customer_visits
 from starlens.operators.quality import invalid_fee, null_date, return_before_rental
@@ -124,7 +124,7 @@ def stream_store_hourly_revenue(spark: SparkSession, root: str, *, source: str |
     rentals = stream_source(spark, source or f"{root}/rentals.parquet", RENTALS_SCHEMA)
     hourly = (
         rentals.filter(F.col("store_id").isNotNull() & F.col("rental_date").isNotNull())
-        .groupBy("store_id", F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("window_start"))
+        .groupBy("store_id", hour_start("rental_date").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("rental_count"), F.sum(amount()).cast(MONEY_TOTAL).alias("revenue"))
     )
     updates = f"{out}/updates"

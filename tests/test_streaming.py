@@ -46,7 +46,7 @@ def _run_twice(job, spark, landing, tmp_path):
 def test_hourly_revenue_survives_restart_and_late_files(spark, landing, tmp_path):
     got = _run_twice(jobs.stream_store_hourly_revenue, spark, landing, tmp_path)
     delivered = landing[2].filter("store_id is not null and rental_date is not null")
-    expected = delivered.groupBy("store_id", F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("window_start")).agg(
+    expected = delivered.groupBy("store_id", F.to_timestamp_ntz(F.date_format("rental_date", "yyyy-MM-dd HH:00:00")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("rental_count"), F.sum(amount()).cast("decimal(18,2)").alias("revenue")
     )
     expected = expected.select(
