@@ -3,9 +3,10 @@
 Rental periods are closed intervals ``[rental_date, return_date]``.  Finding
 overlaps is a band join, and a plain self-join on (customer, movie) would emit
 every pair inside a group: quadratic for a heavy renter.  Instead each period is
-expanded to the calendar days it covers and joined on (customer, movie, day)
-with the day of the other rental's start, so only rentals starting while the
-first is out become candidates, and the work grows with the real overlaps.
+expanded to the calendar days (or, when long, months) it covers and joined on
+(customer, movie, bucket) with the bucket of the other rental's start, so only
+rentals starting while the first is out become candidates, and the work grows
+with the real overlaps.
 """
 
 from __future__ import annotations
@@ -17,12 +18,24 @@ from starlens.model import Star, as_star
 from starlens.operators.ordering import running_sum
 
 
+# Periods longer than this many days are bucketed by month instead of by day.
+LONG_PERIOD_DAYS = 31
+
+
 def covers_start(periods: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct rental ids where b starts inside a's closed period.
 
     ``periods`` has columns rental_id, customer_id, movie_id, start, end.  An
-    inverted period (end before start) covers nothing.
+    inverted period (end before start) covers nothing.  A period is copied
+    once per calendar day it covers, or once per month when it is longer than
+    ``LONG_PERIOD_DAYS``, so a far-off return date cannot multiply rows; each
+    start is keyed by its day and by its month to meet both.
     """
+    day, month = F.to_date("start"), F.trunc(F.to_date("start"), "month")
+    span = F.datediff(F.to_date("end"), F.to_date("start"))
+    by_day = F.sequence(day, F.to_date("end"))
+    by_month = F.sequence(month, F.trunc(F.to_date("end"), "month"), F.expr("INTERVAL 1 MONTH"))
+    long_period = span > LONG_PERIOD_DAYS
     covering = (
         periods.filter(F.col("start") <= F.col("end"))
         .select(
@@ -31,7 +44,8 @@ def covers_start(periods: DataFrame) -> DataFrame:
             "movie_id",
             F.col("start").alias("a_start"),
             F.col("end").alias("a_end"),
-            F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day"),
+            F.when(long_period, F.lit("m")).otherwise(F.lit("d")).alias("grain"),
+            F.explode(F.when(long_period, by_month).otherwise(by_day)).alias("bucket"),
         )
     )
     starting = periods.select(
@@ -39,9 +53,9 @@ def covers_start(periods: DataFrame) -> DataFrame:
         "customer_id",
         "movie_id",
         F.col("start").alias("b_start"),
-        F.to_date("start").alias("day"),
-    )
-    return covering.join(starting, ["customer_id", "movie_id", "day"]).filter(
+        F.explode(F.array(F.struct(F.lit("d").alias("grain"), day.alias("bucket")), F.struct(F.lit("m").alias("grain"), month.alias("bucket")))).alias("k"),
+    ).select("b_id", "customer_id", "movie_id", "b_start", "k.grain", "k.bucket")
+    return covering.join(starting, ["customer_id", "movie_id", "grain", "bucket"]).filter(
         (F.col("a_id") != F.col("b_id")) & F.col("b_start").between(F.col("a_start"), F.col("a_end"))
     )
 

@@ -123,3 +123,26 @@ def test_running_sum_matches_prefix_sums(spark, events):
         (k, BASE + dt.timedelta(minutes=t), sum(v2 for k2, t2, v2 in events if k2 == k and t2 <= t)) for k, t, _ in events
     )
     assert got == expected
+
+
+long_rows = st.lists(
+    st.tuples(
+        st.integers(1, 8), st.just(1), st.just(1), st.integers(0, 60 * 24 * 400),
+        st.one_of(st.none(), st.integers(-60 * 24 * 90, 60 * 24 * 200)),
+    ),
+    max_size=15,
+)
+
+
+@SETTINGS
+@given(rows=long_rows)
+def test_overlap_pairs_with_long_periods(spark, rows):
+    got = {tuple(r) for r in intervals.overlapping_pairs(_frame(spark, rows)).collect()}
+    periods = {(rid, c, m, BASE + dt.timedelta(minutes=s), BASE + dt.timedelta(minutes=s + d)) for rid, c, m, s, d in rows if d is not None}
+    expected = {
+        (a[0], b[0], a[1], a[2])
+        for a in periods
+        for b in periods
+        if a[0] < b[0] and (a[3] <= b[3] <= a[4] or b[3] <= a[3] <= b[4])
+    }
+    assert got == expected
