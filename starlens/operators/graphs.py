@@ -92,7 +92,7 @@ def customer_identity_clusters(src: "Star | SparkSession", root: str | None = No
 
 
 def movie_corental_rank(
-    src: "Star | SparkSession", root: str | None = None, *, tolerance: float = 1e-5, max_rounds: int = 300
+    src: "Star | SparkSession", root: str | None = None, *, tolerance: float = 1e-7, max_rounds: int = 300
 ) -> DataFrame:
     """Per movie: its stationary random-walk score on the shared-customer graph and its rank.
 
@@ -114,7 +114,11 @@ def movie_corental_rank(
         .agg(F.sum(F.col("size") - 1).alias("weight"), F.count(F.lit(1)).alias("audience"))
     )
     n = movies.count()
-    scores = _checkpoint(movies.select("movie_id", F.lit(1.0 / n).alias("score")))
+    # Start near the answer: on a symmetric weighted graph the walk without
+    # restarts settles in proportion to weighted degree.
+    total_weight = movies.agg(F.sum("weight")).scalar()
+    start = F.lit((1 - DAMPING) / n) + F.lit(DAMPING) * F.coalesce(F.col("weight") / total_weight, F.lit(1.0 / n))
+    scores = _checkpoint(movies.select("movie_id", start.alias("score")))
     for round_no in range(1, max_rounds + 1):
         state = scores.join(movies, "movie_id").withColumn(
             "push", F.when(F.col("weight") > 0, F.col("score") / F.col("weight")).otherwise(F.lit(0.0))
@@ -150,4 +154,6 @@ def movie_corental_rank(
         if change is None or change < tolerance:
             log.info("co-rental rank converged after %d rounds", round_no)
             break
+    else:
+        raise RuntimeError(f"co-rental rank did not converge in {max_rounds} rounds")
     return rank_desc(scores, "score", "score_rank").select("movie_id", "score", "score_rank")
