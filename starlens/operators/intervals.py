@@ -22,42 +22,48 @@ from starlens.operators.ordering import running_sum
 LONG_PERIOD_DAYS = 31
 
 
+def _bucket_join(covering: DataFrame, starting: DataFrame) -> DataFrame:
+    return covering.join(starting, ["customer_id", "movie_id", "bucket"]).filter(
+        (F.col("a_id") != F.col("b_id")) & F.col("b_start").between(F.col("a_start"), F.col("a_end"))
+    )
+
+
 def covers_start(periods: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct rental ids where b starts inside a's closed period.
 
     ``periods`` has columns rental_id, customer_id, movie_id, start, end.  An
     inverted period (end before start) covers nothing.  A period is copied
-    once per calendar day it covers, or once per month when it is longer than
-    ``LONG_PERIOD_DAYS``, so a far-off return date cannot multiply rows; each
-    start is keyed by its day and by its month to meet both.
+    once per calendar day it covers and met with the rentals starting on those
+    days.  Periods longer than ``LONG_PERIOD_DAYS`` (rare, but a far-off
+    return date must not multiply rows) are copied once per month instead and
+    met with starts keyed by month in a second, much smaller join.
     """
-    day, month = F.to_date("start"), F.trunc(F.to_date("start"), "month")
-    span = F.datediff(F.to_date("end"), F.to_date("start"))
-    by_day = F.sequence(day, F.to_date("end"))
-    by_month = F.sequence(month, F.trunc(F.to_date("end"), "month"), F.expr("INTERVAL 1 MONTH"))
-    long_period = span > LONG_PERIOD_DAYS
-    covering = (
-        periods.filter(F.col("start") <= F.col("end"))
-        .select(
+    valid = periods.filter(F.col("start") <= F.col("end"))
+    long_period = F.datediff(F.to_date("end"), F.to_date("start")) > LONG_PERIOD_DAYS
+
+    def covering(rows: DataFrame, buckets: F.Column) -> DataFrame:
+        return rows.select(
             F.col("rental_id").alias("a_id"),
             "customer_id",
             "movie_id",
             F.col("start").alias("a_start"),
             F.col("end").alias("a_end"),
-            F.when(long_period, F.lit("m")).otherwise(F.lit("d")).alias("grain"),
-            F.explode(F.when(long_period, by_month).otherwise(by_day)).alias("bucket"),
+            F.explode(buckets).alias("bucket"),
         )
+
+    def starting(bucket: F.Column) -> DataFrame:
+        return periods.select(
+            F.col("rental_id").alias("b_id"), "customer_id", "movie_id", F.col("start").alias("b_start"), bucket.alias("bucket")
+        )
+
+    by_day = covering(valid.filter(~long_period), F.sequence(F.to_date("start"), F.to_date("end")))
+    by_month = covering(
+        valid.filter(long_period),
+        F.sequence(F.trunc(F.to_date("start"), "month"), F.trunc(F.to_date("end"), "month"), F.expr("INTERVAL 1 MONTH")),
     )
-    starting = periods.select(
-        F.col("rental_id").alias("b_id"),
-        "customer_id",
-        "movie_id",
-        F.col("start").alias("b_start"),
-        F.explode(F.array(F.struct(F.lit("d").alias("grain"), day.alias("bucket")), F.struct(F.lit("m").alias("grain"), month.alias("bucket")))).alias("k"),
-    ).select("b_id", "customer_id", "movie_id", "b_start", "k.grain", "k.bucket")
-    return covering.join(starting, ["customer_id", "movie_id", "grain", "bucket"]).filter(
-        (F.col("a_id") != F.col("b_id")) & F.col("b_start").between(F.col("a_start"), F.col("a_end"))
-    )
+    day_hits = _bucket_join(by_day, starting(F.to_date("start")))
+    month_hits = _bucket_join(by_month, starting(F.trunc(F.to_date("start"), "month")))
+    return day_hits.unionByName(month_hits)
 
 
 def overlapping_pairs(rentals: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.measures import (
     MONEY_TOTAL,
-    cents,
+    as_date,
     date_lit,
     fractional_days,
     full_name,
@@ -109,7 +109,7 @@ def store_performance(src: "Star | SparkSession", root: str | None = None, *, as
             F.count_distinct("movie_id").alias("unique_movies_rented"),
         )
     )
-    days_open = F.datediff(date_lit(as_of), F.col("opened_date"))
+    days_open = f"datediff(DATE '{as_date(as_of).isoformat()}', opened_date)"
     joined = star.stores.join(totals, "store_id", "left").join(breadth, "store_id", "left")
     return joined.select(
         "store_id",
@@ -123,10 +123,10 @@ def store_performance(src: "Star | SparkSession", root: str | None = None, *, as
         F.col("late_sum").cast(MONEY_TOTAL).alias("late_fee_revenue"),
         F.coalesce("unique_genres_offered", F.lit(0)).alias("unique_genres_offered"),
         F.coalesce("unique_movies_rented", F.lit(0)).alias("unique_movies_rented"),
-        mean2("amt_sum", F.coalesce("n", F.lit(0))).alias("avg_transaction_value"),
+        mean2("amt_sum", "coalesce(n, 0)").alias("avg_transaction_value"),
         pct2("late_sum", "amt_sum", money=True).alias("late_fee_percentage"),
-        ratio2(F.coalesce("n", F.lit(0)) * 365, days_open).alias("annualized_rentals"),
-        ratio2(cents("amt_sum") * 365, days_open * 100).alias("annualized_revenue"),
+        ratio2("coalesce(n, 0) * 365", days_open).alias("annualized_rentals"),
+        ratio2("amt_sum * 100 * 365", f"{days_open} * 100").alias("annualized_revenue"),
     )
 
 
@@ -172,10 +172,10 @@ def movie_popularity(src: "Star | SparkSession", root: str | None = None, *, as_
         "first_rental_date",
         "last_rental_date",
         F.coalesce("late_pos", F.lit(0)).alias("late_returns_count"),
-        ratio2(total, "total_copies").alias("rentals_per_copy"),
-        mean2("amt_sum", total).alias("avg_revenue_per_rental"),
+        ratio2("coalesce(n, 0)", "total_copies").alias("rentals_per_copy"),
+        mean2("amt_sum", "coalesce(n, 0)").alias("avg_revenue_per_rental"),
         _days_label(F.col("first_rental_date"), as_of).alias("days_since_first_rental"),
-        pct2(F.coalesce("late_pos", F.lit(0)), total).alias("late_return_rate"),
+        pct2("coalesce(late_pos, 0)", "coalesce(n, 0)").alias("late_return_rate"),
     ).orderBy(F.desc("total_rentals"), F.asc_nulls_last("movie_id"))
 
 
@@ -225,3 +225,21 @@ def enrich_rentals(star: Star) -> DataFrame:
             "store_name",
         )
     )
+
+
+VIEW_NAMES = ("customer_value", "store_performance", "movie_popularity")
+
+
+def register_views(star: Star, *, as_of=DEFAULT_AS_OF) -> list[str]:
+    """Name the three views for SQL use in the session; a name already registered is kept.
+
+    The views stay lazy: each SQL query over them re-reads the current tables.
+    Returns the names registered by this call.
+    """
+    builders = {"customer_value": customer_value, "store_performance": store_performance, "movie_popularity": movie_popularity}
+    added = []
+    for name in VIEW_NAMES:
+        if not star.spark.catalog.tableExists(name):
+            builders[name](star, as_of=as_of).createTempView(name)
+            added.append(name)
+    return added

@@ -35,6 +35,18 @@ def _count_rows(store: TableStore, names: tuple[str, ...], label: str) -> DataFr
     return out
 
 
+def table_counts(star: Star) -> DataFrame:
+    """Rows per star table, to verify a load: one count per table, unioned into one result."""
+    counts = [
+        getattr(star, t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+        for t in STAR_TABLES
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def load_star_tables(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:
     """Drop and recreate the five star tables from the source folder, then count their rows.
 

@@ -19,7 +19,6 @@ trigger; each returns the final result as a batch DataFrame.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -252,13 +251,3 @@ def stream_store_running_totals(spark: SparkSession, root: str, *, source: str |
     versions = _read_batches(spark, served, schema)
     newest = versions.agg(F.max("batch").alias("batch"))
     return versions.join(newest, "batch").drop("batch")
-
-
-STREAM_JOBS: dict[str, Callable[..., DataFrame]] = {
-    "stream_feed_ingest": stream_feed_ingest,
-    "stream_store_hourly_revenue": stream_store_hourly_revenue,
-    "stream_rental_dedupe": stream_rental_dedupe,
-    "stream_invalid_rental_alerts": stream_invalid_rental_alerts,
-    "stream_customer_visits": stream_customer_visits,
-    "stream_store_running_totals": stream_store_running_totals,
-}

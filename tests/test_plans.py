@@ -115,3 +115,20 @@ def test_enriched_keeps_every_rental(spark, data_dir, store):
     root = f"{data_dir}/odd"
     wide = cleansing.rentals_enriched(spark, root, store=store)
     assert wide.count() == read_table(spark, root, "rentals").count()
+
+
+def test_table_counts_and_view_registration(spark, sf0001):
+    from starlens.operators import views
+
+    star = load_star(spark, sf0001)
+    counts = {r.table_name: r.row_count for r in warehouse.table_counts(star).collect()}
+    assert counts == {t: read_table(spark, sf0001, t).count() for t in STAR_TABLES}
+    for name in views.VIEW_NAMES:
+        spark.catalog.dropTempView(name)
+    spark.range(1).createTempView("movie_popularity")
+    added = views.register_views(star)
+    assert added == ["customer_value", "store_performance"]
+    assert spark.sql("select count(*) from movie_popularity").collect()[0][0] == 1
+    assert spark.sql("select count(*) from store_performance").collect()[0][0] == star.stores.count()
+    for name in views.VIEW_NAMES:
+        spark.catalog.dropTempView(name)
