@@ -7,6 +7,8 @@ rather than from the lineage that produced it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from starlens.operators.views import enrich_rentals
 from starlens.plans.store import TableStore, run_folder
 from starlens.sources import calendar
 
+log = logging.getLogger("starlens.jobs")
+
 
 def latest_versions(rentals: DataFrame) -> DataFrame:
     """One row per rental_id: the most complete version of the rental.
@@ -96,6 +100,16 @@ def rentals_enriched(src: "Star | SparkSession", root: str | None = None, *, sto
     return store.read("rentals_enriched")
 
 
+def repair_calendar(src: SparkSession, root: str | None = None, *, store: TableStore | None = None) -> DataFrame:
+    """Repair the loaded calendar, log what changed, store it as the dates table and read it back."""
+    store = store or TableStore(src, run_folder(src, "calendar-repair"))
+    loaded = read_table(src, root, "dates")
+    report = calendar.calendar_repair_report(loaded).collect()[0].asDict()
+    log.info("calendar repair: %s", report)
+    store.write("dates", calendar.repair_calendar(src, dates=loaded))
+    return store.read("dates")
+
+
 def build_calendar(src: SparkSession, root: str | None = None, *, start=None, end=None, store: TableStore | None = None) -> DataFrame:
     """Generate the calendar and store it as the dates table, replacing the previous one."""
     store = store or TableStore(src, run_folder(src, "calendar"))

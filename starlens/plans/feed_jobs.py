@@ -132,3 +132,45 @@ def refresh_dimensions_from_sheets(spark: SparkSession, root: str, *, store: Tab
     for r in report[1:]:
         out = out.unionByName(r)
     return out
+
+
+def ingest_sheet(spark: SparkSession, root: str, table: str, *, store: TableStore | None = None) -> DataFrame:
+    """Parse one kind of sheet export into typed rows and a quarantine, committed together.
+
+    Logs the valid and quarantined line counts, and for customers the cells
+    turned NULL per column, for the calendar the dates that did not parse.
+    Returns the stored rows.
+    """
+    store = store or TableStore(spark, run_folder(spark, f"sheet-{table}"))
+    lines = sheets.read_sheets(spark, root)
+    rows = store.stage(f"sheet_{table}", sheets.sheet_rows(lines, table))
+    bad = store.stage(f"sheet_{table}_quarantine", sheets.sheet_quarantine(lines, table))
+    store.commit(rows, bad)
+    log.info("sheet %s: %d rows, %d lines quarantined", table, rows.new_rows, bad.new_rows)
+    if table == "customers":
+        nulled = sheets.customer_nulled_cells(lines).collect()[0].asDict()
+        log.info("sheet customers: cells turned NULL per column %s", nulled)
+    if table == "dates":
+        unparsed = sheets.calendar_unparsed_dates(lines).collect()[0].unparsed_dates
+        log.info("sheet dates: %d dates did not parse", unparsed)
+    return store.read(f"sheet_{table}")
+
+
+def ingest_store_sheet(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:
+    """Store rows from the store sheet export, with its quarantine stored beside them."""
+    return ingest_sheet(spark, root, "stores", store=store)
+
+
+def ingest_customer_sheet(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:
+    """Customer rows from the quoted-line customer sheet export, with quarantine and NULL-cell counts."""
+    return ingest_sheet(spark, root, "customers", store=store)
+
+
+def ingest_movie_sheet(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:
+    """Movie rows from the headerless movie sheet export, with its quarantine."""
+    return ingest_sheet(spark, root, "movies", store=store)
+
+
+def ingest_calendar_sheet(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:
+    """Calendar rows from the calendar sheet export, with quarantine and the count of unparsed dates."""
+    return ingest_sheet(spark, root, "dates", store=store)

@@ -132,3 +132,21 @@ def test_table_counts_and_view_registration(spark, sf0001):
     assert spark.sql("select count(*) from store_performance").collect()[0][0] == star.stores.count()
     for name in views.VIEW_NAMES:
         spark.catalog.dropTempView(name)
+
+
+def test_sheet_jobs_store_rows_and_quarantine(spark, data_dir, store):
+    from starlens.sources import sheets
+
+    root = f"{data_dir}/odd"
+    lines = sheets.read_sheets(spark, root)
+    for table in ("stores", "customers", "movies", "dates"):
+        got = getattr(feed_jobs, f"ingest_{'calendar' if table == 'dates' else table[:-1]}_sheet")(spark, root, store=store)
+        assert _multiset(got) == _multiset(sheets.sheet_rows(lines, table))
+        assert _multiset(store.read(f"sheet_{table}_quarantine")) == _multiset(sheets.sheet_quarantine(lines, table))
+
+
+def test_repair_calendar_job(spark, data_dir, store):
+    root = f"{data_dir}/odd"
+    repaired = cleansing.repair_calendar(spark, root, store=store)
+    assert repaired.count() == read_table(spark, root, "dates").filter("full_date is not null").count()
+    assert _multiset(store.read("dates")) == _multiset(repaired)
