@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from starlens.functions.measures import amount
 from starlens.model import Star, as_star
 
-# Stores whose estimate is below this many customers get an exact count.
-EXACT_BELOW = 1000
+# Stores whose estimate is below this many customers get an exact count; with a 1% relative
+# standard error an estimate of 200 cannot come from a true count below 100.
+EXACT_BELOW = 200
 
 
 def approx_store_unique_customers(
