@@ -545,9 +545,9 @@ def movie_peak_concurrency(
 
     Periods are half-open ``[rental_date, return_date)`` (``as_of`` for open
     rentals), so a return and a new rental at the same instant do not overlap.
-    The count of rentals out is a running sum of +1/-1 events, netted per
-    instant and computed per (movie, day) with day offsets, so a popular
-    title's history is never ordered in one task.
+    The count of rentals out is a running sum of +1/-1 events, computed per
+    (movie, day) with day offsets, so a popular title's history is never
+    ordered in one task.
     """
     star = as_star(src, root)
     end = F.coalesce(F.col("return_date"), timestamp_lit(as_of))
@@ -557,11 +557,11 @@ def movie_peak_concurrency(
         .select("movie_id", F.col("rental_date").alias("start"), end.alias("end"))
         .filter(F.col("end") > F.col("start"))
     )
-    events = (
-        periods.select("movie_id", F.col("start").alias("t"), F.lit(1).alias("d"))
-        .unionByName(periods.select("movie_id", F.col("end").alias("t"), F.lit(-1).alias("d")))
-        .groupBy("movie_id", "t")
-        .agg(F.sum("d").alias("d"))
+    # +1 when a copy goes out, -1 when it comes back; events at one instant are
+    # added together by the running sum's RANGE frame, so a return and a new
+    # rental at the same instant cancel before the count is read.
+    events = periods.select("movie_id", F.col("start").alias("t"), F.lit(1).alias("d")).unionByName(
+        periods.select("movie_id", F.col("end").alias("t"), F.lit(-1).alias("d"))
     )
     counted = running_sum(events, ["movie_id"], F.to_date("t"), [F.col("t")], "d", "out")
     # Highest count first, then the earliest instant: one aggregate per movie.
