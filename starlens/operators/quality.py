@@ -35,7 +35,11 @@ class Check:
 
     def run(self, star: Star) -> DataFrame:
         """One row: the check's name, its issue count and its description."""
-        counted = self.count(star).select(F.col("issue_count").cast("long").alias("issue_count"))
+        return self.report(self.count(star))
+
+    def report(self, counted: DataFrame) -> DataFrame:
+        """The check's row from a one-row ``issue_count`` aggregate."""
+        counted = counted.select(F.col("issue_count").cast("long").alias("issue_count"))
         return counted.select(
             F.lit(self.name).alias("check_name"),
             F.coalesce("issue_count", F.lit(0)).alias("issue_count"),
@@ -327,7 +331,8 @@ def quality_summary(
         # One scan of the fact for all orphan checks; the per-check sums reuse its exchange.
         counts = orphan_counts(star, {fk: FOREIGN_KEYS[fk] for fk in linked.values()})
         for name, fk in linked.items():
-            rows.append(Check(name, CRITICAL, CHECKS[name].text, lambda _s, fk=fk: counts.filter(F.col("relation") == fk).agg(F.sum("orphans").alias("issue_count"))).run(star))
+            orphans = counts.filter(F.col("relation") == fk).agg(F.sum("orphans").alias("issue_count"))
+            rows.append(CHECKS[name].report(orphans))
     union = rows[0]
     for row in rows[1:]:
         union = union.unionByName(row)
