@@ -241,9 +241,15 @@ def stream_store_running_totals(spark: SparkSession, root: str, *, source: str |
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        previous = _read_batches(spark, served, schema).filter(F.col("batch") < batch_id)
-        newest = previous.agg(F.max("batch").alias("batch"))
-        current = previous.join(newest, "batch").drop("batch")
+        # Every batch writes the whole served table, so the previous batch's folder is the current table.
+        try:
+            current = spark.read.schema(schema).parquet(f"{served}/batch={batch_id - 1}") if batch_id else None
+        except AnalysisException:
+            current = None
+        if current is None:
+            previous = _read_batches(spark, served, schema).filter(F.col("batch") < batch_id)
+            newest = previous.agg(F.max("batch").alias("batch"))
+            current = previous.join(newest, "batch").drop("batch")
         table = current.join(changed.select("store_id"), "store_id", "left_anti").unionByName(changed)
         _write_batch(table, served, batch_id)
 
