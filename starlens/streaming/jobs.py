@@ -21,13 +21,13 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.functions.measures import MONEY_TOTAL, amount, hour_start
 from starlens.model import LINES_SCHEMA, RENTALS_SCHEMA
-from starlens.operators.intervals import customer_visits
+from starlens.operators.intervals import VISIT_GAP_MINUTES
 from starlens.operators.quality import invalid_fee, null_date, return_before_rental
 from starlens.plans.store import run_folder
 from starlens.sources.feed import FEED_COLUMNS, parse_feed_lines
@@ -179,44 +179,88 @@ def stream_invalid_rental_alerts(spark: SparkSession, root: str, *, source: str
 
 
 VISIT_COLUMNS = ["visit_start", "visit_end", "rental_count", "revenue"]
+VISIT_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("visit_start", T.TimestampNTZType()),
+        T.StructField("visit_end", T.TimestampNTZType()),
+        T.StructField("rental_count", T.LongType()),
+        T.StructField("revenue", T.DecimalType(18, 2)),
+        T.StructField("op", T.StringType()),
+    ]
+)
+
+
+def merge_visits(items: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Merge time intervals of one customer into visits: a gap over ``gap_minutes`` starts a new visit.
+
+    ``items`` holds customer_id, visit_start, visit_end, rental_count and
+    revenue; a single rental is an interval of one instant.  Sorted by start,
+    an item joins the current visit unless it starts more than the gap after
+    the latest end seen so far.
+    """
+    by_start = Window.partitionBy("customer_id").orderBy("visit_start", "visit_end")
+    latest_end = F.max("visit_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.timestamp_diff("MICROSECOND", latest_end, F.col("visit_start"))
+    flagged = items.withColumn("_new", F.when(latest_end.isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0))
+    numbered = flagged.withColumn("_visit", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("customer_id", "_visit").agg(
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
+        F.sum("rental_count").alias("rental_count"),
+        F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+    ).drop("_visit")
+
+
+def _current_visits(changes: DataFrame) -> DataFrame:
+    """Visits standing after a log of removals and additions: the newest entry per visit, if an addition."""
+    ranked = changes.withColumn("_rank", F.struct(F.col("batch"), (F.col("op") == "add").alias("_add")))
+    latest = ranked.groupBy("customer_id", "visit_start").agg(
+        F.max_by(F.struct("visit_end", "rental_count", "revenue", "op"), F.col("_rank")).alias("r")
+    )
+    return latest.filter(F.col("r.op") == "add").select(
+        "customer_id", "visit_start", "r.visit_end", "r.rental_count", "r.revenue"
+    )
 
 
 def stream_customer_visits(spark: SparkSession, root: str, *, source: str | None = None, out: str | None = None) -> DataFrame:
     """Visits per customer (gaps over 30 minutes split them), kept right as late rows arrive.
 
-    Each batch appends its rentals to a log and recomputes the visits of the
-    customers it touched from their logged rentals, so a late row can merge
-    two visits or split one.  The result is each customer's latest visits.
+    Exact repeats are dropped by checkpointed streaming state.  Each batch
+    merges its rentals with the stored visits lying within 30 minutes of them
+    (a late rental can only extend or join visits), then logs the replaced
+    visits as removals and the merged ones as additions.  No customer's full
+    history is re-read.
     """
     out = _out(spark, out, "stream-visits")
     rentals = stream_source(spark, source or f"{root}/rentals.parquet", RENTALS_SCHEMA)
-    logged, visits_dir = f"{out}/log", f"{out}/visits"
-    visit_schema = T.StructType(
-        [
-            T.StructField("customer_id", T.LongType()),
-            T.StructField("visit_start", T.TimestampNTZType()),
-            T.StructField("visit_end", T.TimestampNTZType()),
-            T.StructField("rental_count", T.LongType()),
-            T.StructField("revenue", T.DecimalType(18, 2)),
-        ]
-    )
+    first_arrivals = rentals.filter(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull()).dropDuplicates()
+    changes_dir = f"{out}/changes"
+    margin = F.expr(f"INTERVAL {VISIT_GAP_MINUTES} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull())
-        _write_batch(rows, logged, batch_id)
-        touched = rows.select("customer_id").distinct()
-        history = (
-            _read_batches(spark, logged, RENTALS_SCHEMA)
-            .filter(F.col("batch") <= batch_id)
-            .drop("batch")
-            .join(touched, "customer_id", "left_semi")
+        fresh = batch.select(
+            "customer_id",
+            F.col("rental_date").alias("visit_start"),
+            F.col("rental_date").alias("visit_end"),
+            F.lit(1).cast("long").alias("rental_count"),
+            (F.col("rental_fee") + F.col("late_fee")).cast("decimal(18,2)").alias("revenue"),
+        )
+        reach = fresh.groupBy("customer_id").agg(
+            (F.min("visit_start") - margin).alias("lo"), (F.max("visit_end") + margin).alias("hi")
+        )
+        standing = _current_visits(_read_batches(spark, changes_dir, VISIT_SCHEMA).filter(F.col("batch") < batch_id))
+        touched = (
+            standing.join(reach, "customer_id")
+            .filter((F.col("visit_end") >= F.col("lo")) & (F.col("visit_start") <= F.col("hi")))
+            .select("customer_id", *VISIT_COLUMNS)
         )
-        _write_batch(customer_visits(history), visits_dir, batch_id)
+        merged = merge_visits(touched.unionByName(fresh))
+        log_rows = touched.withColumn("op", F.lit("remove")).unionByName(merged.withColumn("op", F.lit("add")))
+        _write_batch(log_rows, changes_dir, batch_id)
 
-    _run(rentals.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
-    versions = _read_batches(spark, visits_dir, visit_schema)
-    newest = versions.groupBy("customer_id").agg(F.max("batch").alias("batch"))
-    return versions.join(newest, ["customer_id", "batch"]).select("customer_id", *VISIT_COLUMNS)
+    _run(first_arrivals.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
+    return _current_visits(_read_batches(spark, changes_dir, VISIT_SCHEMA)).select("customer_id", *VISIT_COLUMNS)
 
 
 def stream_store_running_totals(spark: SparkSession, root: str, *, source: str | None = None, out: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming jobs: stop, late files and redelivery give the batch answer over everything delivered."""
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,19 @@ def test_visit_rule_on_made_up_rentals(spark):
     rentals = spark.createDataFrame(rows + [rows[0]], RENTALS_SCHEMA)
     visits = sorted((r.visit_start, r.rental_count) for r in intervals.customer_visits(rentals).collect())
     assert visits == [(base, 3), (base + dt.timedelta(minutes=61), 2), (base + dt.timedelta(minutes=200), 2)]
+
+
+def test_late_rental_bridges_two_visits(spark, tmp_path):
+    # Rentals made up for the test: visits at 10:00 and 11:00 are 60 minutes apart until 10:30 arrives.
+    base = dt.datetime(2024, 3, 1, 10, 0)
+
+    def rental(rid, minutes):
+        return (rid, 1, 1, 7, 1, base + dt.timedelta(minutes=minutes), None, decimal.Decimal("2.00"), decimal.Decimal("0.50"), "cash")
+
+    src, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark.createDataFrame([rental(1, 0), rental(2, 60)], RENTALS_SCHEMA), src, "a")
+    first = sorted((r.visit_start, r.rental_count) for r in jobs.stream_customer_visits(spark, "", source=src, out=out).collect())
+    assert first == [(base, 1), (base + dt.timedelta(minutes=60), 1)]
+    _land(spark.createDataFrame([rental(3, 30), rental(1, 0)], RENTALS_SCHEMA), src, "b")
+    merged = [tuple(r) for r in jobs.stream_customer_visits(spark, "", source=src, out=out).collect()]
+    assert merged == [(7, base, base + dt.timedelta(minutes=60), 3, decimal.Decimal("7.50"))]
