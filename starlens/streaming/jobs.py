@@ -80,35 +80,25 @@ def _out(spark: SparkSession, out: str | None, purpose: str) -> str:
 def stream_feed_ingest(spark: SparkSession, root: str, *, source: str | None = None, out: str | None = None) -> DataFrame:
     """Continuously parse arriving feed lines into typed records and a quarantine.
 
-    Each micro-batch parses its lines, drops (file_name, line_no) keys that an
-    earlier batch already stored (a redelivered file adds nothing), and writes
-    valid records and invalid lines into its own batch folder.
+    A (file_name, line_no) seen before is dropped by checkpointed streaming
+    state, so a redelivered file adds nothing, across restarts too.  Each
+    micro-batch parses its new lines and writes valid records and invalid
+    lines (with a reason) into its own batch folder, overwritten if the batch
+    is replayed.
     """
     out = _out(spark, out, "stream-feed")
     lines = stream_source(spark, source or f"{root}/rental_feed.parquet", LINES_SCHEMA)
+    new_lines = lines.dropDuplicates(["file_name", "line_no"])
     valid_dir, bad_dir = f"{out}/records", f"{out}/quarantine"
     record_schema = parse_feed_lines(spark.createDataFrame([], LINES_SCHEMA)).select(*FEED_COLUMNS).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed_lines(batch).filter(F.col("status") != "skipped")
-        files = parsed.select("file_name").distinct()
-        earlier = (
-            _read_batches(spark, valid_dir, record_schema)
-            .filter(F.col("batch") < batch_id)
-            .select("file_name", "line_no")
-            .unionByName(
-                _read_batches(spark, bad_dir, T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]))
-                .filter(F.col("batch") < batch_id)
-                .select("file_name", "line_no")
-            )
-            .join(files, "file_name", "left_semi")
-        )
-        fresh = parsed.join(earlier, ["file_name", "line_no"], "left_anti").cache()
-        _write_batch(fresh.filter(F.col("status") == "valid").select(*FEED_COLUMNS), valid_dir, batch_id)
-        _write_batch(fresh.filter(F.col("status") == "invalid").select("file_name", "line_no", "line", "reason"), bad_dir, batch_id)
-        fresh.unpersist()
+        parsed = parse_feed_lines(batch).filter(F.col("status") != "skipped").cache()
+        _write_batch(parsed.filter(F.col("status") == "valid").select(*FEED_COLUMNS), valid_dir, batch_id)
+        _write_batch(parsed.filter(F.col("status") == "invalid").select("file_name", "line_no", "line", "reason"), bad_dir, batch_id)
+        parsed.unpersist()
 
-    _run(lines.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
+    _run(new_lines.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
     return _read_batches(spark, valid_dir, record_schema).drop("batch")
 
 
