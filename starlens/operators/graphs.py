@@ -60,22 +60,33 @@ def identity_keys(customers: DataFrame) -> DataFrame:
     return keyed.select("customer_id", F.explode("keys").alias("key")).filter(F.col("key").isNotNull()).distinct()
 
 
-def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's component, where nodes sharing a key are linked."""
+def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Smallest node id of each node's component, where nodes sharing a key are linked.
+
+    Each round every key offers the smallest label among its nodes, every node
+    takes the smallest offer, and then jumps to its label's label (pointer
+    jumping), so long chains of links collapse in about log(diameter) rounds.
+    Labels are always ids inside the node's component, so the fixed point is
+    the component's smallest id.
+    """
     links = _checkpoint(links)
     labels = _checkpoint(nodes.select("customer_id", F.col("customer_id").alias("label")))
     for round_no in range(1, max_rounds + 1):
         key_min = links.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = links.join(key_min, "key").groupBy("customer_id").agg(F.min("key_label").alias("offer"))
+        stepped = labels.join(offered, "customer_id", "left").select(
+            "customer_id", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        of_label = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("label_of_label"))
         updated = _checkpoint(
-            labels.join(offered, "customer_id", "left").select(
+            stepped.join(of_label, "label", "left").select(
                 "customer_id",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce("offer", "label") < F.col("label")).alias("moved"),
+                F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
+                "before",
             )
         )
-        moved = updated.filter("moved").count()
-        labels = updated.drop("moved")
+        moved = updated.filter(F.col("label") < F.col("before")).count()
+        labels = updated.drop("before")
         log.info("identity clusters: round %d moved %d labels", round_no, moved)
         if moved == 0:
             return labels

@@ -142,3 +142,15 @@ def test_corental_rank_matches_dense_power_iteration(spark, sf001):
     assert abs(sum(r.score for r in got.values()) - 1.0) < 1e-6
     top = max(got.values(), key=lambda r: r.score)
     assert top.score_rank == 1
+
+
+def test_identity_chain_collapses_quickly(spark):
+    from starlens.model import CUSTOMERS_SCHEMA, Star
+
+    # A made-up chain of 300 customers: emails link 0-1, 2-3, ...; name and place link 1-2, 3-4, ...
+    rows = [(i, "Fay", f"N{(i + 1) // 2}", f"e{i // 2}@x", "Town", "ST", None, None) for i in range(300)]
+    customers = spark.createDataFrame(rows, CUSTOMERS_SCHEMA)
+    empty = customers.limit(0)
+    star = Star(rentals=empty, dates=empty, movies=empty, customers=customers, stores=empty)
+    got = {(r.cluster_id, r.cluster_size) for r in graphs.customer_identity_clusters(star).collect()}
+    assert got == {(0, 300)}
