@@ -262,11 +262,22 @@ def top_movies_per_store(src: "Star | SparkSession", root: str | None = None, *,
     )
 
 
-def movie_co_rental_pairs(src: "Star | SparkSession", root: str | None = None, *, min_customers: int = 5) -> DataFrame:
+# Customers renting more than this many eligible movies have their pairs spread over SALTS tasks.
+HOT_BASKET = 5000
+SALTS = 16
+
+
+def movie_co_rental_pairs(
+    src: "Star | SparkSession", root: str | None = None, *, min_customers: int = 5, hot_basket: int = HOT_BASKET
+) -> DataFrame:
     """Pairs of movies rented by at least ``min_customers`` of the same customers, with Jaccard similarity.
 
     Only movies with at least ``min_customers`` customers can form such a
-    pair, so the others are dropped before the customer self-join.
+    pair, so the others are dropped before the customer self-join.  A
+    customer with more than ``hot_basket`` such movies is salted: one side of
+    the self-join spreads the basket over ``SALTS`` salt values and the other
+    side is copied once per salt, so each pair is still produced exactly once
+    but a huge basket is paired in many tasks instead of one.
     """
     star = as_star(src, root)
     pairs = (
@@ -277,10 +288,20 @@ def movie_co_rental_pairs(src: "Star | SparkSession", root: str | None = None, *
     audience = pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("customers"))
     eligible = audience.filter(F.col("customers") >= min_customers)
     basket = pairs.join(eligible.select("movie_id"), "movie_id", "left_semi")
-    a = basket.select("customer_id", F.col("movie_id").alias("movie_id_a"))
-    b = basket.select("customer_id", F.col("movie_id").alias("movie_id_b"))
+    sized = basket.join(basket.groupBy("customer_id").agg(F.count(F.lit(1)).alias("size")), "customer_id")
+    hot = F.col("size") > hot_basket
+    a = sized.select(
+        "customer_id",
+        F.col("movie_id").alias("movie_id_a"),
+        F.when(hot, F.pmod(F.xxhash64("movie_id"), F.lit(SALTS))).otherwise(F.lit(0)).alias("salt"),
+    )
+    b = sized.select(
+        "customer_id",
+        F.col("movie_id").alias("movie_id_b"),
+        F.explode(F.when(hot, F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))).alias("salt"),
+    )
     shared = (
-        a.join(b, "customer_id")
+        a.join(b, ["customer_id", "salt"])
         .filter(F.col("movie_id_a") < F.col("movie_id_b"))
         .groupBy("movie_id_a", "movie_id_b")
         .agg(F.count(F.lit(1)).alias("shared_customers"))

@@ -42,3 +42,11 @@ def test_customer_visits_match_reference_sql(spark, data_dir, root_name):
 
     root = f"{data_dir}/{root_name}"
     assert_same_rows(intervals.customer_visits_report(spark, root), reference_sql("customer_visits"), root)
+
+
+def test_salted_co_rental_pairs_equal_unsalted(spark, sf001):
+    from starlens.operators import analytics
+
+    plain = analytics.movie_co_rental_pairs(spark, sf001)
+    salted = analytics.movie_co_rental_pairs(spark, sf001, hot_basket=3)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
