@@ -196,26 +196,31 @@ def join_cohort_activity(src: "Star | SparkSession", root: str | None = None) ->
 
 
 def rental_duration_by_genre(src: "Star | SparkSession", root: str | None = None) -> DataFrame:
-    """How long returned rentals stay out per genre: mean, lower median, maximum and share over 72 hours."""
+    """How long returned rentals stay out per genre: mean, lower median, maximum and share over 72 hours.
+
+    Rentals are first counted per (movie, duration), so a popular title is one
+    row per distinct duration before the join with the catalogue.
+    """
     star = as_star(src, root)
     micros = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date"))
-    returned = (
+    per_movie = (
         star.rentals.filter(
             F.col("rental_date").isNotNull()
             & F.col("return_date").isNotNull()
             & (F.col("return_date") >= F.col("rental_date"))
         )
-        .select("movie_id", micros.alias("us"))
-        .join(star.movies.select("movie_id", "genre"), "movie_id")
+        .groupBy("movie_id", micros.alias("us"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    returned = per_movie.join(star.movies.select("movie_id", "genre"), "movie_id")
     hour = 3_600_000_000
     stats = returned.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("returned_count"),
-        (F.avg("us") / hour).alias("avg_hours"),
+        F.sum("n").alias("returned_count"),
+        (F.sum(F.col("us").cast("double") * F.col("n")) / F.sum("n") / hour).alias("avg_hours"),
         (F.max("us") / hour).alias("max_hours"),
-        F.count_if(F.col("us") > 72 * hour).alias("_over"),
+        F.sum(F.when(F.col("us") > 72 * hour, F.col("n")).otherwise(F.lit(0))).alias("_over"),
     )
-    median = lower_median(returned, ["genre"], "us", "_median_us")
+    median = lower_median(returned, ["genre"], "us", "_median_us", weight="n")
     return stats.join(median, stats["genre"].eqNullSafe(median["genre"])).select(
         stats["genre"],
         "returned_count",

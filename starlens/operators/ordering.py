@@ -35,13 +35,15 @@ def running_sum(df: DataFrame, keys: list[str], bucket: Column, order: list[Colu
     )
 
 
-def lower_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def lower_median(df: DataFrame, keys: list[str], value: str, out: str, weight: str | None = None) -> DataFrame:
     """Per group, the smallest ``value`` v with at least half the group's values <= v.
 
     Exact, from a histogram of (group, value) counts, so no group's values are
-    gathered into one buffer.
+    gathered into one buffer.  With ``weight`` each row stands for that many
+    values (rows already counted per value).
     """
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    count = F.sum(weight) if weight else F.count(F.lit(1))
+    hist = df.groupBy(*keys, value).agg(count.alias("_n"))
     cumulative = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
     staged = hist.select(
