@@ -43,7 +43,8 @@ def sets_of(column: list[bytes], words: int) -> Iterator[np.ndarray]:
 
 def node_of(groups: np.ndarray) -> int:
     """A 64-bit name for a set of word groups."""
-    return int(mix(np.bitwise_xor.reduce(mix(groups ^ _SALTS[0])) + groups.sum() + np.uint64(len(groups))).view(np.int64))
+    both = np.bitwise_xor.reduce(mix(groups ^ _SALTS[0]), keepdims=True) + groups.sum(keepdims=True)
+    return int(mix(both + np.uint64(len(groups))).view(np.int64)[0])
 
 
 def signature(groups: np.ndarray) -> np.ndarray:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -27,8 +28,11 @@ from starlens.llm.common import lists_of, new_folder, table
 
 #: How byte-level BPE splits text into the pieces it encodes one by one.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces a worker remembers before it starts afresh; bounds its memory at about 200 MB.
-REMEMBERED = 800_000
+#: No piece holds anything before a space, so a text can be cut before every space first, which is quick,
+#: unless white space follows a space: where such a run is cut depends on all of it.
+SPACE_RUN = re.compile(r" \s")
+#: Chunks, and pieces, that a worker remembers before it starts afresh; bounds its memory at about 300 MB.
+REMEMBERED = 700_000
 ROW_INDEX_STRIDE = 1000
 
 
@@ -39,29 +43,37 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, pieces: list[str]) -> None:
-        """Encode pieces that have not been seen yet."""
-        for at in range(0, len(pieces), 20_000):
-            part = pieces[at : at + 20_000]
+        self.pieces: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode chunks that have not been seen yet, each new piece of them once."""
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        split = list(map(PIECES.findall, chunks))
+        new = list({p for pieces in split for p in pieces if p not in self.pieces})
+        for at in range(0, len(new), 20_000):
+            part = new[at : at + 20_000]
             done = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ends = 4 * np.searchsorted(np.array(done.word_ids), np.arange(len(part) + 1))
             raw = np.array(done.ids, np.int32).tobytes()
-            self.known.update((p, raw[a:b]) for p, a, b in zip(part, ends[:-1].tolist(), ends[1:].tolist(), strict=True))
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
-        pieces = PIECES.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn([p for p in set(pieces) if p not in self.known])
-            return b"".join(map(self.known.__getitem__, pieces))
+            self.pieces.update((p, raw[a:b]) for p, a, b in zip(part, ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+        self.chunks.update((c, b"".join(map(self.pieces.__getitem__, s))) for c, s in zip(chunks, split, strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        return [ids for at in range(0, len(texts), 200) for ids in self._encode(texts[at : at + 200])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        whole = [SPACE_RUN.search(t) or "\0" in t or any(s in t for s in self.special) for t in texts]
+        cut = [[] if w else t.replace(" ", "\0 ").split("\0") for t, w in zip(texts, whole, strict=True)]
+        if len(self.chunks) > REMEMBERED:
+            self.chunks.clear()
+        self.learn(list(set().union(*cut).difference(self.chunks)))
+        return [
+            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.int32).tobytes() if w else b"".join(map(self.chunks.__getitem__, c))
+            for t, w, c in zip(texts, whole, cut, strict=True)
+        ]
 
 
 @functools.lru_cache(maxsize=1)
@@ -76,7 +88,7 @@ def encode_rows(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, end, encode = 0, np.int32(end_id).tobytes(), encoder(tokenizer).encode
         for batch in batches:
-            raw = [encode(t or "") + end for t in batch.column("text").to_pylist()]
+            raw = [ids + end for ids in encode([t or "" for t in batch.column("text").to_pylist()])]
             lengths = np.array([len(r) // 4 for r in raw], np.int64)
             first = at + np.cumsum(lengths) - lengths
             at += int(lengths.sum())
@@ -116,15 +128,20 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.int64())
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids) of files made by ``write_token_files``; start counts the ids of all documents before."""
+def read_token_files(spark: SparkSession, path: str, **of_ids: Column) -> DataFrame:
+    """(doc_id, start, ids) of files made by ``write_token_files``; start counts the ids of all documents before.
+
+    ``of_ids`` names columns to compute from ``ids`` and return in its place,
+    so that a digest of the ids is taken where they are read.
+    """
     rows = spark.read.schema("doc_id long, first_token long, ids array<int>").orc(path)
-    rows = rows.withColumn("file", F.col("_metadata.file_name"))
+    columns = {"ids": F.col("ids")} if not of_ids else of_ids
+    rows = rows.select("doc_id", "first_token", F.size("ids").alias("size"), F.col("_metadata.file_name").alias("file"), *(c.alias(n) for n, c in columns.items()))
     # File names follow the order of doc_id; the running total has one row per file.
-    sizes = rows.groupBy("file").agg(F.sum(F.size("ids")).alias("size"))
     before = W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)
+    sizes = rows.groupBy("file").agg(F.sum("size").alias("size"))
     bases = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "file").select("doc_id", (F.col("base") + F.col("first_token")).alias("start"), "ids")
+    return rows.join(bases, "file").select("doc_id", (F.col("base") + F.col("first_token")).alias("start"), *columns)
 
 
 def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
@@ -135,5 +152,4 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     """
     path = new_folder(spark, "token-files")
     write_token_files(table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    read = read_token_files(spark, path)
-    return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, n_tokens=F.size("ids").cast("long"), ids_crc32=ids_crc32("ids"))

@@ -12,15 +12,15 @@ PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR has no byte_bpe_50k.json")
 TEXTS = [
     "", "a", " ", "  \n\n  x ", "It's we'll I'D 12 345 ½ ²", "über naïve 日本語 🙂🙂", "<|endoftext|> and <|endoftext|>", "tab\t\ttab\r\n",
-    "\u00a0nbsp\u2003em", "a\u0301 combining", "x" * 5000, "word " * 3000, "\u2028line\u0085next", "!!!???...", "\x00\x1f control",
+    "\u00a0nbsp\u2003em", "a\u0301 combining", "x" * 5000, "word " * 3000, "\u2028line\u0085next", "!!!???...", "\x00\x1f control", "a   b \n c", " lead", "trail ", "a\n b\n\n c",
 ]
 
 
 def test_encoding_by_pieces_equals_the_library(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED", 20)
     library, ours = Tokenizer.from_file(PATH), Encoder(PATH)
-    for text in TEXTS * 2:
-        assert np.frombuffer(ours.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, text
+    for text, ids in zip(TEXTS * 20, ours.encode(TEXTS * 20), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_files_hold_every_document_in_order(spark, scratch):
