@@ -94,9 +94,12 @@ class Part:
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[raw] * power[: self.size], dtype=np.uint64)])
         self.anchors = np.zeros(0, np.int64)
         if self.size >= LENGTH:
-            heads = (self.strings(ANCHOR, slice(0, self.size - ANCHOR + 1)) >> np.uint64(32)).astype(np.uint32)
+            heads = (self.strings(ANCHOR, slice(0, self.size - ANCHOR + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
             width = LENGTH - ANCHOR + 1
             least = _extreme(heads, width, np.minimum)
+            # Anchors come from strings within one document only, so they don't depend on its neighbours.
+            for end in self.ends[1:]:
+                least[max(0, end - LENGTH + 1) : end] = 0
             edge = np.zeros(width - 1, np.uint32)
             self.anchors = np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), width, np.maximum) == heads)
 

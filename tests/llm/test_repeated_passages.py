@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 
 from starlens.llm import blocks
-from starlens.llm.repeated_passages import LENGTH, IndexFamily, cut_repeats
+from starlens.llm.repeated_passages import LENGTH, IndexFamily, Part, cut_repeats
 
 
 def plain_cut(texts):
@@ -53,3 +53,11 @@ def test_index_levels_know_repeats_across_batches():
     for keys in batches:
         assert family.repeated(keys).tolist() == [counts[k] > 1 or k == 3 for k in keys.tolist()]
     assert len(family.levels) <= 4
+
+
+def test_anchors_do_not_depend_on_the_order_of_documents():
+    rng = random.Random(2)
+    documents = [bytes(rng.choices(b"abc ", k=n)) for n in (0, 150, 200, 201, 350, 3000, 90, 700)]
+    keys = lambda some: sorted(Part(some).anchor_keys().tolist())
+    alone = sorted(k for d in documents for k in keys([d]))
+    assert alone == keys(documents) == keys(documents[::-1])
