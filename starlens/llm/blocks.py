@@ -26,10 +26,10 @@ class Blocks(NamedTuple):
     bits: int
 
 
-def in_blocks(docs: DataFrame, text: str = "text") -> Blocks:
+def in_blocks(docs: DataFrame, text: str = "text", block_bytes: int | None = None) -> Blocks:
     """Deal documents out to blocks by a hash of the whole row; more text makes more blocks, never larger ones."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BLOCK_BYTES))
+    n = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / (block_bytes or BLOCK_BYTES)))
     return Blocks(docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(n)).cast("int")), math.ceil(math.log2(n)) if n > 1 else 0)
 
 
