@@ -29,6 +29,8 @@ from starlens.llm.common import table, texts
 from starlens.llm.words import in_parts, mix
 
 LENGTH, ANCHOR = 200, 100
+#: Bytes of text that a task handles at once; its fingerprints take some ten times as much memory.
+BLOCK_BYTES = 8_000_000
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -169,9 +171,9 @@ def _answer(rows: pa.Table) -> pa.Table:
 def _split(replies: pa.Table, step: int, keys: list[np.ndarray]) -> list[np.ndarray]:
     """For each array of keys, which of them the shards call repeated."""
     rows = sorted((r for r in replies.to_pylist() if r["step"] == step), key=lambda r: r["shard"])
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]))
+    place = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_inverse=True)[1]
     said = np.concatenate([np.zeros(0, np.uint8), *(np.unpackbits(np.frombuffer(r["repeated"], np.uint8), count=r["size"]) for r in rows)]).astype(bool)
-    return [said[np.searchsorted(known, k)] for k in keys]
+    return np.split(said[place], np.cumsum([len(k) for k in keys])[:-1])
 
 
 def _suffixes(parts: list[Part], replies: pa.Table) -> list[np.ndarray]:
@@ -212,7 +214,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     empty.  Input columns with these names, or named ``block``, are left out.
     """
     others = [c for c in docs.columns if c not in ("text", "block", "n_removed", "n_spans", "kept")]
-    blocks: Blocks = in_blocks(docs.select(*others, "text"))
+    blocks: Blocks = in_blocks(docs.select(*others, "text"), block_bytes=BLOCK_BYTES)
     groups = lambda: blocks.docs.groupBy("block")
     questions = "block int, shard int, keys binary, twice binary"
     answers = "block int, shard int, size long, repeated binary"

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from starlens.llm import blocks
+from starlens.llm import repeated_passages
 from starlens.llm.repeated_passages import LENGTH, IndexFamily, Part, cut_repeats
 
 
@@ -31,8 +31,8 @@ def test_cuts_match_a_plain_count(spark, monkeypatch):
     whole = text(500)
     texts += [whole, whole, whole + text(50), text(99) + whole[:250] + text(10) + whole[250:]]
     frame = spark.createDataFrame([(i, t, 1, "b") for i, t in enumerate(texts)], "doc_id long, text string, n_spans int, block string")
-    for size in (blocks.BLOCK_BYTES, 300):
-        monkeypatch.setattr(blocks, "BLOCK_BYTES", size)
+    for size in (repeated_passages.BLOCK_BYTES, 300):
+        monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", size)
         got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in cut_repeats(frame).collect()}
         assert [got[i] for i in range(len(texts))] == plain_cut(texts)
 
