@@ -23,9 +23,10 @@ class EliasFano:
     def __init__(self, values: np.ndarray):
         self.size = n = len(values)
         top = int(values[-1]) if n else 0
-        self.low = low = max(0, (top // max(1, n)).bit_length() - 1)
-        bits = (values[:, None] >> np.arange(low, dtype=np.uint64) & np.uint64(1)).astype(np.uint8)
-        self.lows = mapped(np.concatenate([np.packbits(bits), np.zeros(16, np.uint8)]))
+        # At most 56 low bits, so that the eight bytes from any bit on hold all of them.
+        self.low = low = min(56, max(0, (top // max(1, n)).bit_length() - 1))
+        parts = [np.unpackbits(values[k : k + 65_536].astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)[:, 64 - low :] for k in range(0, n, 65_536)]
+        self.lows = mapped(np.concatenate([*(np.packbits(p) for p in parts), np.zeros(16, np.uint8)]))
         highs = (values >> np.uint64(low)).astype(np.int64)
         unary = np.zeros(n + (top >> low) + 1, np.uint8)
         unary[highs + np.arange(n)] = 1
@@ -36,12 +37,11 @@ class EliasFano:
 
     def low_parts(self, at: np.ndarray) -> np.ndarray:
         """Low bits of the values at some places."""
-        first = at * self.low
-        out = np.zeros(len(at), np.uint64)
-        for k in range(self.low):
-            bit = first + k
-            out |= (self.lows[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(np.uint64) << np.uint64(k)
-        return out
+        if not self.low:
+            return np.zeros(len(at), np.uint64)
+        bit = at * self.low
+        eight = np.ndarray(len(self.lows) - 7, ">u8", self.lows, strides=(1,))[bit >> 3].astype(np.uint64)
+        return eight << (bit & 7).astype(np.uint64) >> np.uint64(64 - self.low)
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.ends, at, "right").astype(np.uint64) << np.uint64(self.low) | self.low_parts(at)

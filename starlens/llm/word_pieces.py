@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,18 @@ WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 REMEMBERED = 600_000
 
 
+class Neighbours(dict):
+    """Whether merging leaves a pair of pieces side by side; found out when first asked."""
+
+    def __init__(self, merge: Callable[[str], list[str]]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        self[pair] = fits = self.merge("".join(pair)) == list(pair)
+        return fits
+
+
 class Vocabulary:
     """Pieces of a SentencePiece BPE model with byte fallback."""
 
@@ -40,11 +52,14 @@ class Vocabulary:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.ids = {model.id_to_piece(i): i for i in range(size) if not special[i] and not model.is_byte(i)}
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        # Longest piece by its last two characters, to try no more than can fit.
+        self.longest: dict[str, int] = {}
+        for piece in self.ids:
+            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 0))
         text = {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = [text.get(i, b"") for i in range(size)]
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.whole: dict[str, bool] = {}
+        self.fits = Neighbours(self.merge)
+        self.whole = {p for p in self.ids if self.merge(p) == [p]}
         self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -59,29 +74,16 @@ class Vocabulary:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def follows(self, last: str, piece: str) -> bool:
-        """Whether merging leaves the two pieces side by side."""
-        pair = last, piece
-        if (fits := self.fits.get(pair)) is None:
-            fits = self.fits[pair] = self.merge(last + piece) == [last, piece]
-        return fits
-
-    def stands(self, piece: str) -> bool:
-        """Whether merging yields the piece at all."""
-        if (whole := self.whole.get(piece)) is None:
-            whole = self.whole[piece] = piece in self.ids and self.merge(piece) == [piece]
-        return whole
-
     def encode_words(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word's pieces; a character outside the vocabulary is a piece of its own."""
-        before, last = "", [""]
+        before, last, whole, fits, longest = "", [""], self.whole, self.fits, self.longest
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(max(0, end - longest.get(word[max(0, end - 2) : end], 1)), end):
                     piece = word[start:end]
-                    if piece in self.ids and self.stands(piece) and (not start or self.follows(last[start], piece)):
+                    if piece in whole and (not start or fits[last[start], piece]):
                         break
                 else:
                     piece = word[end - 1]
