@@ -55,5 +55,5 @@ def calendar(dates: DataFrame) -> DataFrame:
 
 
 def store_list(stores: DataFrame) -> DataFrame:
-    """The store list, broadcast: one row per store, a small bounded table."""
-    return F.broadcast(stores)
+    """The store list, one row per store.  It grows with the business, so Spark decides by its size whether to broadcast it."""
+    return stores

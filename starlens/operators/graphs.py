@@ -125,6 +125,8 @@ def movie_corental_rank(
         .agg(F.sum(F.col("size") - 1).alias("weight"), F.count(F.lit(1)).alias("audience"))
     )
     n = movies.count()
+    if not n:
+        return movies.select("movie_id", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("score_rank"))
     # Start near the answer: on a symmetric weighted graph the walk without
     # restarts settles in proportion to weighted degree.
     total_weight = movies.agg(F.sum("weight")).scalar()

@@ -79,6 +79,12 @@ def store_recent_rentals(
     ).orderBy(F.desc("rental_count"), "store_id")
 
 
+def _one_row_each(movies: DataFrame, *attributes: str) -> DataFrame:
+    """The catalogue with one row per ``movie_id``: the smallest attributes where a key is listed twice."""
+    least = movies.groupBy("movie_id").agg(F.min(F.struct(*attributes)).alias("least"))
+    return least.select("movie_id", "least.*")
+
+
 def top_movies_of_year(
     src: "Star | SparkSession", root: str | None = None, *, year: int = 2024, k: int = 5
 ) -> DataFrame:
@@ -86,7 +92,7 @@ def top_movies_of_year(
     star = as_star(src, root)
     in_year = calendar(star.dates.filter(F.col("year") == year).select("date_id"))
     per_movie = partial_measures(star.rentals.join(in_year, "date_id", "left_semi"), ["movie_id"])
-    movies = star.movies.select("movie_id", "title", "genre", "rating")
+    movies = _one_row_each(star.movies, "title", "genre", "rating")
     ranked = merge_measures(per_movie.join(movies, "movie_id"), ["movie_id", "title", "genre", "rating"])
     return (
         ranked.select(
@@ -273,7 +279,7 @@ def repeat_rentals(src: "Star | SparkSession", root: str | None = None, *, min_t
         .filter(F.col("times_rented") >= min_times)
     )
     customers = star.unique_customers().select("customer_id", full_name().alias("customer_name"))
-    movies = star.movies.select("movie_id", "title", "genre")
+    movies = _one_row_each(star.movies, "title", "genre")
     return (
         pairs.join(customers, "customer_id")
         .join(movies, "movie_id")

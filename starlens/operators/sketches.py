@@ -35,7 +35,7 @@ def approx_store_unique_customers(
     )
     small = sketch.filter(F.col("estimate") < exact_below).select("store_id")
     exact = (
-        rows.join(F.broadcast(small), "store_id", "left_semi")
+        rows.join(small, "store_id", "left_semi")
         .groupBy("store_id")
         .agg(F.count_distinct("customer_id").alias("exact"))
     )

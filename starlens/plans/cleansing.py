@@ -47,7 +47,7 @@ def quarantine_reasons(star: Star) -> DataFrame:
         rows.join(F.broadcast(_dimension_keys(star.dates, "date_id", "_d")), "date_id", "left")
         .join(_dimension_keys(star.movies, "movie_id", "_m"), "movie_id", "left")
         .join(_dimension_keys(star.customers, "customer_id", "_c"), "customer_id", "left")
-        .join(F.broadcast(_dimension_keys(star.stores, "store_id", "_s")), "store_id", "left")
+        .join(_dimension_keys(star.stores, "store_id", "_s"), "store_id", "left")
         .join(versions, "rental_id")
     )
 

@@ -75,13 +75,14 @@ def ensure_star(spark: SparkSession, root: str, store: TableStore) -> Star:
 def rentals_layout(rentals: DataFrame, files: int | None = None) -> DataFrame:
     """The fact arranged for date filters and joins.
 
-    Rows are range-partitioned on ``date_id`` so each output file covers a
-    disjoint key range (Parquet min/max statistics then let a ``date_id``
-    filter skip files), and sorted by ``date_id`` and ``rental_date`` inside
-    each file.
+    Rows are range-partitioned on ``date_id`` and ``rental_date``, so each file
+    covers a narrow key range (Parquet min/max statistics then let a
+    ``date_id`` filter skip files) while a busy day can fill several files.
+    Inside each file rows are ordered by ``rental_date``.
     """
-    ranged = rentals.repartitionByRange(files, "date_id") if files else rentals.repartitionByRange("date_id")
-    return ranged.sortWithinPartitions("date_id", "rental_date")
+    key = ("date_id", "rental_date")
+    ranged = rentals.repartitionByRange(files, *key) if files else rentals.repartitionByRange(*key)
+    return ranged.sortWithinPartitions("rental_date")
 
 
 def write_rentals_layout(spark: SparkSession, root: str, *, store: TableStore | None = None, files: int | None = None) -> DataFrame:

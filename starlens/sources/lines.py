@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# line lies outside any quoted field.  The quantifiers never give back what they
+# took, so a line with very many quotes is matched in a loop, not by recursion.
+_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 INTEGER = r"^[+-]?[0-9]+\z"
 MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"

@@ -18,7 +18,6 @@ trigger; each returns the final result as a batch DataFrame.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,15 +36,14 @@ from starlens.sources.feed import FEED_COLUMNS, parse_feed_lines
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files under ``path``, subfolders included.
 
-    A path naming one ``.parquet`` file streams that file (and later files of
-    the same name pattern) through its folder.
+    A table named ``*.parquet`` can be one file or a folder of files.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    if path.endswith(".parquet"):
+        # Written as a pattern, the name may stand for one file or for a folder of files, in any file system.
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 

@@ -78,3 +78,11 @@ def test_round_trip_through_spark_csv(spark, sf001, tmp_path):
     back = csv_files.read_stores_csv(spark, out)
     expected = stores.withColumn("opened_date", F.lit(None).cast("date"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_very_many_quotes_in_one_line(spark):
+    from starlens.sources.lines import split_quoted
+
+    line = '1,"a ""b"", c",' + '""' * 20_000 + ",end"
+    fields = spark.createDataFrame([(line,)], "line string").select(split_quoted(F.col("line")).alias("f")).first().f
+    assert fields[:2] == ["1", 'a "b", c'] and len(fields) == 4 and fields[3] == "end"

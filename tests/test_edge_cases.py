@@ -153,3 +153,18 @@ def test_duplicate_email_rules(spark):
     customers = [(i, "C", "D", e, None, None, None, None) for i, e in enumerate(emails)]
     star = _star(spark, [], customers=customers)
     assert quality.duplicate_customer_emails(star).collect()[0].issue_count == 1
+
+
+def test_active_customers_and_revenue_shares_by_hand(spark):
+    day, old = dt.date(2025, 12, 20), dt.date(2025, 2, 1)
+    people = [(k, n, "Lee", f"{n}@x", "Town", "ST", dt.date(2025, 1, 1), "Gold") for k, n in ((1, "Ann"), (2, "Bo"), (3, "Cy"))]
+    stores = [(1, "Main", "Town", "ST", dt.date(2020, 1, 1)), (2, "Side", "Town", "ST", dt.date(2020, 1, 1))]
+    rentals = [
+        _rental(1, day, customer=1, fee="3.00"), _rental(2, day, customer=1, fee="3.00"), _rental(3, day, customer=2, fee="9.00"),
+        _rental(4, old, customer=3, store=2, fee="5.00"),
+    ]
+    star = _star(spark, rentals, customers=people, stores=stores)
+    active = reports.store_active_customers(star, as_of=AS_OF).collect()
+    assert [r.store_id for r in active][:1] == [1] and 2 in tuple(active[0])
+    shares = {r.store_id: (r.rental_count, r.total_revenue, r.revenue_share_percentage) for r in reports.store_revenue_share(star).collect()}
+    assert shares == {1: (3, D("15.00"), 75.0), 2: (1, D("5.00"), 25.0)}

@@ -150,3 +150,13 @@ def test_repair_calendar_job(spark, data_dir, store):
     repaired = cleansing.repair_calendar(spark, root, store=store)
     assert repaired.count() == read_table(spark, root, "dates").filter("full_date is not null").count()
     assert _multiset(store.read("dates")) == _multiset(repaired)
+
+
+def test_layout_orders_each_file_and_spreads_a_busy_day(spark):
+    import datetime as dt
+
+    rows = [(1 + k // 900, dt.datetime(2025, 1, 1) + dt.timedelta(minutes=(k * 37) % 1000)) for k in range(1000)]
+    laid = warehouse.rentals_layout(spark.createDataFrame(rows, "date_id long, rental_date timestamp_ntz"), files=6)
+    parts = [p for p in laid.rdd.glom().collect() if p]
+    assert all([r.rental_date for r in p] == sorted(r.rental_date for r in p) for p in parts)
+    assert sum(any(r.date_id == 1 for r in p) for p in parts) > 2

@@ -128,3 +128,14 @@ def test_late_rental_bridges_two_visits(spark, tmp_path):
     _land(spark.createDataFrame([rental(3, 30), rental(1, 0)], RENTALS_SCHEMA), src, "b")
     merged = [tuple(r) for r in jobs.stream_customer_visits(spark, "", source=src, out=out).collect()]
     assert merged == [(7, base, base + dt.timedelta(minutes=60), 3, decimal.Decimal("7.50"))]
+
+
+def test_a_table_is_streamed_whole_as_a_file_or_a_folder_by_path_or_uri(spark, sf0001, scratch):
+    from starlens.streaming.jobs import stream_source
+
+    table = spark.read.parquet(f"{sf0001}/stores.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/stores.parquet")
+    for n, path in enumerate([f"{sf0001}/stores.parquet", f"{scratch}/stores.parquet", f"file://{scratch}/stores.parquet"]):
+        writer = stream_source(spark, path, table.schema).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/c{n}")
+        writer.trigger(availableNow=True).start(f"{scratch}/out{n}").awaitTermination()
+        assert spark.read.parquet(f"{scratch}/out{n}").count() == table.count()
