@@ -52,14 +52,14 @@ class Vocabulary:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.ids = {model.id_to_piece(i): i for i in range(size) if not special[i] and not model.is_byte(i)}
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
-        # Longest piece by its last two characters, to try no more than can fit.
-        self.longest: dict[str, int] = {}
-        for piece in self.ids:
-            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 0))
         text = {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = [text.get(i, b"") for i in range(size)]
         self.fits = Neighbours(self.merge)
         self.whole = {p for p in self.ids if self.merge(p) == [p]}
+        # Lengths of pieces by their last three characters, to try no more than can fit.
+        self.lengths: dict[str, list[int]] = {}
+        for size, end in sorted({(len(p), p[-3:]) for p in self.whole if len(p) > 2}, reverse=True):
+            self.lengths.setdefault(end, []).append(size)
         self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -76,12 +76,15 @@ class Vocabulary:
 
     def encode_words(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word's pieces; a character outside the vocabulary is a piece of its own."""
-        before, last, whole, fits, longest = "", [""], self.whole, self.fits, self.longest
+        before, last, whole, fits, lengths = "", [""], self.whole, self.fits, self.lengths
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest.get(word[max(0, end - 2) : end], 1)), end):
+                for size in (*lengths.get(word[max(0, end - 3) : end], ()), 2, 1):
+                    start = end - size
+                    if start < 0:
+                        continue
                     piece = word[start:end]
                     if piece in whole and (not start or fits[last[start], piece]):
                         break
