@@ -550,10 +550,12 @@ def title_duplicates(src: "Star | SparkSession", root: str | None = None) -> Dat
 def date_key_mismatches(src: "Star | SparkSession", root: str | None = None) -> DataFrame:
     """Rentals whose calendar key names another day than their rental timestamp."""
     star = as_star(src, root)
-    rows = star.rentals.filter(F.col("rental_date").isNotNull()).distinct()
     days = calendar(
         star.dates.filter(F.col("full_date").isNotNull()).select("date_id", F.col("full_date").alias("calendar_day"))
     )
+    # Only rentals that disagree with the calendar are shuffled to drop repeats.
+    other_day = (F.col("date_id") == F.col("key")) & (F.col("day") != F.to_date("rental_date"))
+    rows = star.rentals.join(days.toDF("key", "day"), other_day, "left_semi").distinct()
     joined = rows.join(days, "date_id").withColumn("rental_day", F.to_date("rental_date"))
     return joined.filter(F.col("calendar_day") != F.col("rental_day")).select(
         "rental_id",

@@ -126,7 +126,7 @@ def movie_corental_rank(
     )
     n = movies.count()
     if not n:
-        return movies.select("movie_id", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("score_rank"))
+        return movies.select("movie_id", F.lit(0.0).alias("score"), F.lit(0).alias("score_rank"))
     # Start near the answer: on a symmetric weighted graph the walk without
     # restarts settles in proportion to weighted degree.
     total_weight = movies.agg(F.sum("weight")).scalar()
@@ -169,4 +169,6 @@ def movie_corental_rank(
             break
     else:
         raise RuntimeError(f"co-rental rank did not converge in {max_rounds} rounds")
-    return rank_desc(scores, "score", "score_rank").select("movie_id", "score", "score_rank")
+    # Scores are positive; a bucket holds those within about four percent of each other.
+    ranked = rank_desc(scores, "score", "score_rank", F.floor(F.log2("score") * 16))
+    return ranked.select("movie_id", "score", "score_rank")

@@ -52,15 +52,21 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str, weight: s
     return staged.filter(F.col("_cum") * 2 >= F.col("_total")).groupBy(*keys).agg(F.min(value).alias(out))
 
 
-def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, out: str, bucket: Column) -> DataFrame:
     """Add ``out`` = 1 + number of rows with a greater ``value`` (ties share a rank, gaps follow).
 
-    Counted from a histogram of distinct values, so the only single-partition
-    window runs over distinct values, not over rows.
+    ``bucket`` must be monotonic in ``value`` and take at most some thousands of
+    values, whose row counts are compared as one array.  Values are only
+    ordered within their bucket.
     """
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    greater = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(value, (F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1).cast("int").alias(out))
+    hist = df.groupBy(bucket.alias("_bucket"), value).agg(F.count(F.lit(1)).alias("_n"))
+    totals = hist.groupBy("_bucket").agg(F.sum("_n").alias("_n"))
+    counted = totals.withColumn("_all", totals.agg(F.collect_list(F.struct("_bucket", "_n"))).scalar())
+    above = F.expr("aggregate(filter(_all, t -> t._bucket > _bucket), 0L, (n, t) -> n + t._n)")
+    greater = Window.partitionBy("_bucket").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.join(counted.select("_bucket", above.alias("_above")), "_bucket").select(
+        value, (F.col("_above") + F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1).cast("int").alias(out)
+    )
     return df.join(ranks, value)
 
 

@@ -343,11 +343,10 @@ def store_revenue_share(src: "Star | SparkSession", root: str | None = None) ->
         star.rentals.join(store_list(star.stores.select("store_id", "store_name", "city")), "store_id"),
         ["store_id", "store_name", "city"],
     ).select("store_id", "store_name", "city", F.col("n").alias("rental_count"), _money("amt_sum").alias("total_revenue"))
-    # One row per store, so the grand total window sees a small table.
-    grand_total = F.sum("total_revenue").over(Window.partitionBy())
-    return per_store.select(
-        "*",
-        pct2("total_revenue", grand_total, money=True).alias("revenue_share_percentage"),
+    with_total = per_store.withColumn("grand_total", per_store.agg(F.sum("total_revenue")).scalar())
+    return with_total.select(
+        *per_store.columns,
+        pct2("total_revenue", F.col("grand_total"), money=True).alias("revenue_share_percentage"),
         mean2("total_revenue", "rental_count").alias("avg_revenue_per_rental"),
     ).orderBy(F.desc("revenue_share_percentage"), "store_id")
 

@@ -92,8 +92,10 @@ def stratified_rental_sample(
     """A reproducible sample keeping each rental with probability ``fraction`` within its store.
 
     The draws are independent per row, so every store (NULL included) is
-    sampled at the same rate; the same seed over the same input files gives
-    the same rows.
+    sampled at the same rate.  A draw is a hash of the seed and the row's place
+    in its Parquet file, so the same seed over the same files gives the same
+    rows, however the files are split into tasks.
     """
     star = as_star(src, root)
-    return star.rentals.filter(F.rand(seed) < fraction)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return star.rentals.filter(F.pmod(place, F.lit(1 << 53)) < int(fraction * (1 << 53)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starlens.model import RENTAL_COLUMNS
 from starlens.plans.store import TableStore, run_folder
-from starlens.plans.warehouse import ensure_star
+from starlens.plans.warehouse import ensure_tables
 from starlens.sources import feed, sheets
 
 log = logging.getLogger("starlens.jobs")
@@ -23,25 +23,24 @@ log = logging.getLogger("starlens.jobs")
 DIMENSIONS = ("stores", "customers", "movies", "dates")
 
 
-def _new_lines(store: TableStore, table: str, lines: DataFrame) -> tuple[DataFrame, list[str]]:
+def _new_lines(store: TableStore, table: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines of files ``table`` has not absorbed yet, and the names of those files."""
     fresh = lines.join(store.source_files(table), "file_name", "left_anti")
-    # File names are metadata (one per export file), small enough to record in the manifest.
-    files = sorted(r.file_name for r in fresh.select("file_name").distinct().collect())
-    return fresh, files
+    return fresh, fresh.select("file_name").distinct()
 
 
 def ingest_feed(store: TableStore, lines: DataFrame) -> dict[str, int]:
     """Parse new feed files into staging, quarantine and per-file counts, committed together."""
     fresh, files = _new_lines(store, "feed_staging", lines)
-    if not files and store.exists("feed_staging"):
+    new_files = files.count()
+    if not new_files and store.exists("feed_staging"):
         return {"files": 0, "valid": 0, "quarantined": 0}
     valid = store.stage("feed_staging", feed.valid_feed_records(fresh), "append", files)
-    bad = store.stage("feed_quarantine", feed.feed_quarantine(fresh), "append", files)
-    counts = store.stage("feed_file_counts", feed.feed_line_counts(fresh), "append", files)
+    bad = store.stage("feed_quarantine", feed.feed_quarantine(fresh), "append")
+    counts = store.stage("feed_file_counts", feed.feed_line_counts(fresh), "append")
     store.commit(valid, bad, counts)
-    log.info("feed: %d files, %d valid records, %d quarantined lines", len(files), valid.new_rows, bad.new_rows)
-    return {"files": len(files), "valid": valid.new_rows, "quarantined": bad.new_rows}
+    log.info("feed: %d files, %d valid records, %d quarantined lines", new_files, valid.new_rows, bad.new_rows)
+    return {"files": new_files, "valid": valid.new_rows, "quarantined": bad.new_rows}
 
 
 def ingest_rental_feed(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:
@@ -54,12 +53,12 @@ def ingest_rental_feed(spark: SparkSession, root: str, *, store: TableStore | No
 def append_feed_to_rentals(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:
     """Append valid feed records of files not yet appended to the stored rentals, keys not enforced."""
     store = store or TableStore(spark, run_folder(spark, "append"))
-    ensure_star(spark, root, store)
+    ensure_tables(spark, root, store, "rentals")
     fresh, files = _new_lines(store, "rentals", feed.read_feed(spark, root))
-    if files:
+    if not files.isEmpty():
         records = feed.valid_feed_records(fresh).select(*RENTAL_COLUMNS)
         pending = store.write("rentals", records, "append", files)
-        log.info("append: %d files, %d rentals", len(files), pending.new_rows)
+        log.info("append: %d rentals", pending.new_rows)
     return store.read("rentals")
 
 
@@ -80,7 +79,7 @@ def merge_rentals(rentals: DataFrame, records: DataFrame) -> DataFrame:
 def merge_report(rentals: DataFrame, records: DataFrame) -> DataFrame:
     """Keys the merge inserts (new) and updates (already in rentals)."""
     keys = records.select("rental_id").distinct()
-    known = rentals.select("rental_id").distinct().withColumn("known", F.lit(True))
+    known = rentals.select("rental_id").join(keys, "rental_id", "left_semi").distinct().withColumn("known", F.lit(True))
     tagged = keys.join(known, "rental_id", "left")
     return tagged.agg(
         F.count_if(F.col("known").isNull()).alias("inserted_keys"),
@@ -92,13 +91,15 @@ def merge_feed_into_rentals(spark: SparkSession, root: str, *, store: TableStore
     """Upsert the valid feed records into the stored rentals and replace the table atomically.
 
     Rerunning with the same feed leaves the table unchanged: the winners
-    already hold their keys and replace themselves.
+    already hold their keys and replace themselves.  The feed's files count as
+    loaded afterwards, so a later append leaves them out.
     """
     store = store or TableStore(spark, run_folder(spark, "merge"))
-    star = ensure_star(spark, root, store)
-    records = feed.valid_feed_records(feed.read_feed(spark, root))
-    report = merge_report(star.rentals, records).collect()[0]
-    store.write("rentals", merge_rentals(star.rentals, records))
+    ensure_tables(spark, root, store, "rentals")
+    rentals, lines = store.read("rentals"), feed.read_feed(spark, root)
+    records = feed.valid_feed_records(lines)
+    report = merge_report(rentals, records).collect()[0]
+    store.write("rentals", merge_rentals(rentals, records), "rewrite", _new_lines(store, "rentals", lines)[1])
     log.info("merge: %d keys inserted, %d keys updated", report.inserted_keys, report.updated_keys)
     return store.read("rentals")
 
@@ -106,13 +107,13 @@ def merge_feed_into_rentals(spark: SparkSession, root: str, *, store: TableStore
 def refresh_dimensions_from_sheets(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:
     """Append rows ingested from new sheet files to the four dimensions and report what each gained."""
     store = store or TableStore(spark, run_folder(spark, "refresh"))
-    ensure_star(spark, root, store)
+    ensure_tables(spark, root, store, *DIMENSIONS)
     lines = sheets.read_sheets(spark, root)
     staged, gained = [], {}
     for table in DIMENSIONS:
         previous = store.row_count(table)
         fresh, files = _new_lines(store, table, lines.filter(F.col("file_name").startswith(sheets.SHEET_PREFIXES[table])))
-        if files:
+        if not files.isEmpty():
             rows = sheets.sheet_rows(fresh, table).drop("file_name", "line_no")
             pending = store.stage(table, rows, "append", files)
             staged.append(pending)

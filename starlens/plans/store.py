@@ -8,8 +8,10 @@ Spark reads and writes, so it works on any shared file system or object store:
 * data is written to a fresh segment folder that nothing references yet;
 * a version becomes visible only when its row is appended to the manifest
   table (``_manifest``), one Spark job whose output files appear at commit;
-* a version lists its segments (an append adds one, a replace starts over)
-  and the input files it has absorbed, so reruns skip loaded files;
+* a version lists its segments (an append adds one, a replace starts over);
+* the names of the input files that a table has absorbed are small tables of
+  their own, written by the executors; a version lists these too, so reruns
+  skip loaded files, also after the table was merged or laid out anew;
 * several tables can be committed in one manifest append, atomically.
 
 Readers always take the highest committed version, so a stopped job never
@@ -23,7 +25,7 @@ import datetime as dt
 import json
 import threading
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("version", T.LongType()),
         T.StructField("segments", T.ArrayType(T.StringType())),
-        T.StructField("source_files", T.ArrayType(T.StringType())),
+        T.StructField("file_lists", T.ArrayType(T.StringType())),
         T.StructField("row_count", T.LongType()),
         T.StructField("schema_json", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
@@ -52,11 +54,10 @@ class Pending:
     table: str
     version: int
     segments: list[str]
-    source_files: list[str]
+    file_lists: list[str]
     row_count: int
     schema_json: str
     new_rows: int = 0
-    new_files: list[str] = field(default_factory=list)
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -109,31 +110,43 @@ class TableStore:
 
     def source_files(self, table: str) -> DataFrame:
         """Input files already absorbed by ``table``, as a one-column DataFrame."""
-        latest = self.manifest().filter(F.col("table_name") == table)
-        top = latest.agg(F.max("version").alias("version"))
-        return latest.join(top, "version").select(F.explode("source_files").alias("file_name"))
+        row = self.latest(table)
+        if row is None or not row.file_lists:
+            return self.spark.createDataFrame([], "file_name string")
+        return self.spark.read.schema("file_name string").parquet(*row.file_lists)
 
     def row_count(self, table: str) -> int:
         row = self.latest(table)
         return 0 if row is None else int(row.row_count)
 
-    def stage(self, table: str, df: DataFrame, mode: str = "overwrite", files: list[str] | tuple = ()) -> Pending:
-        """Write ``df`` as a new segment of ``table`` without making it visible."""
+    def stage(self, table: str, df: DataFrame, mode: str = "overwrite", files: DataFrame | None = None) -> Pending:
+        """Write ``df`` as a new segment of ``table`` without making it visible.
+
+        ``append`` adds to the table, ``overwrite`` starts it anew, and
+        ``rewrite`` replaces its rows by ones made from them, so the input
+        files that it has absorbed stay recorded.  ``files`` names further
+        absorbed files in its column ``file_name``.
+        """
         previous = self.latest(table)
         version = 1 if previous is None else previous.version + 1
-        segment = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        name = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        segment = f"{self.root}/{table}/{name}"
         df.write.mode("overwrite").parquet(segment)
         written = self.spark.read.schema(df.schema).parquet(segment).count()
-        keep = mode == "append" and previous is not None and previous.schema_json is not None
+        known = previous is not None and previous.schema_json is not None
+        keep = known and mode == "append"
+        file_lists = list(previous.file_lists) if known and mode != "overwrite" else []
+        if files is not None:
+            file_lists.append(f"{self.root}/_absorbed/{table}/{name}")
+            files.select("file_name").distinct().write.parquet(file_lists[-1])
         return Pending(
             table=table,
             version=version,
             segments=(list(previous.segments) if keep else []) + [segment],
-            source_files=(list(previous.source_files) if keep else []) + list(files),
+            file_lists=file_lists,
             row_count=(int(previous.row_count) if keep else 0) + written,
             schema_json=df.schema.json(),
             new_rows=written,
-            new_files=list(files),
         )
 
     def stage_drop(self, table: str) -> Pending | None:
@@ -146,7 +159,7 @@ class TableStore:
         """Make staged versions visible, all in one manifest append."""
         now = dt.datetime.now().replace(microsecond=0)
         rows = [
-            (p.table, p.version, p.segments, p.source_files, p.row_count, p.schema_json, now)
+            (p.table, p.version, p.segments, p.file_lists, p.row_count, p.schema_json, now)
             for p in pending
             if p is not None
         ]
@@ -156,7 +169,7 @@ class TableStore:
                     self._manifest_path
                 )
 
-    def write(self, table: str, df: DataFrame, mode: str = "overwrite", files: list[str] | tuple = ()) -> Pending:
+    def write(self, table: str, df: DataFrame, mode: str = "overwrite", files: DataFrame | None = None) -> Pending:
         pending = self.stage(table, df, mode, files)
         self.commit(pending)
         return pending

@@ -51,8 +51,8 @@ def load_star_tables(spark: SparkSession, root: str, *, store: TableStore | None
     """Drop and recreate the five star tables from the source folder, then count their rows.
 
     Every source row is written unchanged under the declared schema (no
-    dedupe, no repair, keys not enforced).  The drops and the new versions are
-    committed together.
+    dedupe, no repair, keys not enforced).  The drops are committed first, then
+    all new versions together.
     """
     store = store or TableStore(spark, run_folder(spark, "star"))
     store.commit(*[store.stage_drop(t) for t in DROP_ORDER])
@@ -61,15 +61,9 @@ def load_star_tables(spark: SparkSession, root: str, *, store: TableStore | None
     return _count_rows(store, STAR_TABLES, "table_name")
 
 
-def stored_star(store: TableStore) -> Star:
-    return Star(**{t: store.read(t) for t in STAR_TABLES})
-
-
-def ensure_star(spark: SparkSession, root: str, store: TableStore) -> Star:
-    """The star held by ``store``, loading it from ``root`` the first time."""
-    if not all(store.exists(t) for t in STAR_TABLES):
-        store.commit(*[store.stage(t, read_table(spark, root, t)) for t in STAR_TABLES if not store.exists(t)])
-    return stored_star(store)
+def ensure_tables(spark: SparkSession, root: str, store: TableStore, *names: str) -> None:
+    """Load those of the named tables that ``store`` lacks from ``root``."""
+    store.commit(*[store.stage(t, read_table(spark, root, t)) for t in names if not store.exists(t)])
 
 
 def rentals_layout(rentals: DataFrame, files: int | None = None) -> DataFrame:
@@ -89,7 +83,7 @@ def write_rentals_layout(spark: SparkSession, root: str, *, store: TableStore |
     """Rewrite the rentals table in the date layout, replace it atomically and read it back."""
     store = store or TableStore(spark, run_folder(spark, "layout"))
     source = store.read("rentals") if store.exists("rentals") else read_table(spark, root, "rentals")
-    store.write("rentals", rentals_layout(source, files))
+    store.write("rentals", rentals_layout(source, files), "rewrite")
     return store.read("rentals")
 
 

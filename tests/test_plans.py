@@ -54,6 +54,16 @@ def test_append_then_rerun_appends_nothing(spark, sf001, store):
     assert feed_jobs.append_feed_to_rentals(spark, sf001, store=store).count() == appended.count()
 
 
+def test_loaded_files_stay_known_after_layout_and_merge(spark, sf0001, store, scratch):
+    appended = feed_jobs.append_feed_to_rentals(spark, sf0001, store=store).count()
+    warehouse.write_rentals_layout(spark, sf0001, store=store, files=2)
+    assert feed_jobs.append_feed_to_rentals(spark, sf0001, store=store).count() == appended
+    other = TableStore(spark, f"{scratch}/other")
+    merged = feed_jobs.merge_feed_into_rentals(spark, sf0001, store=other).count()
+    assert feed_jobs.append_feed_to_rentals(spark, sf0001, store=other).count() == merged
+    assert not other.exists("movies")
+
+
 def test_merge_is_idempotent_and_keeps_other_rows(spark, sf001, store):
     merged = feed_jobs.merge_feed_into_rentals(spark, sf001, store=store)
     records = feed.valid_feed_records(feed.read_feed(spark, sf001))

@@ -154,3 +154,25 @@ def test_identity_chain_collapses_quickly(spark):
     star = Star(rentals=empty, dates=empty, movies=empty, customers=customers, stores=empty)
     got = {(r.cluster_id, r.cluster_size) for r in graphs.customer_identity_clusters(star).collect()}
     assert got == {(0, 300)}
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf0001):
+    size = "spark.sql.files.maxPartitionBytes"
+    before, samples = spark.conf.get(size), []
+    try:
+        for split in ("128m", "8k"):
+            spark.conf.set(size, split)
+            samples.append(sorted(map(tuple, sketches.stratified_rental_sample(spark, sf0001, fraction=0.1).collect()), key=repr))
+    finally:
+        spark.conf.set(size, before)
+    assert samples[0] == samples[1] and samples[0]
+
+
+def test_rank_counts_greater_values_across_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from starlens.operators.ordering import rank_desc
+
+    values = [0.5, 0.5, 0.49, 0.001, 0.3, 0.3, 0.3, 2e-9]
+    ranked = rank_desc(spark.createDataFrame([(v,) for v in values], "v double"), "v", "place", F.floor(F.log2("v") * 16))
+    assert sorted(map(tuple, ranked.collect())) == sorted((v, 1 + sum(o > v for o in values)) for v in values)
