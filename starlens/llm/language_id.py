@@ -173,7 +173,8 @@ def language_of(spark: SparkSession, model: Model, text: Column) -> Column:
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"]
         )
 
-    return predict(text)
+    # Spark would otherwise judge the text again for each use of the result.
+    return predict.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -128,7 +128,8 @@ def encode(text: Column, model: str) -> Column:
         raw = [r for at in range(0, len(texts), 1000) for r in vocabulary(model).encode(texts[at : at + 1000])]
         return lists_of(np.frombuffer(b"".join(raw), np.int32), [len(r) // 4 for r in raw])
 
-    return ids(text)
+    # Spark would otherwise encode the text again for each use of the ids.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, model: str) -> Column:
@@ -136,7 +137,8 @@ def decode(ids: Column, model: str) -> Column:
 
     @arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        return pa.array([vocabulary(model).decode(i or []) for i in column.to_pylist()], pa.string())
+        flat, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().fill_null(0).to_numpy(), dtype=int).tolist()
+        return pa.array([vocabulary(model).decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends, strict=False)], pa.string())
 
     return text(ids)
 
