@@ -84,12 +84,16 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Days agreed for each rental; an extension adds a row with more days.
+RENTAL_TERMS_SCHEMA = T.StructType([T.StructField("rental_id", T.LongType()), T.StructField("rental_days", T.IntegerType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "dates": DATES_SCHEMA,
     "movies": MOVIES_SCHEMA,
     "customers": CUSTOMERS_SCHEMA,
     "stores": STORES_SCHEMA,
     "rentals": RENTALS_SCHEMA,
+    "rental_terms": RENTAL_TERMS_SCHEMA,
     "rental_feed": LINES_SCHEMA,
     "sheet_exports": LINES_SCHEMA,
 }

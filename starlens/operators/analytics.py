@@ -33,7 +33,7 @@ from starlens.functions.measures import (
     tidy_key,
     timestamp_lit,
 )
-from starlens.model import Star, as_star
+from starlens.model import Star, as_star, read_table
 from starlens.operators.fact import calendar, merge_measures, partial_measures, store_list
 from starlens.operators.ordering import lower_median, positions_of, running_sum
 from starlens.operators.reports import DEFAULT_AS_OF
@@ -432,6 +432,32 @@ def store_monthly_rank(src: "Star | SparkSession", root: str | None = None) -> D
     return monthly.select("year", "month", "store_id", "revenue", F.dense_rank().over(in_month).alias("revenue_rank"))
 
 
+def late_return_without_fee(src: "Star | SparkSession", root: str | None = None, *, terms: DataFrame | None = None) -> DataFrame:
+    """Returned rentals kept beyond the agreed days for which no version of the rental carries a late fee.
+
+    The greatest number of agreed days counts, as extensions add rows.  Rentals
+    without agreed days are left out, and repeated rows are listed once.
+    """
+    star = as_star(src, root)
+    terms = read_table(star.spark, root, "rental_terms") if terms is None else terms
+    agreed = terms.filter(F.col("rental_days").isNotNull()).groupBy("rental_id").agg(F.max("rental_days").alias("rental_days"))
+    charged = star.rentals.filter(F.col("late_fee") > 0).select("rental_id")
+    day = 86_400_000_000
+    overdue = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date")) - F.col("rental_days").cast("long") * day
+    late = star.rentals.join(agreed, "rental_id").withColumn("overdue", overdue).filter(F.col("overdue") > 0).distinct()
+    return late.join(charged, "rental_id", "left_anti").select(
+        "rental_id",
+        "customer_id",
+        "movie_id",
+        "store_id",
+        "rental_date",
+        "return_date",
+        "late_fee",
+        "rental_days",
+        (F.col("overdue") / day).alias("overdue_days"),
+    )
+
+
 def overdue_open_rentals(
     src: "Star | SparkSession", root: str | None = None, *, as_of=DEFAULT_AS_OF_TS, days: int = 7
 ) -> DataFrame:
