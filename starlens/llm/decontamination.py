@@ -1,10 +1,12 @@
 """Finds documents that hold questions of a benchmark, also with other numbers and names in them.
 
-Texts are turned into templates: names, numbers, and numbers with a unit each
-become a placeholder of their kind.  Windows of ``WINDOW`` template words are
-joined by hash.  A document holds an item if it has ``SHARE`` of the item's
-windows and its values take the places of the item's values consistently: where
-the item repeats a value, the document repeats one too.
+A text has two forms, word by word: its plain lower-case words, and a template
+in which names, numbers, numbers with a unit, and units each became a
+placeholder of their kind.  Windows of ``WINDOW`` words of the templates are joined by
+hash.  A document holds an
+item if it has ``SHARE`` of the item's windows and its values take the places of
+the item's values consistently: where the item repeats a value, the document
+repeats one too.
 
 Everything here is column expressions; no Python runs on the executors.
 """
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from starlens.llm.common import stored, table
 
 WINDOW, SHARE = 5, 0.8
-#: A window says something only with so many words that are no placeholders.
+#: A template says something only with so many words that are no names or numbers.
 LITERAL = 3
 #: Rows of a join's smaller side that are still sent to every executor, at most some tens of MB.
 SENT_ROWS = 1_000_000
@@ -28,25 +30,51 @@ UNITS = (
     "hours days weeks months years hz khz mhz ghz w kw mw v kv a ma j kj cal kcal n pa kpa bar k c f usd eur gbp dollars euros cents "
     "percent degrees kmh mph mps"
 ).split()
-NAME_MARK, NUMBER_MARK, QUANTITY_MARK = "", "", ""
-#: A capitalised word inside a sentence.
-NAME = r"(?<=[\p{Ll},;:] )\p{Lu}\p{Ll}+"
-NUMBER = r"\p{Nd}+(?:[.,]\p{Nd}+)*"
-QUANTITY = NUMBER + r" ?(?:(?i:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")(?![\p{L}\p{N}])|[%€$£°])"
-MARKS = f"[{NAME_MARK}-{QUANTITY_MARK}]"
+SYMBOLS = "%€$£°"
+#: Each stands before its value. A first word can be a name or just begin a sentence.
+NAME_MARK, NUMBER_MARK, QUANTITY_MARK, UNIT_MARK, FIRST_MARK = MARKS = "\ue000\ue001\ue002\ue003\ue004"
+#: Stands for the points and commas inside a number.
+POINT = "\ue005"
+#: A capitalised word inside a sentence begins like this, and any other one like that.
+NAME = r"\p{Lu}(?<=[\p{Ll},;:] \p{Lu})\p{Ll}"
+FIRST = rf"(?<![\p{{L}}{NAME_MARK}])\p{{Lu}}\p{{Ll}}"
+IN_WORDS = rf"\p{{L}}\p{{N}}{POINT}{SYMBOLS}"
+#: After a marked number. In "m2", the letter is no unit.
+UNIT = rf"(?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}]| {NUMBER_MARK})|[{SYMBOLS}]"
+
+
+def marked(text: Column, firsts: bool = False) -> Column:
+    """The text in lower case with a mark before each value; also before capitalised first words if ``firsts``."""
+    # A symbol counts only as the unit of a number before it.
+    text = F.regexp_replace(text, rf"[{MARKS}{POINT}]|[{SYMBOLS}](?<!\p{{Nd}} ?[{SYMBOLS}])", " ")
+    text = F.regexp_replace(text, NAME, f"{NAME_MARK}$0")
+    if firsts:
+        text = F.regexp_replace(text, FIRST, f"{FIRST_MARK}$0")
+    text = F.regexp_replace(text, r"[.,](?<=\p{Nd}[.,])(?=\p{Nd})", POINT)
+    text = F.regexp_replace(text, rf"\p{{Nd}}[\p{{Nd}}{POINT}]*", f" {NUMBER_MARK}$0 ")
+    return F.lower(F.regexp_replace(text, rf"{NUMBER_MARK}([^ ]+)  ?({UNIT})", f"{QUANTITY_MARK}$1 {UNIT_MARK}$2 "))
+
+
+def _words(text: Column) -> Column:
+    return F.split(text, f"[^{IN_WORDS}{MARKS}]+")
+
+
+def plain(text: Column) -> Column:
+    """Words of a marked text without the marks; the first and last can be empty."""
+    return _words(F.translate(text, MARKS, ""))
 
 
 def template(text: Column) -> Column:
-    """The text's lower-case words with placeholders; the first and last can be empty."""
-    marked = F.regexp_replace(text, NAME, NAME_MARK)
-    for pattern, mark in ((QUANTITY, QUANTITY_MARK), (NUMBER, NUMBER_MARK)):
-        marked = F.regexp_replace(marked, pattern, f" {mark} ")
-    return F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME_MARK}-{QUANTITY_MARK}]+")
+    """Words of a marked text with a mark in place of each value, as many as ``plain`` has."""
+    return _words(F.regexp_replace(text, f"([{MARKS}])[{IN_WORDS}]+", "$1"))
 
 
-def values(text: Column) -> Column:
-    """What stands in the places of the placeholders, in order."""
-    return F.regexp_extract_all(text, F.lit(f"{NAME}|{QUANTITY}|{NUMBER}"), F.lit(0))
+def values(words: Column, forms: Column) -> Column:
+    """For each word the value that its placeholder stands for, a quantity with its unit; null for other words."""
+    return F.transform(
+        forms,
+        lambda form, k: F.when(form.isin(NAME_MARK, NUMBER_MARK), F.get(words, k)).when(form == QUANTITY_MARK, F.concat_ws(" ", F.get(words, k), F.get(words, k + 1))),
+    )
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -54,12 +82,12 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def windows(words: Column) -> Column:
-    """Hash of every window; none for a text with fewer words."""
+def windows(words: Column, length: Column) -> Column:
+    """Hash of every window of ``length`` words; none for a text with fewer words."""
 
     def hashed(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (WINDOW - 1), F.lit(1)))
-        return F.when(F.size(w) >= WINDOW, F.transform(starts, lambda k: F.xxhash64(F.slice(w, k, WINDOW))))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - length + 1, F.lit(1)))
+        return F.when(F.size(w) >= length, F.transform(starts, lambda k: F.xxhash64(F.slice(w, k, length))))
 
     return F.coalesce(once(words, hashed), F.array().cast("array<bigint>"))
 
@@ -69,63 +97,96 @@ def _sent_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SENT_ROWS else df
 
 
-def _is_mark(word: Column) -> Column:
-    return word.isin(NAME_MARK, NUMBER_MARK, QUANTITY_MARK)
+def _enough(parts: str) -> Column:
+    """A document that has ``SHARE`` of the parts must have one of any so many."""
+    return F.floor(F.size(parts) * F.lit(1 - SHARE) + 1e-9).cast("int") + 1
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """Per item with enough words: its template, values, windows that say something, and ``keys``.
+    """Per item: its words' values, the length of its windows, the windows in order (``placed``), and ``keys``.
 
-    A document that has ``SHARE`` of the windows lacks so few that it must have
-    one of the keys, so the keys alone find all candidates.
+    A window has the hash of its plain words and, if enough of them are literal,
+    those of its template with first words as words and as names.  ``parts`` are
+    the distinct windows and ``spoken`` those with a template.  The keys alone
+    find all documents that can have ``SHARE`` of either.
     """
-    words = items.select("item_id", F.col("text").alias("item_text"), F.filter(template(F.col("text")), lambda w: w != "").alias("item_words"))
-    spoken = F.filter(
-        F.sequence(F.lit(1), F.size("item_words") - (WINDOW - 1)),
-        lambda k: F.size(F.filter(F.slice("item_words", k, WINDOW), lambda w: ~_is_mark(w))) >= LITERAL,
+    text = marked(F.col("text"), firsts=True)
+    forms = {"item_plain": plain(text), "item_template": template(F.translate(text, FIRST_MARK, "")), "item_named": template(F.translate(text, FIRST_MARK, NAME_MARK))}
+    words = items.select("item_id", *(F.filter(form, lambda w: w != "").alias(name) for name, form in forms.items()))
+    words = stored(words.filter(F.size("item_plain") >= WINDOW), "benchmark-words")
+    n = F.size("item_plain")
+    words = words.withColumn("length", F.lit(WINDOW))
+
+    def spoken(form: str, k: Column) -> Column:
+        part = F.slice(form, k, F.col("length"))
+        return F.when(F.size(F.filter(part, lambda w: ~w.isin(NAME_MARK, NUMBER_MARK, QUANTITY_MARK))) >= LITERAL, F.xxhash64(part))
+
+    placed = F.transform(
+        F.sequence(F.lit(1), n - F.col("length") + 1),
+        lambda k: F.struct(F.xxhash64(F.slice("item_plain", k, F.col("length"))).alias("plain"), spoken("item_template", k).alias("template"), spoken("item_named", k).alias("named")),
     )
-    hashed = F.transform(spoken, lambda k: F.xxhash64(F.slice("item_words", k, WINDOW)))
-    words = stored(words.filter(F.size("item_words") >= WINDOW), "benchmark-words")
-    found = words.withColumn("item_windows", F.array_distinct(hashed)).filter(F.size("item_windows") > 0)
-    enough = F.floor(F.size("item_windows") * F.lit(1 - SHARE) + 1e-9).cast("int") + 1
-    return found.withColumn("keys", F.slice(F.array_sort("item_windows"), F.lit(1), enough)).withColumn("item_values", values(F.col("item_text")))
+    found = stored(words.withColumn("placed", placed).withColumn("item_values", values(F.col("item_plain"), F.col("item_named"))), "benchmark-windows")
+    found = found.withColumn("parts", F.array_sort(F.array_distinct("placed"))).withColumn("spoken", F.filter("parts", lambda p: p["template"].isNotNull()))
+    some = F.slice("spoken", F.lit(1), _enough("spoken"))
+    keys = F.concat(F.slice("parts", F.lit(1), _enough("parts"))["plain"], some["plain"], some["template"], some["named"])
+    return found.withColumn("keys", F.array_distinct(F.array_compact(keys))).drop("item_plain", "item_template", "item_named")
+
+
+def _part_found(parts: str, has: Callable[[Column], Column]) -> Column:
+    return F.try_divide(F.size(F.filter(parts, has)), F.size(parts))
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, reworded) for each document of ``docs`` (doc_id, text) that holds an item of ``items`` (item_id, text).
 
     ``share`` is the part of the item's windows found, ``reworded`` whether
-    values differ from the item's.  Null and short texts hold nothing, and items
-    of fewer than ``WINDOW`` words are too short to tell.  Repeated rows count once.
+    values differ from the item's.  Null texts hold nothing, and items of fewer
+    than ``WINDOW`` words are too short to tell.  Repeated rows count once.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     items = stored(item_windows(items), "benchmark")
     keys = stored(items.select("item_id", F.explode("keys").alias("key")).distinct(), "benchmark-keys")
-    seen = docs.select("doc_id", "text_key", F.explode(windows(template(F.col("text")))).alias("key"))
+    lengths = [WINDOW]
+
+    def all_windows(text: Column) -> Column:
+        of = lambda words: [windows(words, F.lit(n)) for n in lengths]
+        both = lambda f: F.concat(*of(f["template"]))
+        return once(once(marked(text), lambda t: F.struct(plain(t).alias("plain"), template(t).alias("template"))), both)
+
+    seen = docs.select("doc_id", "text_key", F.explode(all_windows(F.col("text"))).alias("key"))
     pairs = stored(seen.join(_sent_if_small(keys), "key").select("doc_id", "text_key", "item_id").distinct(), "candidates")
     asked = _sent_if_small(pairs).alias("p")
     both = docs.alias("d").join(asked, F.expr("d.text_key = p.text_key and d.doc_id <=> p.doc_id")).select("d.doc_id", "text", "item_id")
-    both = both.join(_sent_if_small(items), "item_id").withColumn("words", template(F.col("text"))).withColumn("windows", windows(F.col("words")))
-    share = F.size(F.array_intersect("item_windows", "windows")) / F.size("item_windows")
-    held = stored(both.withColumn("share", share).filter(F.col("share") >= SHARE - 1e-9), "contaminated")
-
-    # Where the item begins in the document: the middle one of the places that its windows suggest.
-    spots = F.transform(
-        F.sequence(F.lit(1), F.size("item_words") - (WINDOW - 1)),
-        lambda k: F.array_position("windows", F.xxhash64(F.slice("item_words", k, WINDOW))) - k,
+    both = both.join(_sent_if_small(items), "item_id").withColumn("marked", marked(F.col("text")))
+    both = both.withColumn("words", plain(F.col("marked"))).withColumn("forms", template(F.col("marked")))
+    both = both.withColumn("plain", windows(F.col("forms"), F.col("length"))).withColumn("template", windows(F.col("forms"), F.col("length")))
+    asked_for = lambda name: F.array_compact(F.concat(*(F.col("parts")[form] for form in name)))
+    both = both.withColumn("has_plain", F.array_intersect(asked_for(["plain"]), "plain"))
+    both = both.withColumn("has_template", F.array_intersect(asked_for(["template", "named"]), "template"))
+    is_plain = lambda p: F.array_contains("has_plain", p["plain"])
+    has = lambda p: is_plain(p) | F.exists("has_template", lambda h: h.eqNullSafe(p["template"]) | h.eqNullSafe(p["named"]))
+    both = both.withColumn("copied", _part_found("parts", is_plain)).withColumn("share", F.greatest("copied", _part_found("spoken", has)))
+    kept = ("doc_id", "item_id", "share", "copied", "length", "placed", "item_values", "plain", "template")
+    held = stored(both.filter(F.col("share") >= SHARE - 1e-9).select(*kept, values(F.col("words"), F.col("forms")).alias("values")), "contaminated")
+
+    # How far each of the item's windows is moved in the document; the item is where the middle one says.
+    place = lambda where, key: F.nullif(F.array_position(where, key), F.lit(0))
+    moved = F.transform("placed", lambda p, k: (F.coalesce(place("plain", p["plain"]), place("template", p["template"]), place("template", p["named"])) - k - 1).cast("int"))
+    held = held.withColumn("moved", moved).withColumn("sorted", F.array_sort(F.array_compact("moved")))
+    held = held.withColumn("start", F.get("sorted", (F.size("sorted") / 2).cast("int")))
+    # Values are compared where a window and its counterpart both have a placeholder.
+    swaps = F.transform(
+        "moved",
+        lambda m, k: F.when(
+            F.abs(m - F.col("start")) <= WINDOW,
+            F.arrays_zip(F.slice("item_values", k + 1, F.col("length")).alias("old"), F.slice("values", k + m + 1, F.col("length")).alias("new")),
+        ),
     )
-    spots = F.array_sort(F.zip_with(spots, F.sequence(F.lit(1), F.size(spots)), lambda s, k: F.when(s + k > 0, s)))
-    spots = F.filter(spots, lambda s: s.isNotNull())
-    held = held.withColumn("start", F.greatest(F.lit(0), F.element_at(spots, (F.size(spots) / 2).cast("int") + 1)).cast("int"))
-    marks = lambda words: F.size(F.filter(words, _is_mark))
-    before = F.when(F.col("start") > 0, marks(F.slice("words", F.lit(1), F.greatest("start", F.lit(1))))).otherwise(0)
-    here = F.slice(values(F.col("text")), before + 1, F.size("item_values"))
-    held = held.withColumn("swaps", F.when(F.size("item_values") > 0, F.arrays_zip(F.col("item_values").alias("old"), here.alias("new"))))
-    old, new = F.transform("swaps", lambda s: F.lower(s["old"])), F.transform("swaps", lambda s: F.lower(s["new"]))
-    # A repeated value that is replaced by two different ones speaks against the same question.
-    steady = F.size(F.array_distinct(F.arrays_zip(old.alias("old"), new.alias("new")))) <= F.size(F.array_distinct(old))
-    held = held.filter(F.col("swaps").isNull() | steady).withColumn("reworded", F.coalesce(F.exists("swaps", lambda s: ~F.lower(s["old"]).eqNullSafe(F.lower(s["new"]))), F.lit(False)))
-    return held.select("doc_id", "item_id", "share", "reworded").distinct()
+    held = held.withColumn("swaps", F.array_distinct(F.filter(F.flatten(F.array_compact(swaps)), lambda s: s["old"].isNotNull() & s["new"].isNotNull())))
+    # A repeated value that is replaced by two different ones speaks against the same question, unless all of it is there word for word.
+    whole = F.col("copied") == 1
+    held = held.filter(whole | (F.size("swaps") <= F.size(F.array_distinct(F.col("swaps")["old"]))))
+    return held.select("doc_id", "item_id", "share", (~whole & F.exists("swaps", lambda s: s["old"] != s["new"])).alias("reworded")).distinct()
 
 
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,30 @@ def test_items_are_found_with_other_values(spark):
     assert len(got) == 5
 
 
+def found(spark, items, docs):
+    """{(place in docs, place in items): reworded}"""
+    tables = [spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string") for name, texts in (("doc_id", docs), ("item_id", items))]
+    return {(r.doc_id, r.item_id): r.reworded for r in contamination(*tables).collect()}
+
+
+# An invented question that begins with a name's title and repeats a name and a number.
+FARMER = "Farmer Alice sells 12 apples and keeps 7 pears for the winter, then Alice buys 12 more plums at the market."
+
+
+def test_values_are_compared_in_their_own_places(spark):
+    other = FARMER.replace("Alice", "Bruno").replace("12", "340")
+    docs = [
+        "here is some running text " + FARMER,
+        "written in JavaScript by an iPhone owner of 3 cats, " + FARMER,
+        "here is some running text " + other,
+        "here is some running text " + other.replace("then Bruno", "then Carla"),
+        other.replace("pears", "very ripe pears"),
+    ]
+    assert found(spark, [FARMER + " What does it cost her to do so in the end?"], [d + " What does it cost her to do so in the end?" for d in docs]) == {
+        (0, 0): False, (1, 0): False, (2, 0): True, (4, 0): True,
+    }
+
+
 def test_no_documents_or_items(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = spark.createDataFrame([(1, DOCS["verbatim"])], "doc_id long, text string")
