@@ -2,8 +2,8 @@
 
 A text has two forms, word by word: its plain lower-case words, and a template
 in which names, numbers, numbers with a unit, and units each became a
-placeholder of their kind.  Windows of ``WINDOW`` words of the templates are joined by
-hash.  A document holds an
+placeholder of their kind.  Windows of ``WINDOW`` words are joined by hash, and a
+document has an item's window if it has either form of it.  A document holds an
 item if it has ``SHARE`` of the item's windows and its values take the places of
 the item's values consistently: where the item repeats a value, the document
 repeats one too.
@@ -150,7 +150,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def all_windows(text: Column) -> Column:
         of = lambda words: [windows(words, F.lit(n)) for n in lengths]
-        both = lambda f: F.concat(*of(f["template"]))
+        both = lambda f: F.when(f["plain"] == f["template"], F.concat(*of(f["plain"]))).otherwise(F.concat(*of(f["plain"]), *of(f["template"])))
         return once(once(marked(text), lambda t: F.struct(plain(t).alias("plain"), template(t).alias("template"))), both)
 
     seen = docs.select("doc_id", "text_key", F.explode(all_windows(F.col("text"))).alias("key"))
@@ -159,7 +159,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     both = docs.alias("d").join(asked, F.expr("d.text_key = p.text_key and d.doc_id <=> p.doc_id")).select("d.doc_id", "text", "item_id")
     both = both.join(_sent_if_small(items), "item_id").withColumn("marked", marked(F.col("text")))
     both = both.withColumn("words", plain(F.col("marked"))).withColumn("forms", template(F.col("marked")))
-    both = both.withColumn("plain", windows(F.col("forms"), F.col("length"))).withColumn("template", windows(F.col("forms"), F.col("length")))
+    both = both.withColumn("plain", windows(F.col("words"), F.col("length"))).withColumn("template", windows(F.col("forms"), F.col("length")))
     asked_for = lambda name: F.array_compact(F.concat(*(F.col("parts")[form] for form in name)))
     both = both.withColumn("has_plain", F.array_intersect(asked_for(["plain"]), "plain"))
     both = both.withColumn("has_template", F.array_intersect(asked_for(["template", "named"]), "template"))

@@ -53,6 +53,10 @@ def test_values_are_compared_in_their_own_places(spark):
     }
 
 
+def test_copies_in_other_case_are_found(spark):
+    assert found(spark, [FARMER], [FARMER.lower(), FARMER.upper(), FARMER.title()]) == {(0, 0): False, (1, 0): False, (2, 0): False}
+
+
 def test_no_documents_or_items(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = spark.createDataFrame([(1, DOCS["verbatim"])], "doc_id long, text string")
