@@ -6,7 +6,7 @@ placeholder of their kind.  Windows of ``WINDOW`` words are joined by hash, and
 document has an item's window if it has either form of it.  A document holds an
 item if it has ``SHARE`` of the item's windows and its values take the places of
 the item's values consistently: where the item repeats a value, the document
-repeats one too.
+repeats one too.  An item with few windows is looked for as a whole instead.
 
 Everything here is column expressions; no Python runs on the executors.
 """
@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from starlens.llm.common import stored, table
 
 WINDOW, SHARE = 5, 0.8
+#: With fewer windows than this, a single one that is missing would take an item below ``SHARE``.
+FEW = 5
 #: A template says something only with so many words that are no names or numbers.
 LITERAL = 3
+#: A single word is no question: any text may hold it.
+LEAST_WORDS = 2
 #: Rows of a join's smaller side that are still sent to every executor, at most some tens of MB.
 SENT_ROWS = 1_000_000
 UNITS = (
@@ -46,7 +50,7 @@ UNIT = rf"(?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}
 def marked(text: Column, firsts: bool = False) -> Column:
     """The text in lower case with a mark before each value; also before capitalised first words if ``firsts``."""
     # A symbol counts only as the unit of a number before it.
-    text = F.regexp_replace(text, rf"[{MARKS}{POINT}]|[{SYMBOLS}](?<!\p{{Nd}} ?[{SYMBOLS}])", " ")
+    text = F.regexp_replace(text, rf"[{MARKS}{POINT}{SYMBOLS}](?<!\p{{Nd}} ?[{SYMBOLS}])", " ")
     text = F.regexp_replace(text, NAME, f"{NAME_MARK}$0")
     if firsts:
         text = F.regexp_replace(text, FIRST, f"{FIRST_MARK}$0")
@@ -61,7 +65,7 @@ def _words(text: Column) -> Column:
 
 def plain(text: Column) -> Column:
     """Words of a marked text without the marks; the first and last can be empty."""
-    return _words(F.translate(text, MARKS, ""))
+    return _words(F.regexp_replace(text, f"[{MARKS}]", ""))
 
 
 def template(text: Column) -> Column:
@@ -113,9 +117,9 @@ def item_windows(items: DataFrame) -> DataFrame:
     text = marked(F.col("text"), firsts=True)
     forms = {"item_plain": plain(text), "item_template": template(F.translate(text, FIRST_MARK, "")), "item_named": template(F.translate(text, FIRST_MARK, NAME_MARK))}
     words = items.select("item_id", *(F.filter(form, lambda w: w != "").alias(name) for name, form in forms.items()))
-    words = stored(words.filter(F.size("item_plain") >= WINDOW), "benchmark-words")
+    words = stored(words.filter(F.size("item_plain") >= LEAST_WORDS), "benchmark-words")
     n = F.size("item_plain")
-    words = words.withColumn("length", F.lit(WINDOW))
+    words = words.withColumn("length", F.when(n >= WINDOW + FEW - 1, WINDOW).otherwise(n))
 
     def spoken(form: str, k: Column) -> Column:
         part = F.slice(form, k, F.col("length"))
@@ -140,40 +144,44 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, reworded) for each document of ``docs`` (doc_id, text) that holds an item of ``items`` (item_id, text).
 
     ``share`` is the part of the item's windows found, ``reworded`` whether
-    values differ from the item's.  Null texts hold nothing, and items of fewer
-    than ``WINDOW`` words are too short to tell.  Repeated rows count once.
+    values differ from the item's.  Null texts hold nothing, and items of a
+    single word are too short to tell.  Repeated rows count once.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     items = stored(item_windows(items), "benchmark")
     keys = stored(items.select("item_id", F.explode("keys").alias("key")).distinct(), "benchmark-keys")
-    lengths = [WINDOW]
+    # At most WINDOW + FEW - 2 different lengths.
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
 
     def all_windows(text: Column) -> Column:
         of = lambda words: [windows(words, F.lit(n)) for n in lengths]
         both = lambda f: F.when(f["plain"] == f["template"], F.concat(*of(f["plain"]))).otherwise(F.concat(*of(f["plain"]), *of(f["template"])))
         return once(once(marked(text), lambda t: F.struct(plain(t).alias("plain"), template(t).alias("template"))), both)
 
-    seen = docs.select("doc_id", "text_key", F.explode(all_windows(F.col("text"))).alias("key"))
+    seen = docs.select("doc_id", "text_key", F.explode(all_windows(F.col("text")) if lengths else F.array().cast("array<bigint>")).alias("key"))
     pairs = stored(seen.join(_sent_if_small(keys), "key").select("doc_id", "text_key", "item_id").distinct(), "candidates")
     asked = _sent_if_small(pairs).alias("p")
     both = docs.alias("d").join(asked, F.expr("d.text_key = p.text_key and d.doc_id <=> p.doc_id")).select("d.doc_id", "text", "item_id")
-    both = both.join(_sent_if_small(items), "item_id").withColumn("marked", marked(F.col("text")))
-    both = both.withColumn("words", plain(F.col("marked"))).withColumn("forms", template(F.col("marked")))
-    both = both.withColumn("plain", windows(F.col("words"), F.col("length"))).withColumn("template", windows(F.col("forms"), F.col("length")))
-    asked_for = lambda name: F.array_compact(F.concat(*(F.col("parts")[form] for form in name)))
-    both = both.withColumn("has_plain", F.array_intersect(asked_for(["plain"]), "plain"))
-    both = both.withColumn("has_template", F.array_intersect(asked_for(["template", "named"]), "template"))
-    is_plain = lambda p: F.array_contains("has_plain", p["plain"])
-    has = lambda p: is_plain(p) | F.exists("has_template", lambda h: h.eqNullSafe(p["template"]) | h.eqNullSafe(p["named"]))
-    both = both.withColumn("copied", _part_found("parts", is_plain)).withColumn("share", F.greatest("copied", _part_found("spoken", has)))
-    kept = ("doc_id", "item_id", "share", "copied", "length", "placed", "item_values", "plain", "template")
-    held = stored(both.filter(F.col("share") >= SHARE - 1e-9).select(*kept, values(F.col("words"), F.col("forms")).alias("values")), "contaminated")
+    # Each step is stored: Spark would otherwise compute a list again for each element of a loop that uses it.
+    both = both.withColumn("marked", marked(F.col("text")))
+    both = stored(both.select("doc_id", "item_id", plain(F.col("marked")).alias("words"), template(F.col("marked")).alias("forms")), "candidate-words")
+    of_text = {"plain": windows(F.col("words"), F.col("length")), "template": windows(F.col("forms"), F.col("length")), "values": values(F.col("words"), F.col("forms"))}
+    both = stored(both.join(_sent_if_small(items.drop("keys")), "item_id").withColumns(of_text).drop("words", "forms"), "candidate-windows")
 
-    # How far each of the item's windows is moved in the document; the item is where the middle one says.
+    # How far each of the item's windows is moved in the document.
     place = lambda where, key: F.nullif(F.array_position(where, key), F.lit(0))
     moved = F.transform("placed", lambda p, k: (F.coalesce(place("plain", p["plain"]), place("template", p["template"]), place("template", p["named"])) - k - 1).cast("int"))
-    held = held.withColumn("moved", moved).withColumn("sorted", F.array_sort(F.array_compact("moved")))
-    held = held.withColumn("start", F.get("sorted", (F.size("sorted") / 2).cast("int")))
+    asked_for = lambda *names: F.array_compact(F.concat(*(F.col("parts")[name] for name in names)))
+    has = {"has_plain": F.array_intersect(asked_for("plain"), "plain"), "has_template": F.array_intersect(asked_for("template", "named"), "template")}
+    both = stored(both.withColumns(has | {"moved": moved}).drop("plain", "template", "placed"), "candidate-places")
+
+    is_plain = lambda p: F.array_contains("has_plain", p["plain"])
+    is_there = lambda p: is_plain(p) | F.exists("has_template", lambda h: h.eqNullSafe(p["template"]) | h.eqNullSafe(p["named"]))
+    both = both.withColumn("copied", _part_found("parts", is_plain)).withColumn("share", F.greatest("copied", _part_found("spoken", is_there)))
+    # The item is where the middle one of its windows says.
+    order = F.array_sort(F.array_compact("moved"))
+    held = both.filter(F.col("share") >= SHARE - 1e-9).withColumn("start", F.get(order, (F.size(order) / 2).cast("int")))
+    held = stored(held.drop("parts", "spoken", "has_plain", "has_template"), "contaminated")
     # Values are compared where a window and its counterpart both have a placeholder.
     swaps = F.transform(
         "moved",
@@ -182,7 +190,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
             F.arrays_zip(F.slice("item_values", k + 1, F.col("length")).alias("old"), F.slice("values", k + m + 1, F.col("length")).alias("new")),
         ),
     )
-    held = held.withColumn("swaps", F.array_distinct(F.filter(F.flatten(F.array_compact(swaps)), lambda s: s["old"].isNotNull() & s["new"].isNotNull())))
+    swaps = F.array_distinct(F.filter(F.flatten(F.array_compact(swaps)), lambda s: s["old"].isNotNull() & s["new"].isNotNull()))
+    held = stored(held.select("doc_id", "item_id", "share", "copied", swaps.alias("swaps")), "swapped-values")
     # A repeated value that is replaced by two different ones speaks against the same question, unless all of it is there word for word.
     whole = F.col("copied") == 1
     held = held.filter(whole | (F.size("swaps") <= F.size(F.array_distinct(F.col("swaps")["old"]))))

@@ -53,6 +53,12 @@ def test_values_are_compared_in_their_own_places(spark):
     }
 
 
+def test_short_questions_are_found(spark):
+    items = ["Who wrote Hamlet?", "Compute 12 * 7 + 3 - 8 / 2.", "What is the capital of France?", "What is 7 times 12", "word"]
+    docs = [f"some text {item} And more." for item in items] + ["What is the capital of Spain?", "Compute 12 * 7 + 3 - 8 / 4.", "Who wrote Faust?", "some text What is 7 times 12 A) 84"]
+    assert found(spark, items, docs) == {(0, 0): False, (1, 1): False, (2, 2): False, (3, 3): False, (5, 2): True, (8, 3): False}
+
+
 def test_copies_in_other_case_are_found(spark):
     assert found(spark, [FARMER], [FARMER.lower(), FARMER.upper(), FARMER.title()]) == {(0, 0): False, (1, 0): False, (2, 0): False}
 
