@@ -145,7 +145,7 @@ cc0-1.0 | 85 | cc0 | (?:creative commons )?cc0 1 0(?: universal)?
 cc0-1.0 | 75 | spdx | spdx license identifier cc0 1 0
 cc0-1.0 | 70 | publicdomain | creativecommons org publicdomain zero 1 0
 cc0-1.0 | 50 | cc0 | (?:creative commons )?cc0
-cc-by-nc-nd-4.0 | 85 | noncommercial | creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: works)? 4 0(?: international)?(?: public)?(?: license)?
+cc-by-nc-nd-4.0 | 85 | commercial | creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: works)? 4 0(?: international)?(?: public)?(?: license)?
 cc-by-nc-sa-4.0 | 85 | share | creative commons attribution non ?commercial share ?alike 4 0(?: international)?(?: public)?(?: license)?
 cc-by-nc-4.0 | 84 | commercial | creative commons attribution non ?commercial 4 0(?: international)?(?: public)?(?: license)?
 cc-by-nd-4.0 | 84 | deriv | creative commons attribution no ?deriv(?:ative)?s 4 0(?: international)?(?: public)?(?: license)?

@@ -1,5 +1,8 @@
 import re
+from itertools import product
+from re import _parser as parser
 
+from starlens.llm.license_rules import RULES
 from starlens.llm.license_scan import find, in_words, phrase_starts, scan
 
 SEPARATORS = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -38,3 +41,30 @@ def test_contained_findings_yield_to_the_fuller_one():
 
 def test_shared_words_count_for_both_places():
     assert phrase_starts(in_words(b"apache license apache license")[0]) == [(0, "apache"), (2, "apache")]
+
+
+def forms(parsed) -> set[str]:
+    """Every text that a pattern accepts; of a repeated part, the fewest and one more."""
+    parts = []
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts.append({chr(value)})
+            case "IN":
+                parts.append({chr(c) for k, v in value for c in ([v] if str(k) == "LITERAL" else range(v[0], v[1] + 1))})
+            case "SUBPATTERN":
+                parts.append(forms(value[-1]))
+            case "BRANCH":
+                parts.append(set().union(*map(forms, value[1])))
+            case "MAX_REPEAT":
+                parts.append({"".join(p) for n in {value[0], min(value[0] + 1, value[1])} for p in product(forms(value[2]), repeat=n)})
+            case _:
+                raise ValueError(kind)
+    return {"".join(p) for p in product(*parts)}
+
+
+def test_keywords_are_in_every_form_of_their_rule():
+    assert labels("Creative Commons Attribution-Non-Commercial-NoDerivs 4.0") == {"cc-by-nc-nd-4.0"}
+    for line in RULES.strip().splitlines():
+        _, _, keyword, pattern = line.split(" | ", 3)
+        assert all(keyword in form for form in forms(parser.parse(pattern))), line
