@@ -34,7 +34,7 @@ from starlens.functions.measures import (
     timestamp_lit,
 )
 from starlens.model import Star, as_star, read_table
-from starlens.operators.fact import calendar, merge_measures, partial_measures, store_list
+from starlens.operators.fact import calendar, genres_of, merge_measures, partial_measures, store_list
 from starlens.operators.ordering import lower_median, positions_of, running_sum
 from starlens.operators.reports import DEFAULT_AS_OF
 
@@ -66,7 +66,7 @@ def genre_month_rollup(src: "Star | SparkSession", root: str | None = None) -> D
     star = as_star(src, root)
     dated = star.rentals.join(calendar(star.dates.select("date_id", "year", "month")), "date_id")
     per_movie = partial_measures(dated, ["movie_id", "year", "month"])
-    joined = per_movie.join(star.movies.select("movie_id", "genre"), "movie_id")
+    joined = per_movie.join(genres_of(star.movies), "movie_id")
     rolled = joined.rollup("genre", "year", "month").agg(
         F.grouping_id().alias("_gid"), F.sum("n").alias("rental_count"), F.sum("amt_sum").alias("amt")
     )
@@ -212,7 +212,7 @@ def rental_duration_by_genre(src: "Star | SparkSession", root: str | None = None
         .groupBy("movie_id", micros.alias("us"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    returned = per_movie.join(star.movies.select("movie_id", "genre"), "movie_id")
+    returned = per_movie.join(genres_of(star.movies), "movie_id")
     hour = 3_600_000_000
     stats = returned.groupBy("genre").agg(
         F.sum("n").alias("returned_count"),
@@ -404,7 +404,7 @@ def genre_revenue_yoy(src: "Star | SparkSession", root: str | None = None) -> Da
         calendar(star.dates.filter(F.col("year").isNotNull()).select("date_id", "year")), "date_id"
     )
     per_movie = partial_measures(dated, ["movie_id", "year"])
-    yearly = merge_measures(per_movie.join(star.movies.select("movie_id", "genre"), "movie_id"), ["genre", "year"])
+    yearly = merge_measures(per_movie.join(genres_of(star.movies), "movie_id"), ["genre", "year"])
     by_year = Window.partitionBy("genre").orderBy("year")
     prior_year = F.lag("year").over(by_year)
     prior = F.when(prior_year == F.col("year") - 1, F.lag("amt_sum").over(by_year))

@@ -49,6 +49,18 @@ def merge_measures(df: DataFrame, keys: list[str], extra: list[Column] | None =
     return df.groupBy(*keys).agg(*merge_exprs(), *(extra or []))
 
 
+def one_row_each(movies: DataFrame, *attributes: str) -> DataFrame:
+    """The catalogue with one row per ``movie_id``: the first by ``attributes`` where a key is listed twice, missing values last."""
+    order = F.struct(*[c for a in attributes for c in (F.col(a).isNull().alias(f"no_{a}"), F.col(a))])
+    first = movies.filter(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min(order).alias("first"))
+    return first.select("movie_id", *[f"first.{a}" for a in attributes])
+
+
+def genres_of(movies: DataFrame) -> DataFrame:
+    """Each (movie_id, genre) of the catalogue once, so that a title listed twice doesn't count its rentals twice."""
+    return movies.select("movie_id", "genre").distinct()
+
+
 def calendar(dates: DataFrame) -> DataFrame:
     """The calendar, broadcast: one row per day, so its size has a fixed bound."""
     return F.broadcast(dates)

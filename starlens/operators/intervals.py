@@ -22,14 +22,18 @@ from starlens.operators.ordering import running_sum
 LONG_PERIOD_DAYS = 31
 
 
-def _bucket_join(covering: DataFrame, starting: DataFrame) -> DataFrame:
-    return covering.join(starting, ["customer_id", "movie_id", "bucket"]).filter(
-        (F.col("a_id") != F.col("b_id")) & F.col("b_start").between(F.col("a_start"), F.col("a_end"))
-    )
+def _returned_periods(rentals: DataFrame) -> DataFrame:
+    """Distinct periods of returned rentals with a customer and a movie."""
+    known = F.lit(True)
+    for c in ("customer_id", "movie_id", "rental_date", "return_date"):
+        known &= F.col(c).isNotNull()
+    return rentals.filter(known).select(
+        "rental_id", "customer_id", "movie_id", F.col("rental_date").alias("start"), F.col("return_date").alias("end")
+    ).distinct()
 
 
-def covers_start(periods: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct rental ids where b starts inside a's closed period.
+def _buckets(periods: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """(covering, starting) rows that meet on (customer_id, movie_id, bucket) if a rental may start inside another's period.
 
     ``periods`` has columns rental_id, customer_id, movie_id, start, end.  An
     inverted period (end before start) covers nothing.  A period is copied
@@ -40,30 +44,21 @@ def covers_start(periods: DataFrame) -> DataFrame:
     """
     valid = periods.filter(F.col("start") <= F.col("end"))
     long_period = F.datediff(F.to_date("end"), F.to_date("start")) > LONG_PERIOD_DAYS
+    keys = ("customer_id", "movie_id")
 
     def covering(rows: DataFrame, buckets: F.Column) -> DataFrame:
         return rows.select(
-            F.col("rental_id").alias("a_id"),
-            "customer_id",
-            "movie_id",
-            F.col("start").alias("a_start"),
-            F.col("end").alias("a_end"),
-            F.explode(buckets).alias("bucket"),
+            F.col("rental_id").alias("a_id"), *keys, F.col("start").alias("a_start"), F.col("end").alias("a_end"), F.explode(buckets).alias("bucket")
         )
 
     def starting(bucket: F.Column) -> DataFrame:
-        return periods.select(
-            F.col("rental_id").alias("b_id"), "customer_id", "movie_id", F.col("start").alias("b_start"), bucket.alias("bucket")
-        )
+        return periods.select(F.col("rental_id").alias("b_id"), *keys, F.col("start").alias("b_start"), bucket.alias("bucket"))
 
-    by_day = covering(valid.filter(~long_period), F.sequence(F.to_date("start"), F.to_date("end")))
-    by_month = covering(
-        valid.filter(long_period),
-        F.sequence(F.trunc(F.to_date("start"), "month"), F.trunc(F.to_date("end"), "month"), F.expr("INTERVAL 1 MONTH")),
-    )
-    day_hits = _bucket_join(by_day, starting(F.to_date("start")))
-    month_hits = _bucket_join(by_month, starting(F.trunc(F.to_date("start"), "month")))
-    return day_hits.unionByName(month_hits)
+    month = lambda c: F.trunc(F.to_date(c), "month")
+    return [
+        (covering(valid.filter(~long_period), F.sequence(F.to_date("start"), F.to_date("end"))), starting(F.to_date("start"))),
+        (covering(valid.filter(long_period), F.sequence(month("start"), month("end"), F.expr("INTERVAL 1 MONTH"))), starting(month("start"))),
+    ]
 
 
 def overlapping_pairs(rentals: DataFrame) -> DataFrame:
@@ -74,24 +69,13 @@ def overlapping_pairs(rentals: DataFrame) -> DataFrame:
     This is not the symmetric ``s1 <= e2 and s2 <= e1`` test: a rental whose
     return precedes its start can still be started inside by another one.
     """
-    periods = (
-        rentals.filter(
-            F.col("customer_id").isNotNull()
-            & F.col("movie_id").isNotNull()
-            & F.col("rental_date").isNotNull()
-            & F.col("return_date").isNotNull()
-        )
-        .select(
-            "rental_id",
-            "customer_id",
-            "movie_id",
-            F.col("rental_date").alias("start"),
-            F.col("return_date").alias("end"),
+    day, month = [
+        covering.join(starting, ["customer_id", "movie_id", "bucket"]).filter(
+            (F.col("a_id") != F.col("b_id")) & F.col("b_start").between(F.col("a_start"), F.col("a_end"))
         )
-        .distinct()
-    )
-    hits = covers_start(periods)
-    return hits.select(
+        for covering, starting in _buckets(_returned_periods(rentals))
+    ]
+    return day.unionByName(month).select(
         F.least("a_id", "b_id").alias("rental_id_1"),
         F.greatest("a_id", "b_id").alias("rental_id_2"),
         "customer_id",
@@ -99,6 +83,23 @@ def overlapping_pairs(rentals: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def overlapped_by_later(rentals: DataFrame) -> DataFrame:
+    """Distinct ids of rentals that overlap one with a greater id, as pairs of :func:`overlapping_pairs` count.
+
+    Each rental only asks whether such a partner exists (a semi-join), so no
+    pairs are listed however many rentals overlap.
+    """
+    found = []
+    for covering, starting in _buckets(_returned_periods(rentals)):
+        a, b = covering.alias("a"), starting.alias("b")
+        meets = F.expr(
+            "a.customer_id = b.customer_id AND a.movie_id = b.movie_id AND a.bucket = b.bucket AND b.b_start BETWEEN a.a_start AND a.a_end"
+        )
+        found.append(a.join(b, meets & F.expr("b.b_id > a.a_id"), "left_semi").select(F.col("a_id").alias("rental_id")))
+        found.append(b.join(a, meets & F.expr("a.a_id > b.b_id"), "left_semi").select(F.col("b_id").alias("rental_id")))
+    return found[0].union(found[1]).union(found[2]).union(found[3]).distinct()
+
+
 def overlapping_rental_pairs(src: "Star | SparkSession", root: str | None = None) -> DataFrame:
     """Every pair of overlapping rentals of one customer and movie, for investigation."""
     star = as_star(src, root)

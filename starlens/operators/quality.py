@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.measures import midnight
 from starlens.model import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, STAR_TABLES, Star, as_star
-from starlens.operators.intervals import overlapping_pairs
+from starlens.operators.intervals import overlapped_by_later
 
 CRITICAL, WARNING, INFO = "Critical", "Warning", "Info"
 PASS, FAIL = "✅ PASS", "❌ FAIL"
@@ -112,8 +112,7 @@ def _missing_dates(star: Star) -> DataFrame:
 
 
 def _overlapping(star: Star) -> DataFrame:
-    pairs = overlapping_pairs(star.rentals)
-    return pairs.agg(F.count_distinct("rental_id_1").alias("issue_count"))
+    return _count_rows(overlapped_by_later(star.rentals))
 
 
 def _before_join(star: Star) -> DataFrame:

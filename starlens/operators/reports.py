@@ -32,7 +32,7 @@ from starlens.functions.measures import (
     whole_days,
 )
 from starlens.model import Star, as_star
-from starlens.operators.fact import calendar, merge_measures, partial_measures, store_list
+from starlens.operators.fact import calendar, genres_of, merge_measures, one_row_each, partial_measures, store_list
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
@@ -79,12 +79,6 @@ def store_recent_rentals(
     ).orderBy(F.desc("rental_count"), "store_id")
 
 
-def _one_row_each(movies: DataFrame, *attributes: str) -> DataFrame:
-    """The catalogue with one row per ``movie_id``: the smallest attributes where a key is listed twice."""
-    least = movies.groupBy("movie_id").agg(F.min(F.struct(*attributes)).alias("least"))
-    return least.select("movie_id", "least.*")
-
-
 def top_movies_of_year(
     src: "Star | SparkSession", root: str | None = None, *, year: int = 2024, k: int = 5
 ) -> DataFrame:
@@ -92,7 +86,7 @@ def top_movies_of_year(
     star = as_star(src, root)
     in_year = calendar(star.dates.filter(F.col("year") == year).select("date_id"))
     per_movie = partial_measures(star.rentals.join(in_year, "date_id", "left_semi"), ["movie_id"])
-    movies = _one_row_each(star.movies, "title", "genre", "rating")
+    movies = one_row_each(star.movies, "title", "genre", "rating")
     ranked = merge_measures(per_movie.join(movies, "movie_id"), ["movie_id", "title", "genre", "rating"])
     return (
         ranked.select(
@@ -118,7 +112,7 @@ def genre_monthly_revenue(src: "Star | SparkSession", root: str | None = None) -
     star = as_star(src, root)
     dated = star.rentals.join(calendar(star.dates.select("date_id", "year", "month")), "date_id")
     per_movie_month = partial_measures(dated, ["movie_id", "year", "month"])
-    joined = per_movie_month.join(star.movies.select("movie_id", "genre"), "movie_id")
+    joined = per_movie_month.join(genres_of(star.movies), "movie_id")
     grouped = merge_measures(joined, ["genre", "year", "month"])
     return grouped.select(
         "genre",
@@ -182,7 +176,7 @@ def genre_average_fees(src: "Star | SparkSession", root: str | None = None) -> D
     """Per genre: rentals, mean rental fee, mean late fee, mean amount and revenue."""
     star = as_star(src, root)
     per_movie = partial_measures(star.rentals, ["movie_id"])
-    grouped = merge_measures(per_movie.join(star.movies.select("movie_id", "genre"), "movie_id"), ["genre"])
+    grouped = merge_measures(per_movie.join(genres_of(star.movies), "movie_id"), ["genre"])
     return grouped.select(
         "genre",
         F.col("n").alias("rental_count"),
@@ -279,7 +273,7 @@ def repeat_rentals(src: "Star | SparkSession", root: str | None = None, *, min_t
         .filter(F.col("times_rented") >= min_times)
     )
     customers = star.unique_customers().select("customer_id", full_name().alias("customer_name"))
-    movies = _one_row_each(star.movies, "title", "genre")
+    movies = one_row_each(star.movies, "title", "genre")
     return (
         pairs.join(customers, "customer_id")
         .join(movies, "movie_id")
@@ -388,7 +382,7 @@ def quarterly_genre_share(src: "Star | SparkSession", root: str | None = None) -
     dated = star.rentals.join(calendar(star.dates.select("date_id", "year", "quarter")), "date_id")
     per_movie = partial_measures(dated, ["movie_id", "year", "quarter"])
     grouped = merge_measures(
-        per_movie.join(star.movies.select("movie_id", "genre"), "movie_id"), ["year", "quarter", "genre"]
+        per_movie.join(genres_of(star.movies), "movie_id"), ["year", "quarter", "genre"]
     )
     quarter_total = F.sum("n").over(Window.partitionBy("year", "quarter"))
     return grouped.select(
@@ -406,7 +400,7 @@ def store_genre_ranking(src: "Star | SparkSession", root: str | None = None) ->
     """Within each store, genres ranked by revenue and by rental count (ties share a rank)."""
     star = as_star(src, root)
     joined = star.rentals.join(store_list(star.stores.select("store_id", "store_name")), "store_id").join(
-        star.movies.select("movie_id", "genre"), "movie_id"
+        genres_of(star.movies), "movie_id"
     )
     grouped = partial_measures(
         joined,

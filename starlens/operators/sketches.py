@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.measures import amount
 from starlens.model import Star, as_star
+from starlens.operators.fact import genres_of
 
 # Stores whose estimate is below this many customers get an exact count; with a 1% relative
 # standard error an estimate of 200 cannot come from a true count below 100.
@@ -58,7 +59,7 @@ def approx_amount_quantiles_by_genre(
     priced = (
         star.rentals.select("movie_id", amount().alias("amount"))
         .filter(F.col("amount").isNotNull())
-        .join(star.movies.select("movie_id", "genre"), "movie_id")
+        .join(genres_of(star.movies), "movie_id")
     )
     grouped = priced.groupBy("genre").agg(
         F.count(F.lit(1)).alias("amount_count"),

@@ -5,7 +5,7 @@ WITH g AS (
            CAST(sum(r.late_fee) * 100 AS HUGEINT) AS late_cents, count(r.late_fee) AS late_n,
            CAST(sum(r.rental_fee + r.late_fee) * 100 AS HUGEINT) AS amt_cents, count(r.rental_fee + r.late_fee) AS amt_n,
            CAST(sum(r.rental_fee + r.late_fee) AS DECIMAL(18,2)) AS total_revenue
-    FROM rentals r JOIN movies m ON r.movie_id = m.movie_id
+    FROM rentals r JOIN (SELECT DISTINCT movie_id, genre FROM movies) m ON r.movie_id = m.movie_id
     GROUP BY m.genre
 )
 SELECT genre, rental_count,

@@ -7,7 +7,7 @@ WITH g AS (
            CAST(sum(r.rental_fee + r.late_fee) * 100 AS HUGEINT) AS amt_cents,
            count(r.rental_fee + r.late_fee) AS amt_n
     FROM rentals r
-    JOIN movies m ON r.movie_id = m.movie_id
+    JOIN (SELECT DISTINCT movie_id, genre FROM movies) m ON r.movie_id = m.movie_id
     JOIN dates d ON r.date_id = d.date_id
     GROUP BY m.genre, d.year, d.month
 )

@@ -1,7 +1,7 @@
 -- Revenue per genre and year with the previous year's revenue and growth.
 WITH g AS (
     SELECT m.genre, d.year, CAST(sum(r.rental_fee + r.late_fee) AS DECIMAL(18,2)) AS revenue
-    FROM rentals r JOIN movies m ON r.movie_id = m.movie_id JOIN dates d ON r.date_id = d.date_id
+    FROM rentals r JOIN (SELECT DISTINCT movie_id, genre FROM movies) m ON r.movie_id = m.movie_id JOIN dates d ON r.date_id = d.date_id
     WHERE d.year IS NOT NULL GROUP BY m.genre, d.year
 ), j AS (
     SELECT a.genre, a.year, a.revenue, b.revenue AS prev_revenue,

@@ -6,7 +6,7 @@ WITH g AS (
            count(r.rental_fee + r.late_fee) AS amt_n
     FROM rentals r
     JOIN dates d ON r.date_id = d.date_id
-    JOIN movies m ON r.movie_id = m.movie_id
+    JOIN (SELECT DISTINCT movie_id, genre FROM movies) m ON r.movie_id = m.movie_id
     GROUP BY d.year, d.quarter, m.genre
 ), w AS (SELECT *, sum(rental_count) OVER (PARTITION BY year, quarter) AS quarter_count FROM g)
 SELECT year, quarter, genre, rental_count, quarterly_revenue,

@@ -1,7 +1,7 @@
 -- Hours out per genre for returned rentals: mean, lower median, maximum and share over 72 hours.
 WITH x AS (
     SELECT m.genre, epoch_us(r.return_date) - epoch_us(r.rental_date) AS us
-    FROM rentals r JOIN movies m ON r.movie_id = m.movie_id
+    FROM rentals r JOIN (SELECT DISTINCT movie_id, genre FROM movies) m ON r.movie_id = m.movie_id
     WHERE r.rental_date IS NOT NULL AND r.return_date IS NOT NULL AND r.return_date >= r.rental_date
 ),
 o AS (SELECT genre, us, row_number() OVER (PARTITION BY genre ORDER BY us) AS pos, count(*) OVER (PARTITION BY genre) AS n FROM x)

@@ -29,7 +29,7 @@ from starlens.functions.measures import (
     ratio2,
 )
 from starlens.model import Star, as_star
-from starlens.operators.fact import partial_measures, store_list
+from starlens.operators.fact import one_row_each, partial_measures, store_list
 from starlens.operators.reports import DEFAULT_AS_OF
 
 NEVER_RENTED = "Never Rented"
@@ -183,16 +183,11 @@ def enrich_rentals(star: Star) -> DataFrame:
     """The fact with the main attributes of its four dimensions; one row per rental row.
 
     Unknown or NULL keys give NULL attributes and the rental is kept.  When the
-    catalogue holds several rows for one key, the row with the smallest
-    (title, genre, rating) supplies the attributes so rentals are not
+    catalogue holds several rows for one key, the first by title, genre and
+    rating (missing values last) supplies the attributes, so rentals are not
     multiplied.
     """
-    movies = (
-        star.movies.filter(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(F.min(F.struct("title", "genre", "rating")).alias("m"))
-        .select("movie_id", "m.title", "m.genre", "m.rating")
-    )
+    movies = one_row_each(star.movies, "title", "genre", "rating")
     customers = star.unique_customers().select(
         "customer_id", full_name().alias("customer_name"), "loyalty_tier"
     )

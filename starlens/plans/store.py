@@ -108,6 +108,11 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*row.segments)
 
+    def holds(self, df: DataFrame, table: str) -> bool:
+        """Whether ``df`` reads some version of ``table``, and nothing else."""
+        files = df.inputFiles()
+        return bool(files) and all(f"/{table}/v" in f and self.root.split(":", 1)[-1].lstrip("/") in f for f in files)
+
     def source_files(self, table: str) -> DataFrame:
         """Input files already absorbed by ``table``, as a one-column DataFrame."""
         row = self.latest(table)

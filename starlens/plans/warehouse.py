@@ -97,16 +97,17 @@ VIEW_BUILDERS: dict[str, Callable[..., DataFrame]] = {
 def materialize_views(spark: SparkSession, root: str, *, as_of=DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
     """Store the three dashboard views for ``as_of`` as tables and register them by name.
 
-    Each view replaces its previous version in one commit.  A name already
-    registered in the session keeps its registration.
+    Each view replaces its previous version in one commit.  A name that this
+    warehouse registered before moves on to the new version, as its table has;
+    a name that stands for anything else keeps its registration.
     """
     store = store or TableStore(spark, run_folder(spark, "views"))
     star = load_star(spark, root)
     staged = [store.stage(name, build(star, as_of=as_of)) for name, build in VIEW_BUILDERS.items()]
     store.commit(*staged)
     for name in VIEW_BUILDERS:
-        if not spark.catalog.tableExists(name):
-            store.read(name).createTempView(name)
+        if not spark.catalog.tableExists(name) or store.holds(spark.table(name), name):
+            store.read(name).createOrReplaceTempView(name)
     return _count_rows(store, tuple(VIEW_BUILDERS), "view_name")
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from starlens.model import CUSTOMERS_SCHEMA, DATES_SCHEMA, MOVIES_SCHEMA, RENTALS_SCHEMA, STORES_SCHEMA, Star
-from starlens.operators import quality, reports, views
+from starlens.operators import analytics, quality, reports, sketches, views
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -168,3 +168,25 @@ def test_active_customers_and_revenue_shares_by_hand(spark):
     assert [r.store_id for r in active][:1] == [1] and 2 in tuple(active[0])
     shares = {r.store_id: (r.rental_count, r.total_revenue, r.revenue_share_percentage) for r in reports.store_revenue_share(star).collect()}
     assert shares == {1: (3, D("15.00"), 75.0), 2: (1, D("5.00"), 25.0)}
+
+
+def test_a_key_listed_twice_takes_its_first_attributes_with_missing_ones_last(spark):
+    movies = [(1, None, "Action", 2000, "PG", 2, None), (1, "Alien", None, 2000, "R", 2, None), (1, "Alien", "Horror", 2000, None, 2, None)]
+    day = dt.date(2025, 5, 5)
+    star = _star(spark, [_rental(i, day) for i in range(3)], movies=movies)
+    top = reports.top_movies_of_year(star, year=2025).collect()
+    assert [(r.title, r.genre, r.rating, r.rental_count) for r in top] == [("Alien", "Horror", None, 3)]
+    assert {(r.title, r.genre, r.rating) for r in views.enrich_rentals(star).collect()} == {("Alien", "Horror", None)}
+    assert [(r.title, r.genre) for r in reports.repeat_rentals(star).collect()] == [("Alien", "Horror")]
+
+
+def test_a_title_listed_twice_in_one_genre_counts_its_rentals_once(spark):
+    movies = [(1, "Alien", "Horror", 1979, "R", 2, None), (1, "Alien (restored)", "Horror", 2003, "R", 1, None)]
+    day = dt.date(2025, 5, 5)
+    star = _star(spark, [_rental(i, day, fee="2.00") for i in range(2)], movies=movies)
+    for report in (reports.genre_monthly_revenue, reports.genre_average_fees, reports.quarterly_genre_share, reports.store_genre_ranking):
+        assert [r.rental_count for r in report(star).collect()] == [2], report.__name__
+    assert {r.rental_count for r in analytics.genre_month_rollup(star).collect()} == {2}
+    assert [r.revenue for r in analytics.genre_revenue_yoy(star).collect()] == [D("4.00")]
+    assert [r.returned_count for r in analytics.rental_duration_by_genre(star).collect()] == [2]
+    assert [r.amount_count for r in sketches.approx_amount_quantiles_by_genre(star).collect()] == [2]

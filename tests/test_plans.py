@@ -102,6 +102,20 @@ def test_materialize_views_registers_names(spark, sf0001, store):
     assert spark.sql("select count(*) from store_performance").collect()[0][0] == out["store_performance"]
 
 
+def test_view_names_follow_the_stored_tables_but_leave_other_views_alone(spark, sf0001, store):
+    for name in warehouse.VIEW_BUILDERS:
+        spark.catalog.dropTempView(name)
+    spark.range(3).createOrReplaceTempView("movie_popularity")
+    days = "select max(days_since_last_rental) from customer_value"
+    warehouse.materialize_views(spark, sf0001, as_of="2026-01-01", store=store)
+    before = spark.sql(days).collect()[0][0]
+    warehouse.materialize_views(spark, sf0001, as_of="2026-01-11", store=store)
+    assert spark.sql(days).collect()[0][0] == before + 10
+    assert spark.table("movie_popularity").columns == ["id"]
+    for name in warehouse.VIEW_BUILDERS:
+        spark.catalog.dropTempView(name)
+
+
 def test_deduplicate_keeps_most_complete_version(spark, data_dir, store):
     root = f"{data_dir}/odd"
     rentals = read_table(spark, root, "rentals")

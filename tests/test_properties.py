@@ -57,6 +57,8 @@ def test_overlap_pairs_match_all_pairs(spark, rows):
                 if a[3] <= b[3] <= a[4] or b[3] <= a[3] <= b[4]:
                     expected.add((a[0], b[0], a[1], a[2]))
     assert got == expected
+    ids = [r.rental_id for r in intervals.overlapped_by_later(_frame(spark, rows)).collect()]
+    assert sorted(ids) == sorted({p[0] for p in expected})
 
 
 @SETTINGS

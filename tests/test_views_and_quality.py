@@ -9,7 +9,8 @@ from starlens.reference_sql import reference_sql
 from tests.oracle import assert_same_rows
 
 VIEWS = ["customer_value", "store_performance", "movie_popularity"]
-CHECKS = list(quality.CHECKS) + ["quality_summary"]
+# Overlaps are checked against all pairs in Python, in test_properties.
+CHECKS = [n for n in quality.CHECKS if n != "overlapping_rentals"] + ["quality_summary"]
 
 
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
@@ -26,11 +27,6 @@ def test_check_matches_reference_sql(spark, data_dir, root_name, name):
     assert_same_rows(getattr(quality, name)(spark, root), reference_sql(name), root, ordered=True)
 
 
-def test_overlapping_pairs_match_reference_sql(spark, data_dir):
-    root = f"{data_dir}/odd"
-    assert_same_rows(intervals.overlapping_rental_pairs(spark, root), reference_sql("overlapping_rental_pairs"), root)
-
-
 def _rental(rid, start_day, end_day, customer=1, movie=1):
     start = dt.datetime(2024, 1, 1) + dt.timedelta(days=start_day)
     end = None if end_day is None else dt.datetime(2024, 1, 1) + dt.timedelta(days=end_day)
@@ -52,6 +48,7 @@ def test_overlap_edge_cases(spark, periods, expected):
     rentals = spark.createDataFrame(rows, RENTALS_SCHEMA)
     pairs = intervals.overlapping_pairs(rentals)
     assert pairs.select("rental_id_1").distinct().count() == expected
+    assert intervals.overlapped_by_later(rentals).count() == expected
 
 
 def test_checks_return_one_row_on_empty_tables(spark):
