@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +47,25 @@ def lists_of(values: np.ndarray, lengths: list[int] | np.ndarray) -> pa.Array:
     ends = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=ends[1:])
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+class Remembered(dict):
+    """What ``work`` makes of each key, worked out when first asked for.
+
+    It starts afresh after taking in ``room`` bytes, so that neither many keys nor
+    long ones fill a worker's memory.
+    """
+
+    def __init__(self, work: Callable[[bytes], bytes], room: int):
+        super().__init__()
+        self.work, self.room, self.taken = work, room, 0
+
+    def __missing__(self, key: bytes) -> bytes:
+        value = self.work(key)
+        # An entry's two objects and its place in the table take about 200 bytes besides their contents.
+        self.taken += len(key) + len(value) + 200
+        if self.taken > self.room:
+            self.clear()
+            self.taken = len(key) + len(value) + 200
+        self[key] = value
+        return value
