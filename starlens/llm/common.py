@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Callable
 
@@ -56,16 +57,22 @@ class Remembered(dict):
     long ones fill a worker's memory.
     """
 
-    def __init__(self, work: Callable[[bytes], bytes], room: int):
+    def __init__(self, work: Callable, room: int):
         super().__init__()
         self.work, self.room, self.taken = work, room, 0
 
-    def __missing__(self, key: bytes) -> bytes:
+    def __missing__(self, key):
         value = self.work(key)
-        # An entry's two objects and its place in the table take about 200 bytes besides their contents.
-        self.taken += len(key) + len(value) + 200
-        if self.taken > self.room:
+        # A place in the table takes about 100 bytes.
+        size = sys.getsizeof(key) + sys.getsizeof(value) + 100
+        if self.taken + size > self.room:
             self.clear()
-            self.taken = len(key) + len(value) + 200
+            self.taken = 0
+        self.taken += size
         self[key] = value
         return value
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Hand Python workers at most 1000 rows at a time from now on: texts can be long, and workers share an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,11 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
+from starlens.llm.bytes_as_letters import AFTER_LATIN, byte_letters
 from starlens.llm.common import Remembered, lists_of, stored, table, texts
 
-#: How the tokenizer cuts text into the parts that it encodes one by one.  From this character on, which ones are
-#: letters depends on the version of Unicode, so the tokenizer itself cuts such words.
-AFTER_LATIN = "\u0250"
+#: How the tokenizer cuts text into the parts that it encodes one by one.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Bytes of encoded words that a worker remembers.
 ROOM = 250_000_000
@@ -41,33 +41,24 @@ BLOCK, ISLANDS, MIGRATIONS, CHILDREN, POPULATION = 4000, 3, 2, 6, 3
 LOOSE = 1 / 64
 
 
-def byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in a byte-level vocabulary: its own if printable, else the next from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
-
-
 class WordEncoder:
     """Encodes texts with a BPE tokenizer that ignores case and white space, each distinct word once."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.letters = byte_letters()
+        self.letters, self.tokenize = byte_letters(), self.tokenizer.model.tokenize
         self.words = Remembered(self._encode_word, ROOM)
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
-        if not text.isascii():
-            text = self.tokenizer.normalizer.normalize_str(text)
-        if text.isascii() and text.isalpha():
+        if word.isalpha():
             parts = [text]
-        elif max(text, default="") < AFTER_LATIN:
+        elif max(text := text if word.isascii() else self.tokenizer.normalizer.normalize_str(text), default="") < AFTER_LATIN:
             parts = [p.encode().decode("latin-1").translate(self.letters) for p in PARTS.findall(text)]
         else:
             parts = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return np.array([token.id for p in parts for token in self.tokenizer.model.tokenize(p)], np.int32).tobytes()
+        return array("i", [token.id for p in parts for token in self.tokenize(p)]).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """A text's ids as little-endian 32-bit integers."""

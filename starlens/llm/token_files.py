@@ -12,6 +12,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,56 +25,45 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from starlens.llm.common import lists_of, new_folder, table
+from starlens.llm.bytes_as_letters import AFTER_LATIN, SPACE, byte_letters
+from starlens.llm.common import Remembered, lists_of, new_folder, table
 
 #: How byte-level BPE splits text into the pieces it encodes one by one.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: No piece holds anything before a space, so a text can be cut before every space first, which is quick,
 #: unless white space follows a space: where such a run is cut depends on all of it.
 SPACE_RUN = re.compile(r" \s")
-#: Chunks, and pieces, that a worker remembers before it starts afresh; bounds its memory at about 300 MB.
-REMEMBERED = 700_000
+#: Bytes of encoded chunks that a worker remembers.
+ROOM = 250_000_000
 ROW_INDEX_STRIDE = 1000
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece only once."""
+    """Encodes texts with a byte-level BPE tokenizer, each distinct chunk from one space to the next only once."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
-
-    def learn(self, chunks: list[str]) -> None:
-        """Encode chunks that have not been seen yet, each new piece of them once."""
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        split = list(map(PIECES.findall, chunks))
-        new = list({p for pieces in split for p in pieces if p not in self.pieces})
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            done = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ends = 4 * np.searchsorted(np.array(done.word_ids), np.arange(len(part) + 1))
-            raw = np.array(done.ids, np.int32).tobytes()
-            self.pieces.update((p, raw[a:b]) for p, a, b in zip(part, ends[:-1].tolist(), ends[1:].tolist(), strict=True))
-        self.chunks.update((c, b"".join(map(self.pieces.__getitem__, s))) for c, s in zip(chunks, split, strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        return [ids for at in range(0, len(texts), 200) for ids in self._encode(texts[at : at + 200])]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        whole = [SPACE_RUN.search(t) or "\0" in t or any(s in t for s in self.special) for t in texts]
-        cut = [[] if w else t.replace(" ", "\0 ").split("\0") for t, w in zip(texts, whole, strict=True)]
-        if len(self.chunks) > REMEMBERED:
-            self.chunks.clear()
-        self.learn(list(set().union(*cut).difference(self.chunks)))
-        return [
-            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.int32).tobytes() if w else b"".join(map(self.chunks.__getitem__, c))
-            for t, w, c in zip(texts, whole, cut, strict=True)
-        ]
+        self.letters, self.tokenize = byte_letters(), self.tokenizer.model.tokenize
+        self.chunks = Remembered(self._encode_chunk, ROOM)
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk[:1] == " " and (word := chunk[1:]).isascii() and word.isalpha():
+            pieces = [SPACE + word]
+        elif max(chunk, default="") < AFTER_LATIN:
+            pieces = PIECES.findall(chunk)
+            if len(pieces) > 1:
+                return b"".join(map(self.chunks.__getitem__, pieces))
+            pieces = [p.encode().decode("latin-1").translate(self.letters) for p in pieces]
+        else:
+            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
+        return array("i", [token.id for p in pieces for token in self.tokenize(p)]).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """A text's ids as little-endian 32-bit integers."""
+        if SPACE_RUN.search(text) or "\0" in text or any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+        return b"".join(map(self.chunks.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
 @functools.lru_cache(maxsize=1)
@@ -88,7 +78,7 @@ def encode_rows(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, end, encode = 0, np.int32(end_id).tobytes(), encoder(tokenizer).encode
         for batch in batches:
-            raw = [ids + end for ids in encode([t or "" for t in batch.column("text").to_pylist()])]
+            raw = [encode(t or "") + end for t in batch.column("text").to_pylist()]
             lengths = np.array([len(r) // 4 for r in raw], np.int64)
             first = at + np.cumsum(lengths) - lengths
             at += int(lengths.sum())
@@ -137,13 +127,19 @@ def read_token_files(spark: SparkSession, path: str, **of_ids: Column) -> DataFr
     rows = spark.read.schema("doc_id long, first_token long, ids array<int>").orc(path)
     columns = {"ids": F.col("ids")} if not of_ids else of_ids
     rows = rows.select("doc_id", "first_token", F.size("ids").alias("size"), F.col("_metadata.file_name").alias("file"), *(c.alias(n) for n, c in columns.items()))
-    # File names follow the order of doc_id; the running total has one row per file.
-    before = W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)
+    # The numbers in file names follow the order of doc_id; the running total has one row per file.
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
+    before = W.orderBy(number).rowsBetween(W.unboundedPreceding, -1)
     sizes = rows.groupBy("file").agg(F.sum("size").alias("size"))
     bases = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     return rows.join(bases, "file").select("doc_id", (F.col("base") + F.col("first_token")).alias("start"), *columns)
 
 
+def find_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """(doc_id, ids) of some documents; statistics and Bloom filters keep Spark from reading stripes without them."""
+    return spark.read.schema("doc_id long, ids array<int>").orc(path).filter(F.col("doc_id").isin(doc_ids))
+
+
 def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to new token files, read them back, and digest what each document got.
 
