@@ -13,7 +13,9 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starlens.llm.common import lists_of, table
+from starlens.llm.common import Remembered, lists_of, short_batches, table
 
 MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words that a worker remembers before it starts afresh; bounds its memory at about 150 MB.
-REMEMBERED = 600_000
-
-
-class Neighbours(dict):
-    """Whether merging leaves a pair of pieces side by side; found out when first asked."""
-
-    def __init__(self, merge: Callable[[str], list[str]]):
-        super().__init__()
-        self.merge = merge
-
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        self[pair] = fits = self.merge("".join(pair)) == list(pair)
-        return fits
+#: Bytes of encoded words, and of neighbouring pieces, that a worker remembers before it starts afresh.
+WORD_ROOM, PAIR_ROOM = 120_000_000, 60_000_000
 
 
 class Vocabulary:
@@ -54,13 +44,20 @@ class Vocabulary:
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
         text = {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = [text.get(i, b"") for i in range(size)]
-        self.fits = Neighbours(self.merge)
+        # Whether merging leaves a pair of pieces side by side.
+        self.fits = Remembered(lambda pair: self.merge("".join(pair)) == list(pair), PAIR_ROOM)
         self.whole = {p for p in self.ids if self.merge(p) == [p]}
         # Lengths of pieces by their last three characters, to try no more than can fit.
         self.lengths: dict[str, list[int]] = {}
         for size, end in sorted({(len(p), p[-3:]) for p in self.whole if len(p) > 2}, reverse=True):
             self.lengths.setdefault(end, []).append(size)
+        self.raw = Remembered(self.ids_of, PAIR_ROOM)
         self.known: dict[str, bytes] = {}
+        self.taken = 0
+
+    def ids_of(self, piece: str) -> bytes:
+        """The id of a piece, or those of the bytes of a character outside the vocabulary."""
+        return array("i", [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]).tobytes()
 
     def merge(self, text: str) -> list[str]:
         """Plain BPE: merge the neighbours that make the best piece, the leftmost first, until none do."""
@@ -101,11 +98,12 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit integers."""
         cut = [WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
+        if self.taken > WORD_ROOM:
             self.known.clear()
+            self.taken = 0
         for word, pieces in self.encode_words(list(set().union(*cut).difference(self.known))):
-            ids = [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
-            self.known[word] = np.array(ids, np.int32).tobytes()
+            self.known[word] = ids = b"".join(map(self.raw.__getitem__, pieces))
+            self.taken += getsizeof(word) + len(ids) + 130
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
     def decode(self, ids: list[int]) -> str:
@@ -153,6 +151,7 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 
     It does unless a text holds the character that marks spaces; a null text counts as empty.
     """
+    short_batches(spark)
     docs = table(spark, root, "documents").select("doc_id", "text", encode(F.col("text"), model_path()).alias("ids"))
     same = decode(F.col("ids"), model_path()) == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", same.alias("restored"))
