@@ -137,9 +137,9 @@ class Part:
             yield int(here.sum()), runs, np.frombuffer(document, np.uint8)[~here].tobytes()
 
 
-def _parts(rows: pa.Table) -> list[Part]:
+def _parts(rows: pa.Table) -> Iterator[Part]:
     documents = texts(rows["text"].combine_chunks())
-    return [Part(documents[part]) for part in in_parts(documents, 300_000)]
+    return (Part(documents[part]) for part in in_parts(documents, 300_000))
 
 
 def _questions(block: int, keys: list[np.ndarray], bits: int) -> pa.Table:
@@ -187,7 +187,7 @@ def ask_anchors(bits: int) -> Callable[[pa.Table], pa.Table]:
 
 def ask_suffixes(bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        parts = _parts(docs)
+        parts = list(_parts(docs))
         keys = [p.suffix_keys(s) for p, s in zip(parts, _suffixes(parts, replies), strict=True)]
         return _questions(docs["block"][0].as_py(), keys, bits)
 
@@ -195,7 +195,7 @@ def ask_suffixes(bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def cut_documents(docs: pa.Table, replies: pa.Table) -> pa.Table:
-    parts = _parts(docs)
+    parts = list(_parts(docs))
     starts = _suffixes(parts, replies)
     repeated = _split(replies, 1, [p.suffix_keys(s) for p, s in zip(parts, starts, strict=True)])
     rows = [row for p, s, r in zip(parts, starts, repeated, strict=True) for row in p.cut(s[r])]
