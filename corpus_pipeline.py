@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import decontamination, language_id, near_duplicates, repeated_passages, word_pieces
-from starlens.llm.common import stored, table
+from starlens.llm.common import short_batches, stored, table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without a letter, which have no language, and fill in a missing ``lang``."""
+    short_batches(spark)
     found = language_id.language_of(spark, language_id.fit(docs), F.col("text"))["lang"]
     judged = docs.select(*COLUMNS, found.alias("found")).filter(F.col("found") != language_id.UNKNOWN)
     return judged.withColumn("lang", F.coalesce("lang", "found")).select(*COLUMNS)
@@ -26,6 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Keep the document with the smallest id of each group with 80 percent of their five-word groups in common.
 
     Of rows that repeat an id and its text, one stays."""
+    short_batches(spark)
     found = near_duplicates.near_duplicates(docs, 5, 80)
     copies = found.filter("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
@@ -34,6 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur elsewhere; a document goes if nothing is left of it."""
+    short_batches(spark)
     found = repeated_passages.cut_repeats(docs.select(*COLUMNS))
     # A cut can fall inside a character; what is left of one is dropped.
     whole = F.col("kept").cast("string")
@@ -49,6 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's piece ids and the text that they decode to."""
+    short_batches(spark)
     path = word_pieces.model_path()
     coded = docs.select("doc_id", "lang", "source", word_pieces.encode(F.col("text"), path).alias("ids"))
     return coded.withColumn("text", word_pieces.decode(F.col("ids"), path))
