@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.model import RENTAL_COLUMNS
-from starlens.plans.store import TableStore, run_folder
+from starlens.plans.store import Pending, TableStore, run_folder
 from starlens.plans.warehouse import ensure_tables
 from starlens.sources import feed, sheets
 
@@ -96,12 +96,16 @@ def merge_feed_into_rentals(spark: SparkSession, root: str, *, store: TableStore
     """
     store = store or TableStore(spark, run_folder(spark, "merge"))
     ensure_tables(spark, root, store, "rentals")
-    rentals, lines = store.read("rentals"), feed.read_feed(spark, root)
-    records = feed.valid_feed_records(lines)
+    store.commit(stage_merge(store, feed.read_feed(spark, root)))
+    return store.read("rentals")
+
+
+def stage_merge(store: TableStore, lines: DataFrame) -> Pending:
+    """Write the merged rentals without making them visible yet."""
+    rentals, records = store.read("rentals"), feed.valid_feed_records(lines)
     report = merge_report(rentals, records).collect()[0]
-    store.write("rentals", merge_rentals(rentals, records), "rewrite", _new_lines(store, "rentals", lines)[1])
     log.info("merge: %d keys inserted, %d keys updated", report.inserted_keys, report.updated_keys)
-    return store.read("rentals")
+    return store.stage("rentals", merge_rentals(rentals, records), "rewrite", _new_lines(store, "rentals", lines)[1])
 
 
 def refresh_dimensions_from_sheets(spark: SparkSession, root: str, *, store: TableStore | None = None) -> DataFrame:

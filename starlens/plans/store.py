@@ -25,10 +25,11 @@ import datetime as dt
 import json
 import threading
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +109,17 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*row.segments)
 
+    def tables(self) -> dict[str, list[str]]:
+        """Column names of all stored tables."""
+        newest = self.manifest().groupBy("table_name").agg(F.max_by("schema_json", "version").alias("schema_json"))
+        return {r.table_name: T.StructType.fromJson(json.loads(r.schema_json)).names for r in newest.collect() if r.schema_json}
+
+    def superseded(self, table: str) -> list[str]:
+        """Folders that earlier versions of ``table`` read and the newest doesn't."""
+        now = set(self.latest(table).segments)
+        rows = self.manifest().filter(F.col("table_name") == table).select(F.explode("segments").alias("s")).distinct().collect()
+        return sorted(r.s for r in rows if r.s not in now)
+
     def holds(self, df: DataFrame, table: str) -> bool:
         """Whether ``df`` reads some version of ``table``, and nothing else."""
         files = df.inputFiles()
@@ -154,6 +166,35 @@ class TableStore:
             new_rows=written,
         )
 
+    def _parts(self, table: str) -> dict[str, Row]:
+        """The newest manifest row of each part of ``table``, by the part's value."""
+        rows = self.manifest().filter(F.col("table_name").startswith(f"{table}/"))
+        newest = rows.groupBy("table_name").agg(F.max_by(F.struct("version", "segments", "schema_json"), "version").alias("r")).collect()
+        return {r.table_name.removeprefix(f"{table}/"): r.r for r in newest}
+
+    def stage_parts(self, table: str, df: DataFrame, part: Column, among: Iterable[str] = ()) -> list[Pending]:
+        """Write ``df`` split by a text column of few values; each part is a table of its own, so others stay as they are.
+
+        Parts without rows in ``df`` stay too, but those named in ``among`` become empty.
+        """
+        known = self._parts(table)
+        folder = f"{self.root}/{table}/{uuid.uuid4().hex[:8]}"
+        # The hint puts a part's rows into few files, and splits a part that is too large for one task.
+        df.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        written = self.spark.read.schema(T.StructType([df.schema[0], T.StructField("part", T.StringType())])).parquet(folder)
+        counts = dict.fromkeys(among, 0) | {r.part: r.n for r in written.groupBy("part").agg(F.count("*").alias("n")).collect()}
+        version = lambda v: known[v].version + 1 if v in known else 1
+        segments = lambda v, n: [f"{folder}/part={v}"] if n else []
+        return [Pending(f"{table}/{v}", version(v), segments(v, n), [], n, df.schema.json(), n) for v, n in counts.items()]
+
+    def read_parts(self, table: str, parts: list[str] | None = None) -> DataFrame | None:
+        """All parts of ``table``, or those with the given values; None if none is stored."""
+        found = [r for v, r in self._parts(table).items() if parts is None or v in parts]
+        if not found:
+            return None
+        schema, segments = T.StructType.fromJson(json.loads(found[0].schema_json)), [s for r in found for s in r.segments]
+        return self.spark.read.schema(schema).parquet(*segments) if segments else self.spark.createDataFrame([], schema)
+
     def stage_drop(self, table: str) -> Pending | None:
         previous = self.latest(table)
         if previous is None or previous.schema_json is None:
