@@ -62,9 +62,12 @@ def find(words: bytes) -> list[Finding]:
     present = {k for k in _KEYWORDS if k in words}
     found = [Finding(*m.span(), r.priority, r.label) for r in _RULES if r.keyword in present for m in r.pattern.finditer(words)]
     kept: list[Finding] = []
-    for f in sorted(set(found), key=lambda f: (-f.priority, f.start - f.end, f.start, f.label)):
-        if not any(k.start <= f.start and f.end <= k.end for k in kept):
+    # How far findings of each priority reach.  Whatever contains a finding comes before it in this order.
+    reach: dict[int, int] = {}
+    for f in sorted(set(found), key=lambda f: (f.start, -f.end, -f.priority, f.label)):
+        if not any(end >= f.end for priority, end in reach.items() if priority >= f.priority):
             kept.append(f)
+            reach[f.priority] = f.end
     return sorted(kept)
 
 
@@ -72,9 +75,11 @@ def phrase_starts(words: bytes) -> list[tuple[int, str]]:
     """(index of the first word, label) of each place of each phrase of ``PHRASES``."""
     out = []
     for phrase, label in PHRASES.items():
-        wanted, at = b" " + phrase + b" ", -1
+        wanted, before, at, index = b" " + phrase + b" ", 0, -1, 0
         while (at := words.find(wanted, at + 1)) >= 0:
-            out.append((words.count(b" ", 0, at), label))
+            index += words.count(b" ", before, at)
+            out.append((index, label))
+            before = at
     return out
 
 

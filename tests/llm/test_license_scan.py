@@ -1,9 +1,13 @@
 import re
+import time
 from itertools import product
 from re import _parser as parser
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from starlens.llm.license_rules import RULES
-from starlens.llm.license_scan import find, in_words, phrase_starts, scan
+from starlens.llm.license_scan import _RULES, Finding, find, in_words, phrase_starts, scan
 
 SEPARATORS = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -43,6 +47,25 @@ def test_shared_words_count_for_both_places():
     assert phrase_starts(in_words(b"apache license apache license")[0]) == [(0, "apache"), (2, "apache")]
 
 
+@settings(max_examples=50, deadline=None)
+@given(st.lists(st.sampled_from("mit license apache version 2 0 gnu lesser general public 3 or later cc by nc bsd clause".split()), max_size=60))
+def test_findings_are_those_that_no_other_contains(words):
+    text = in_words(" ".join(words).encode())[0]
+    every = sorted({Finding(*m.span(), r.priority, r.label) for r in _RULES for m in r.pattern.finditer(text)}, key=lambda f: (-f.priority, f.start - f.end, f.start, f.label))
+    kept = []
+    for f in every:
+        if not any(k.start <= f.start and f.end <= k.end for k in kept):
+            kept.append(f)
+    assert find(text) == sorted(kept)
+
+
+def test_time_grows_with_the_mentions():
+    text = in_words(b"the mit license, " * 40_000)[0]
+    start = time.process_time()
+    assert len(phrase_starts(text)) == 40_000 and len(find(text)) == 40_000
+    assert time.process_time() - start < 10
+
+
 def forms(parsed) -> set[str]:
     """Every text that a pattern accepts; of a repeated part, the fewest and one more."""
     parts = []
