@@ -9,7 +9,6 @@ bounded random sample of labelled texts; every text is then judged whole.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -43,14 +42,13 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 SAMPLE_PER_LANGUAGE = 400
 FEATURES = 2048
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are no letters become spaces.
 LETTER_BYTES = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
 def features(text: str | None) -> np.ndarray | None:
     """Unit vector of hashed groups of one to three bytes of the lower-case text; null without a letter."""
-    if not text or not LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return None
     raw = np.frombuffer(b" " + b" ".join(text.lower().encode().translate(LETTER_BYTES).split()) + b" ", np.uint8).astype(np.uint32)
     pairs = raw[:-1] << 8 | raw[1:]

@@ -17,9 +17,9 @@ def test_odd_texts_and_labels(spark):
     rows = [(t + f" {k}", lang) for k in range(20) for t, lang in zip(texts, ["en", "de", "fr", "es"], strict=True)]
     labelled = spark.createDataFrame([*rows, (None, "en"), ("the end", None), ("12 34", "de")], "text string, lang string")
     model = fit(labelled)
-    odd = spark.createDataFrame([(0, None), (1, ""), (2, "12, 34!"), (3, "der Hund " * 50_000), (4, "les chats")], "i int, text string")
+    odd = spark.createDataFrame([(0, None), (1, ""), (2, "12, 34!"), (3, "der Hund " * 50_000), (4, "les chats"), (5, "3 ½ ² ①")], "i int, text string")
     got = {r.i: r.found for r in odd.select("i", language_of(spark, model, F.col("text")).alias("found")).collect()}
-    assert [got[i].lang for i in range(5)] == ["und", "und", "und", "de", "fr"]
+    assert [got[i].lang for i in range(6)] == ["und", "und", "und", "de", "fr", "und"]
     assert got[0].score == 0 and 0 < got[3].score <= 1
 
 
