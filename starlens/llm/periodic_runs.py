@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from starlens.llm.common import lists_of, texts
+from starlens.llm.common import lists_of, short_batches, texts
 from starlens.llm.words import groups_of, in_parts, word_hashes
 
 #: A run has at least so many words and so many periods.
@@ -108,6 +108,7 @@ def run_digests(docs: DataFrame) -> DataFrame:
     Among runs with equally many periods the first one counts, then the one with
     the shorter period.  Rows that repeat a ``doc_id``, or have none, stay apart.
     """
+    short_batches(docs.sparkSession)
     found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.collapsed")
     more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
     # Runs come by start, then period, so a later one must have more periods to win.
