@@ -15,7 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from sys import getsizeof
+from sys import getsizeof, intern
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,15 @@ from starlens.llm.common import Remembered, lists_of, short_batches, table
 MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Bytes of encoded words, and of neighbouring pieces, that a worker remembers before it starts afresh.
-WORD_ROOM, PAIR_ROOM = 120_000_000, 60_000_000
+WORD_ROOM, PAIR_ROOM = 90_000_000, 60_000_000
+
+
+class Neighbours(Remembered):
+    """Whether merging leaves a pair of pieces side by side."""
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        # One text for each piece, however many pairs it is in.
+        return super().__missing__((intern(pair[0]), intern(pair[1])))
 
 
 class Vocabulary:
@@ -44,8 +52,7 @@ class Vocabulary:
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
         text = {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = [text.get(i, b"") for i in range(size)]
-        # Whether merging leaves a pair of pieces side by side.
-        self.fits = Remembered(lambda pair: self.merge("".join(pair)) == list(pair), PAIR_ROOM)
+        self.fits = Neighbours(lambda pair: self.merge("".join(pair)) == list(pair), PAIR_ROOM)
         self.whole = {p for p in self.ids if self.merge(p) == [p]}
         # Lengths of pieces by their last three characters, to try no more than can fit.
         self.lengths: dict[str, list[int]] = {}
