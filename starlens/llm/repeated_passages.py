@@ -124,6 +124,10 @@ class Part:
     def suffix_keys(self, starts: np.ndarray) -> np.ndarray:
         return mix(self.strings(LENGTH, starts))
 
+    def forget(self) -> None:
+        """Free the fingerprints, which take eight times as much memory as the text; only ``cut`` works afterwards."""
+        self.sums = self.anchors = np.zeros(0, np.uint64)
+
     def cut(self, starts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
         """Per document: bytes and runs removed, and what is left."""
         change = np.bincount(starts, minlength=self.size + 1) - np.bincount(starts + LENGTH, minlength=self.size + 1)
@@ -176,9 +180,10 @@ def _split(replies: pa.Table, step: int, keys: list[np.ndarray]) -> list[np.ndar
     return np.split(said[place], np.cumsum([len(k) for k in keys])[:-1])
 
 
-def _suffixes(parts: list[Part], replies: pa.Table) -> list[np.ndarray]:
-    repeated = _split(replies, 0, [p.anchor_keys() for p in parts])
-    return [p.suffixes(r) for p, r in zip(parts, repeated, strict=True)]
+def _suffixes(docs: pa.Table, replies: pa.Table) -> Iterator[tuple[Part, np.ndarray]]:
+    """Each part with the suffixes to look up.  Parts are made twice, as holding all their fingerprints takes much memory."""
+    repeated = _split(replies, 0, [p.anchor_keys() for p in _parts(docs)])
+    return ((p, p.suffixes(r)) for p, r in zip(_parts(docs), repeated, strict=True))
 
 
 def ask_anchors(bits: int) -> Callable[[pa.Table], pa.Table]:
@@ -187,17 +192,19 @@ def ask_anchors(bits: int) -> Callable[[pa.Table], pa.Table]:
 
 def ask_suffixes(bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        parts = list(_parts(docs))
-        keys = [p.suffix_keys(s) for p, s in zip(parts, _suffixes(parts, replies), strict=True)]
-        return _questions(docs["block"][0].as_py(), keys, bits)
+        return _questions(docs["block"][0].as_py(), [p.suffix_keys(s) for p, s in _suffixes(docs, replies)], bits)
 
     return run
 
 
 def cut_documents(docs: pa.Table, replies: pa.Table) -> pa.Table:
-    parts = list(_parts(docs))
-    starts = _suffixes(parts, replies)
-    repeated = _split(replies, 1, [p.suffix_keys(s) for p, s in zip(parts, starts, strict=True)])
+    parts, starts, keys = [], [], []
+    for part, suffixes in _suffixes(docs, replies):
+        keys.append(part.suffix_keys(suffixes))
+        part.forget()
+        parts.append(part)
+        starts.append(suffixes)
+    repeated = _split(replies, 1, keys)
     rows = [row for p, s, r in zip(parts, starts, repeated, strict=True) for row in p.cut(s[r])]
     removed, runs, kept = zip(*rows, strict=True)
     others = docs.drop_columns(["text", "block"])
