@@ -27,6 +27,8 @@ FEW = 5
 LITERAL = 3
 #: A single word is no question: any text may hold it.
 LEAST_WORDS = 2
+#: What names a candidate: a document, by its id and text, and an item.
+CANDIDATE = ("doc_id", "text_key", "item_id")
 #: Rows of a join's smaller side that are still sent to every executor, at most some tens of MB.
 SENT_ROWS = 1_000_000
 UNITS = (
@@ -140,39 +142,14 @@ def _part_found(parts: str, has: Callable[[Column], Column]) -> Column:
     return F.try_divide(F.size(F.filter(parts, has)), F.size(parts))
 
 
-def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, share, reworded) for each document of ``docs`` (doc_id, text) that holds an item of ``items`` (item_id, text).
-
-    ``share`` is the part of the item's windows found, ``reworded`` whether
-    values differ from the item's.  Null texts hold nothing, and items of a
-    single word are too short to tell.  Repeated rows count once.
-    """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    items = stored(item_windows(items), "benchmark")
-    keys = stored(items.select("item_id", F.explode("keys").alias("key")).distinct(), "benchmark-keys")
-    # At most WINDOW + FEW - 2 different lengths.
-    lengths = sorted(r.length for r in items.select("length").distinct().collect())
-
-    def all_windows(text: Column) -> Column:
-        of = lambda words: [windows(words, F.lit(n)) for n in lengths]
-        both = lambda f: F.when(f["plain"] == f["template"], F.concat(*of(f["plain"]))).otherwise(F.concat(*of(f["plain"]), *of(f["template"])))
-        return once(once(marked(text), lambda t: F.struct(plain(t).alias("plain"), template(t).alias("template"))), both)
-
-    seen = docs.select("doc_id", "text_key", F.explode(all_windows(F.col("text")) if lengths else F.array().cast("array<bigint>")).alias("key"))
-    pairs = stored(seen.join(_sent_if_small(keys), "key").select("doc_id", "text_key", "item_id").distinct(), "candidates")
-    asked = _sent_if_small(pairs).alias("p")
-    both = docs.alias("d").join(asked, F.expr("d.text_key = p.text_key and d.doc_id <=> p.doc_id")).select("d.doc_id", "text", "item_id")
-    # Each step is stored: Spark would otherwise compute a list again for each element of a loop that uses it.
-    both = both.withColumn("marked", marked(F.col("text")))
-    both = stored(both.select("doc_id", "item_id", plain(F.col("marked")).alias("words"), template(F.col("marked")).alias("forms")), "candidate-words")
-    of_text = {"plain": windows(F.col("words"), F.col("length")), "template": windows(F.col("forms"), F.col("length")), "values": values(F.col("words"), F.col("forms"))}
-    both = stored(both.join(_sent_if_small(items.drop("keys")), "item_id").withColumns(of_text).drop("words", "forms"), "candidate-windows")
-
+def _held(both: DataFrame) -> DataFrame:
+    """Which candidates have ``SHARE`` of their item's windows, whether its values are replaced consistently (``steady``), and whether any is."""
     # How far each of the item's windows is moved in the document.
     place = lambda where, key: F.nullif(F.array_position(where, key), F.lit(0))
     moved = F.transform("placed", lambda p, k: (F.coalesce(place("plain", p["plain"]), place("template", p["template"]), place("template", p["named"])) - k - 1).cast("int"))
     asked_for = lambda *names: F.array_compact(F.concat(*(F.col("parts")[name] for name in names)))
     has = {"has_plain": F.array_intersect(asked_for("plain"), "plain"), "has_template": F.array_intersect(asked_for("template", "named"), "template")}
+    # Each step is stored: Spark would otherwise compute a list again for each element of a loop that uses it.
     both = stored(both.withColumns(has | {"moved": moved}).drop("plain", "template", "placed"), "candidate-places")
 
     is_plain = lambda p: F.array_contains("has_plain", p["plain"])
@@ -191,11 +168,70 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         ),
     )
     swaps = F.array_distinct(F.filter(F.flatten(F.array_compact(swaps)), lambda s: s["old"].isNotNull() & s["new"].isNotNull()))
-    held = stored(held.select("doc_id", "item_id", "share", "copied", swaps.alias("swaps")), "swapped-values")
+    held = stored(held.select(*CANDIDATE, "share", "copied", swaps.alias("swaps")), "swapped-values")
     # A repeated value that is replaced by two different ones speaks against the same question, unless all of it is there word for word.
     whole = F.col("copied") == 1
-    held = held.filter(whole | (F.size("swaps") <= F.size(F.array_distinct(F.col("swaps")["old"]))))
-    return held.select("doc_id", "item_id", "share", (~whole & F.exists("swaps", lambda s: s["old"] != s["new"])).alias("reworded")).distinct()
+    steady = whole | (F.size("swaps") <= F.size(F.array_distinct(F.col("swaps")["old"])))
+    return held.select(*CANDIDATE, "share", steady.alias("steady"), (~whole & F.exists("swaps", lambda s: s["old"] != s["new"])).alias("reworded"))
+
+
+def _places(both: DataFrame) -> DataFrame:
+    """Each candidate once for every place where many of the item's windows line up, with only that part of the document."""
+    place = lambda name, key: F.nullif(F.array_position(F.col("placed")[name], key), F.lit(0))
+    form = lambda j: F.get("template", j)
+    lined = F.transform("plain", lambda p, j: (j + 1 - F.coalesce(place("plain", p), place("template", form(j)), place("named", form(j)))).cast("int"))
+    n = F.size("placed")
+    # Each change takes up to ``length`` windows and can move those after it, so a copy has this many in line somewhere.
+    least = SHARE * n / ((1 - SHARE) * n / F.col("length") + 1)
+    starts = both.select(*CANDIDATE, least.alias("least"), F.explode(F.array_compact(lined)).alias("start"))
+    starts = starts.groupBy(*CANDIDATE, "least", "start").count().filter("count >= least - 1e-9").drop("least", "count")
+    first = F.greatest(F.col("start") - WINDOW, F.lit(0))
+    size = F.greatest(F.col("start") + n + WINDOW - first, F.lit(0))
+    part = {"plain": F.slice("plain", first + 1, size), "template": F.slice("template", first + 1, size), "values": F.slice("values", first + 1, size + F.col("length") - 1)}
+    return _of_candidates(both, starts).withColumns(part).drop("start")
+
+
+def _of_candidates(both: DataFrame, some: DataFrame) -> DataFrame:
+    """Rows of ``both`` for the candidates in ``some``, whose other columns are added; documents may lack an id."""
+    same = F.expr("b.text_key = s.text_key AND b.item_id = s.item_id AND b.doc_id <=> s.doc_id")
+    return both.alias("b").join(some.alias("s"), same).select("b.*", *[f"s.{c}" for c in some.columns if c not in CANDIDATE])
+
+
+def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, share, reworded) for each document of ``docs`` (doc_id, text) that holds an item of ``items`` (item_id, text).
+
+    ``share`` is the part of the item's windows found, ``reworded`` whether
+    values differ from the item's.  Of several copies in a document, one with
+    consistent values is enough.  Null texts hold nothing, and items of a
+    single word are too short to tell.  Repeated rows count once.
+    """
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    items = stored(item_windows(items), "benchmark")
+    keys = stored(items.select("item_id", F.explode("keys").alias("key")).distinct(), "benchmark-keys")
+    # At most WINDOW + FEW - 2 different lengths.
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+
+    def all_windows(text: Column) -> Column:
+        of = lambda words: [windows(words, F.lit(n)) for n in lengths]
+        both = lambda f: F.when(f["plain"] == f["template"], F.concat(*of(f["plain"]))).otherwise(F.concat(*of(f["plain"]), *of(f["template"])))
+        return once(once(marked(text), lambda t: F.struct(plain(t).alias("plain"), template(t).alias("template"))), both)
+
+    seen = docs.select("doc_id", "text_key", F.explode(all_windows(F.col("text")) if lengths else F.array().cast("array<bigint>")).alias("key"))
+    pairs = stored(seen.join(_sent_if_small(keys), "key").select(*CANDIDATE).distinct(), "candidates")
+    asked = _sent_if_small(pairs).alias("p")
+    both = docs.alias("d").join(asked, F.expr("d.text_key = p.text_key and d.doc_id <=> p.doc_id")).select("d.doc_id", "d.text_key", "text", "item_id")
+    # Each step is stored, as in ``_held``.
+    both = both.withColumn("marked", marked(F.col("text")))
+    both = stored(both.select(*CANDIDATE, plain(F.col("marked")).alias("words"), template(F.col("marked")).alias("forms")), "candidate-words")
+    of_text = {"plain": windows(F.col("words"), F.col("length")), "template": windows(F.col("forms"), F.col("length")), "values": values(F.col("words"), F.col("forms"))}
+    both = stored(both.join(_sent_if_small(items.drop("keys")), "item_id").withColumns(of_text).drop("words", "forms"), "candidate-windows")
+
+    held = _held(both)
+    # The first place of each window can belong to another variant of the question, so the others are tried one by one.
+    unsteady = stored(held.filter("NOT steady").select(*CANDIDATE).distinct(), "unsteady")
+    again = _held(_places(stored(_of_candidates(both, unsteady), "unsteady-windows")))
+    held = held.union(again).filter("steady").groupBy("doc_id", "item_id").agg(F.max_by(F.struct("share", "reworded"), F.struct("share", ~F.col("reworded"))).alias("best"))
+    return held.select("doc_id", "item_id", "best.share", "best.reworded")
 
 
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,15 @@ def test_values_are_compared_in_their_own_places(spark):
     }
 
 
+def test_a_consistent_copy_is_found_beside_inconsistent_ones(spark):
+    asked = FARMER + " What does it cost her to do so in the end?"
+    other = asked.replace("Alice", "Bruno").replace("12", "340")
+    mixed = other.replace("then Bruno", "then Carla")
+    longer = other.replace("pears", "very ripe pears")
+    docs = [f"{mixed} {other}", f"{other} {mixed}", f"{mixed} {mixed}", f"{mixed} {'and so on ' * 300} {mixed} {longer}", f"{mixed} {asked}"]
+    assert found(spark, [asked], docs) == {(0, 0): True, (1, 0): True, (3, 0): True, (4, 0): False}
+
+
 def test_short_questions_are_found(spark):
     items = ["Who wrote Hamlet?", "Compute 12 * 7 + 3 - 8 / 2.", "What is the capital of France?", "What is 7 times 12", "word"]
     docs = [f"some text {item} And more." for item in items] + ["What is the capital of Spain?", "Compute 12 * 7 + 3 - 8 / 4.", "Who wrote Faust?", "some text What is 7 times 12 A) 84"]
