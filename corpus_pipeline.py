@@ -1,7 +1,8 @@
 """Prepares a corpus for training: languages, near copies, repeated passages, benchmark leaks, word pieces.
 
 Each stage takes the documents that the stage before kept and is written out, so
-a stage that fails can be run again from its predecessor's table.
+a stage that fails can be run again from its predecessor's table.  Columns that
+``documents`` doesn't have are left out.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter, which have no language, and fill in a missing ``lang``."""
+    """Drop texts that are null or without a letter, which have no language, and fill in a missing ``lang``."""
     short_batches(spark)
     found = language_id.language_of(spark, language_id.fit(docs), F.col("text"))["lang"]
     judged = docs.select(*COLUMNS, found.alias("found")).filter(F.col("found") != language_id.UNKNOWN)
@@ -51,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document's piece ids and the text that they decode to."""
+    """Each document's piece ids and the text that they decode to; a null text has no ids and becomes empty."""
     short_batches(spark)
     path = word_pieces.model_path()
     coded = docs.select("doc_id", "lang", "source", word_pieces.encode(F.col("text"), path).alias("ids"))
