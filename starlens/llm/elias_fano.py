@@ -69,8 +69,8 @@ class EliasFano:
         return out
 
 
-class PairTrie:
-    """Word pairs by first word: contexts, pointers to their successors, the successors, and a code for each pair."""
+class SuccessorTrie:
+    """Words by the context before them: contexts, pointers to their successors, the successors, and a code for each."""
 
     def __init__(self, contexts: np.ndarray, successors: np.ndarray, codes: np.ndarray):
         """From pairs in ascending order of a 64-bit context and a 32-bit successor."""

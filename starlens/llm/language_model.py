@@ -1,21 +1,25 @@
-"""Scores documents with a word-pair language model as large as its corpus.
+"""Scores documents with a three-word language model as large as its corpus.
 
-The model is a trie spread over shards.  A block of documents asks each shard
-for the word pairs that the shard holds, so no task needs the whole model.  A
-pair's probability is its count smoothed by the second word's own frequency,
+A word's probability after a context starts from the one after the context
+without its first word:
 
-    p(w | v) = (c(v, w) + PRIOR * p(w)) / (c(v) + PRIOR),
+    p(w | u v) = (c(u v w) + PRIOR * p(w | v)) / (c(u v) + PRIOR),
 
-with p(w) = (c(w) + 0.5) / (N + 0.5 * (V + 1)); both sum to one over the V known
-words and one unknown word.  The share c(v, w) / c(v) is kept as a 16-bit code.
+and likewise p(w | v) from p(w) = (c(w) + 0.5) / (N + 0.5 * (V + 1)).  Each sums
+to one over the V known words and one unknown word.
 
-Counts travel from blocks to shards already summed, and the successors of a
-frequent word are spread over ``2 ** SPREAD`` shards.
+The model is a trie spread over shards.  It keeps c(u v w) / (c(u v) + PRIOR),
+what a context adds to the probability, as a 16-bit code.  Blocks of documents
+ask for words first, then for pairs, then for triples.  They needn't ask for a
+group of words that stands in no other block: if one of its two shorter parts is
+in this block alone, so is the group.  The successors of a context are spread
+over as many shards as its count calls for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,159 +29,224 @@ from pyspark.sql import functions as F
 
 from starlens.llm.blocks import in_blocks, pack, shard_cuts, unpack
 from starlens.llm.common import held_out, stored, table, texts
-from starlens.llm.elias_fano import PairTrie
+from starlens.llm.elias_fano import SuccessorTrie
 from starlens.llm.words import in_parts, mix, word_hashes
 
-PRIOR = 20.0
-SPREAD = 4
+ORDER = 3
+#: Weight of the shorter context, in words seen: for pairs, and for triples.
+PRIORS = {2: 20.0, 3: 2.0}
 BLOCK_BYTES = 8_000_000
 START, END = mix(np.array([11, 12], np.uint64))
-#: A pair's count in a 16-bit code: exact to 4,096, then in steps of about a five-hundredth.
-EXACT, STEP = 4096, 500.0
+#: Codes are steps of a share's logarithm, so fine that counts up to 1,000 can be told from their shares.
+STEP = 2000.0
+LAST = np.uint64(0xFFFFFFFF)
 
 
-def to_codes(counts: np.ndarray) -> np.ndarray:
-    steps = EXACT + np.rint(np.log(np.maximum(counts, EXACT) / EXACT) * STEP)
-    return np.where(counts <= EXACT, counts, np.minimum(steps, 65535)).astype(np.uint16)
+def to_codes(shares: np.ndarray) -> np.ndarray:
+    """16-bit codes of shares from 0 to 1; 0 stands for none."""
+    steps = np.rint(np.log(np.maximum(shares, 1e-300)) * STEP)
+    return np.where(shares > 0, np.maximum(65535 + steps, 1), 0).astype(np.uint16)
 
 
 def from_codes(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes <= EXACT, codes, EXACT * np.exp((codes.astype(float) - EXACT) / STEP))
+    return np.where(codes > 0, np.exp((codes.astype(float) - 65535) / STEP), 0.0)
 
 
-class Tokens(NamedTuple):
-    """Tokens of a block's documents, each document closed by an end: distinct words and pairs, and which each token is."""
+class Groups(NamedTuple):
+    """Distinct groups of as many words in a block: their parts without the last and without the first word, and counts."""
 
-    words: np.ndarray
+    #: Which group ends at each token, or -1.
+    at: np.ndarray
+    hashes: np.ndarray
+    context: np.ndarray
+    suffix: np.ndarray
     word: np.ndarray
-    contexts: np.ndarray
-    successors: np.ndarray
-    shards: np.ndarray
-    pair: np.ndarray
-    learned: np.ndarray
-    first: np.ndarray
+    #: Occurrences in the block's documents that are learned from.
+    counts: np.ndarray
 
 
-def tokens(docs: pa.Table, bits: int) -> Tokens:
+def groups(docs: pa.Table, order: int) -> list[Groups]:
+    """Groups of one word, two words, and so on up to ``order``; each document stands between a start and an end."""
     column = texts(docs["text"].combine_chunks())
     runs, sizes = [], []
     for part in in_parts(column):
         hashes, ends = word_hashes(column[part])
-        runs.append(np.insert(hashes, ends[1:], END))
-        sizes.append(np.diff(ends) + 1)
-    token, sizes = np.concatenate(runs), np.concatenate(sizes)
-    first = np.cumsum(sizes) - sizes
-    before = np.concatenate([[START], token[:-1]])
-    before[first] = START
-    words, word = np.unique(np.append(token, START), return_inverse=True)
-    # A pair's shard comes from its context and a few bits of its successor.
-    spread = min(bits, SPREAD)
-    small = (token & np.uint64(0xFFFFFFFF)).astype(np.uint64)
-    shard = (before >> np.uint64(64 - bits) ^ small & np.uint64((1 << spread) - 1)) if bits else np.zeros(len(token), np.uint64)
-    place = np.searchsorted(words, before).astype(np.uint64)
-    order = np.lexsort((place << np.uint64(32) | small, shard))
-    key = (place << np.uint64(32) | small)[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (key[1:] != key[:-1]) | (shard[order][1:] != shard[order][:-1])
-    pair = np.empty(len(order), np.int64)
-    pair[order] = np.cumsum(new) - 1
-    one = order[new]
-    learned = np.repeat(~np.array(docs["held_out"].to_pylist(), bool), sizes)
-    return Tokens(words, word[:-1], before[one], small[one].astype(np.uint32), shard[one].astype(np.int64), pair, learned, first)
-
-
-QUESTIONS = "block int, shard int, words binary, contexts binary, sizes binary, successors binary, counts binary"
-ANSWERS = "block int, shard int, counts binary, total long, distinct long"
-
-
-def _tally(at: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
-    return np.bincount(at[weight], minlength=n).astype(np.uint32)
-
-
-def ask(bits: int) -> Callable[[pa.Table], pa.Table]:
-    """Rows for the shards: distinct words with their counts, and distinct pairs by context with theirs."""
+        marks = np.tile([START, END], len(ends) - 1)
+        runs.append(np.insert(hashes, np.column_stack([ends[:-1], ends[1:]]).ravel(), marks))
+        sizes.append(np.diff(ends) + 2)
+    token = np.concatenate(runs)
+    learned = np.repeat(~np.array(docs["held_out"].to_pylist(), bool), np.concatenate(sizes))
+    words, word = np.unique(token, return_inverse=True)
+    none = np.zeros(0, np.int64)
+    found = [Groups(word, words, none, none, none, np.bincount(word[learned], minlength=len(words)))]
+    inside = token[1:] != START
+    while len(found) < order:
+        shorter = found[-1]
+        here = np.flatnonzero(inside & (shorter.at[:-1] >= 0)) + 1
+        keys, ids = np.unique(shorter.at[here - 1].astype(np.uint64) << np.uint64(32) | word[here].astype(np.uint64), return_inverse=True)
+        context, last = (keys >> np.uint64(32)).astype(np.int64), (keys & LAST).astype(np.int64)
+        at, suffix = np.full(len(token), -1), np.empty(len(keys), np.int64)
+        at[here], suffix[ids] = ids, shorter.at[here]
+        counts = np.bincount(ids[learned[here]], minlength=len(keys))
+        found.append(Groups(at, mix(shorter.hashes[context] * np.uint64(31) + words[last]), context, suffix, last, counts))
+    return found
+
+
+class Known(NamedTuple):
+    """Counts over all blocks for a block's groups, whether other blocks hold them too, and what each adds to its last word's probability."""
+
+    totals: np.ndarray
+    shared: np.ndarray
+    shares: np.ndarray
+
+
+def to_ask(of: list[Groups], order: int, shorter: Known, bits: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which groups of ``order`` words may stand in other blocks too, sorted by shard, and those shards."""
+    g = of[order - 1]
+    asked = np.flatnonzero(shorter.shared[g.context] & shorter.shared[g.suffix])
+    context = g.context[asked]
+    shard = of[order - 2].hashes[context] >> np.uint64(64 - bits) if bits else np.zeros(len(asked), np.uint64)
+    # A context that fills more than an average shard is spread over the next power of two.
+    fills = shorter.totals[context] * (1 << bits) / max(total, 1)
+    spread = np.minimum(np.ceil(np.log2(np.maximum(fills, 1))), bits).astype(np.uint64)
+    shard = (shard ^ of[0].hashes[g.word[asked]] & (np.uint64(1) << spread) - np.uint64(1)).astype(np.int64)
+    by_shard = np.argsort(shard, kind="stable")
+    return asked[by_shard], shard[by_shard]
+
+
+def known(of: list[Groups], replies: pa.Table, bits: int, total: int) -> list[Known]:
+    """What the replies so far say about a block's groups."""
+    said = {}
+    for row in sorted(replies.select(["order", "shard", "counts", "shared"]).to_pylist(), key=lambda r: (r["order"], r["shard"])):
+        said.setdefault(row["order"], []).append((row["counts"], row["shared"]))
+    flags = lambda order: np.concatenate([unpack(raw, bool) for _, raw in said[order]])
+    totals = np.concatenate([unpack(raw) for raw, _ in said[1]]).astype(np.int64)
+    found = [Known(totals, flags(1), totals / total if total else totals)]
+    for order in range(2, len(of) + 1):
+        g, shorter = of[order - 1], found[-1]
+        asked, _ = to_ask(of, order, shorter, bits, total)
+        weight = shorter.totals[g.context] + PRIORS[order]
+        shares, totals, shared = g.counts / weight, g.counts.copy(), np.zeros(len(g.counts), bool)
+        if len(asked):
+            shares[asked] = from_codes(np.concatenate([unpack(raw, np.uint16) for raw, _ in said[order]]))
+            totals[asked] = np.rint(shares[asked] * weight[asked])
+            shared[asked] = flags(order)
+        found.append(Known(totals, shared, shares))
+    return found
+
+
+QUESTIONS = "block int, shard int, contexts binary, totals binary, sizes binary, successors binary, counts binary"
+ANSWERS = "block int, shard int, counts binary, shared binary, total long, distinct long"
+
+
+def _rows(rows: list[dict]) -> pa.Table:
+    kinds = {"block": pa.int32(), "shard": pa.int32()}
+    return pa.Table.from_pylist(rows, pa.schema([(c.split()[0], kinds.get(c.split()[0], pa.binary())) for c in QUESTIONS.split(", ")]))
+
+
+def ask_words(bits: int) -> Callable[[pa.Table], pa.Table]:
+    """One row for each shard with the block's distinct words there and their counts."""
 
     def run(docs: pa.Table) -> pa.Table:
-        t, block = tokens(docs, bits), docs["block"][0].as_py()
+        (words,), block = groups(docs, 1), docs["block"][0].as_py()
+        cuts = shard_cuts(words.hashes, bits)
+        parts = [(int(s), slice(cuts[s], cuts[s + 1])) for s in np.flatnonzero(np.diff(cuts))]
+        return _rows([{"block": block, "shard": s, "successors": pack(words.hashes[p]), "counts": pack(words.counts[p].astype(np.uint32))} for s, p in parts])
+
+    return run
+
+
+def ask_groups(order: int, bits: int, total: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """One row for each shard with groups of ``order`` words: contexts with their counts, and the words after each."""
+
+    def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
+        of, block = groups(docs, order), docs["block"][0].as_py()
+        g, shorter = of[order - 1], known(of[:-1], replies, bits, total)[-1]
+        asked, shard = to_ask(of, order, shorter, bits, total)
+        cuts = np.searchsorted(shard, np.arange((1 << bits) + 1))
         rows = []
-        counts = _tally(t.word, t.learned, len(t.words))
-        # The start stands before every learned document, and is no word.
-        cuts = shard_cuts(t.words, bits)
         for s in np.flatnonzero(np.diff(cuts)):
-            here = slice(cuts[s], cuts[s + 1])
-            rows.append({"block": block, "shard": int(s), "words": pack(t.words[here]), "counts": pack(counts[here])})
-        counts = _tally(t.pair, t.learned, len(t.shards))
-        cuts = np.searchsorted(t.shards, np.arange((1 << bits) + 1))
-        for s in np.flatnonzero(np.diff(cuts)):
-            here = slice(cuts[s], cuts[s + 1])
-            first = np.flatnonzero(np.diff(t.contexts[here], prepend=t.contexts[here][:1] ^ np.uint64(1)))
-            sizes = np.diff(np.append(first, cuts[s + 1] - cuts[s])).astype(np.uint32)
+            here = asked[cuts[s] : cuts[s + 1]]
+            first = np.flatnonzero(np.diff(g.context[here], prepend=-1))
+            contexts = g.context[here[first]]
             rows.append(
                 {
-                    "block": block, "shard": int(s) + (1 << bits), "contexts": pack(t.contexts[here][first]), "sizes": pack(sizes),
-                    "successors": pack(t.successors[here]), "counts": pack(counts[here]),
+                    "block": block, "shard": int(s), "contexts": pack(of[order - 2].hashes[contexts]), "totals": pack(shorter.totals[contexts]),
+                    "sizes": pack(np.diff(np.append(first, len(here))).astype(np.uint32)),
+                    "successors": pack((of[0].hashes[g.word[here]] & LAST).astype(np.uint32)), "counts": pack(g.counts[here].astype(np.uint32)),
                 }
             )
-        kinds = {"block": pa.int32(), "shard": pa.int32()}
-        return pa.Table.from_pylist(rows, pa.schema([(c.split()[0], kinds.get(c.split()[0], pa.binary())) for c in QUESTIONS.split(", ")]))
+        return _rows(rows)
+
+    return run
+
+
+def _answers(rows: pa.Table, counts: list[np.ndarray], shared: list[np.ndarray], total: int = 0, distinct: int = 0) -> pa.Table:
+    rest = [0] * (len(counts) - 1)
+    said = {name: pa.array([pack(v) for v in values], pa.binary()) for name, values in (("counts", counts), ("shared", shared))}
+    return pa.table({"block": rows["block"], "shard": rows["shard"], **said, "total": pa.array([total, *rest], pa.int64()), "distinct": pa.array([distinct, *rest], pa.int64())})
+
+
+def answer_words(rows: pa.Table) -> pa.Table:
+    """A shard's word counts over all blocks, for each block in the order that it asked in."""
+    asked = [(unpack(r["successors"]), unpack(r["counts"], np.uint32)) for r in rows.select(["successors", "counts"]).to_pylist()]
+    words, at, blocks = np.unique(np.concatenate([w for w, _ in asked]), return_inverse=True, return_counts=True)
+    sums = np.bincount(at, np.concatenate([c for _, c in asked])).astype(np.uint64)
+    # The start is a context but no word.
+    counted = sums[words != START]
+    parts = np.split(at, np.cumsum([len(w) for w, _ in asked])[:-1])
+    return _answers(rows, [sums[p] for p in parts], [blocks[p] > 1 for p in parts], int(counted.sum()), int((counted > 0).sum()))
+
+
+def answer_groups(order: int) -> Callable[[pa.Table], pa.Table]:
+    """A shard's part of the trie, looked up for each block in the order that it asked in."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        asked = rows.to_pylist()
+        sizes = [unpack(r["sizes"], np.uint32) for r in asked]
+        spread = lambda name, kind: [np.repeat(unpack(r[name], kind), n) for r, n in zip(asked, sizes, strict=True)]
+        contexts, successors = spread("contexts", np.uint64), [unpack(r["successors"], np.uint32) for r in asked]
+        context, successor = np.concatenate(contexts), np.concatenate(successors)
+        by_group = np.lexsort((successor, context))
+        context, successor = context[by_group], successor[by_group]
+        new = np.append(True, (context[1:] != context[:-1]) | (successor[1:] != successor[:-1]))
+        first = np.flatnonzero(new)
+        sums = np.add.reduceat(np.concatenate([unpack(r["counts"], np.uint32) for r in asked])[by_group].astype(np.int64), first)
+        total = np.concatenate(spread("totals", np.int64))[by_group[first]]
+        shared = np.empty(len(new), bool)
+        shared[by_group] = (np.diff(np.append(first, len(new))) > 1)[np.cumsum(new) - 1]
+        learned = first[sums > 0]
+        codes = to_codes((np.minimum(sums, total) / (total + PRIORS[order]))[sums > 0])
+        trie = SuccessorTrie(context[learned], successor[learned], codes)
+        found = [trie.find(c, s) for c, s in zip(contexts, successors, strict=True)]
+        return _answers(rows, found, np.split(shared, np.cumsum([len(s) for s in successors])[:-1]))
 
     return run
 
 
-def answer(rows: pa.Table) -> pa.Table:
-    """A shard's counts over all blocks, for each block in the order that it asked in."""
-    asked = rows.to_pylist()
-    counts = [unpack(r["counts"], np.uint32) for r in asked]
-    total = distinct = 0
-    if asked[0]["words"] is not None:
-        words = [unpack(r["words"]) for r in asked]
-        known, at = np.unique(np.concatenate(words), return_inverse=True)
-        sums = np.bincount(at, np.concatenate(counts)).astype(np.uint64)
-        total, distinct = int(sums.sum()), int((sums > 0).sum())
-        said = [pack(sums[np.searchsorted(known, w)]) for w in words]
-    else:
-        contexts = [np.repeat(unpack(r["contexts"]), unpack(r["sizes"], np.uint32)) for r in asked]
-        successors = [unpack(r["successors"], np.uint32) for r in asked]
-        context, successor, count = (np.concatenate(x) for x in (contexts, successors, counts))
-        learned = count > 0
-        context, successor, count = context[learned], successor[learned], count[learned]
-        order = np.lexsort((successor, context))
-        context, successor, count = context[order], successor[order], count[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (context[1:] != context[:-1]) | (successor[1:] != successor[:-1])
-        sums = np.add.reduceat(count.astype(np.int64), np.flatnonzero(new)) if len(order) else np.zeros(0, np.int64)
-        trie = PairTrie(context[new], successor[new], to_codes(sums))
-        said = [pack(trie.find(c, s)) for c, s in zip(contexts, successors, strict=True)]
-    n = len(asked)
-    return pa.table(
-        {
-            "block": rows["block"], "shard": rows["shard"], "counts": pa.array(said, pa.binary()),
-            "total": pa.array([total] + [0] * (n - 1), pa.int64()), "distinct": pa.array([distinct] + [0] * (n - 1), pa.int64()),
-        }
-    )
-
-
-def score(bits: int, total: int, distinct: int, learned_docs: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Sum up each document's tokens from the shards' counts."""
+def score(bits: int, total: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Sum up each document's tokens from the shards' answers."""
 
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        t = tokens(docs, bits)
-        said = sorted(replies.select(["shard", "counts"]).to_pylist(), key=lambda r: r["shard"])
-        words = np.concatenate([unpack(r["counts"]) for r in said if r["shard"] < 1 << bits])
-        pairs = from_codes(np.concatenate([unpack(r["counts"], np.uint16) for r in said if r["shard"] >= 1 << bits]))
-        own = (words + 0.5) / (total + 0.5 * (distinct + 1))
-        context = words.astype(float)
-        context[np.searchsorted(t.words, START)] = learned_docs
-        # A document's first token follows the start, any other the token before it.
-        before = np.concatenate([[0], t.word[:-1]])
-        before[t.first] = np.searchsorted(t.words, START)
-        smoothed = (np.minimum(pairs[t.pair], context[before]) + PRIOR * own[t.word]) / (context[before] + PRIOR)
-        add = lambda x: pa.array(np.add.reduceat(x, t.first))
-        sizes = np.diff(np.append(t.first, len(t.word)))
+        of = groups(docs, ORDER)
+        facts = known(of, replies, bits, total)
+        word, start = of[0].at, np.searchsorted(of[0].hashes, START)
+        own = (facts[0].totals + 0.5) / (total + 0.5 * (distinct + 1))
+        p = own[word]
+        for order in range(2, ORDER + 1):
+            g, fact = of[order - 1], facts[order - 1]
+            here = np.flatnonzero(g.at >= 0)
+            group = g.at[here]
+            context = facts[order - 2].totals[g.context]
+            p[here] = fact.shares[group] + (PRIORS[order] / (context + PRIORS[order]))[group] * p[here]
+        first = np.flatnonzero(word == start)
+        real = word != start
+        add = lambda x: pa.array(np.add.reduceat(np.where(real, x, 0), first))
+        sizes = np.diff(np.append(first, len(word))) - 1
         return pa.table(
             {
-                "doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": pa.array(sizes), "n_known": add((words[t.word] > 0).astype(np.int64)),
-                "train_tokens": pa.array(np.full(len(sizes), total)), "base_score": add(np.log10(own)[t.word]), "score": add(np.log10(smoothed)),
+                "doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": pa.array(sizes), "n_known": add((facts[0].totals > 0).astype(np.int64)[word]),
+                "train_tokens": pa.array(np.full(len(sizes), total)), "base_score": add(np.log10(own)[word]), "score": add(np.log10(p)),
             }
         )
 
@@ -189,17 +258,23 @@ def score_documents(docs: DataFrame, test: Column) -> DataFrame:
 
     A text's tokens are its words, A-Z in lower case, and one end; a null text is
     just the end.  ``base_score`` and ``score`` are log10 probabilities of the
-    text by word frequency and by the pair model.  Repeated rows each count.
+    text by word frequency and by the whole model.  Repeated rows each count.
     """
-    rows = docs.select("doc_id", "text", test.alias("held_out"))
-    learned_docs = rows.filter("not held_out").count()
-    dealt, bits = in_blocks(rows, block_bytes=BLOCK_BYTES)
-    asked = dealt.groupBy("block").applyInArrow(ask(bits), QUESTIONS)
-    replies = stored(asked.groupBy("shard").applyInArrow(answer, ANSWERS), "counts")
-    sizes = replies.agg(F.sum("total"), F.sum("distinct")).first()
+    dealt, bits = in_blocks(docs.select("doc_id", "text", test.alias("held_out")), block_bytes=BLOCK_BYTES)
+    by_block = dealt.groupBy("block")
+    words = stored(by_block.applyInArrow(ask_words(bits), QUESTIONS).groupBy("shard").applyInArrow(answer_words, ANSWERS), "word-counts")
+    total, distinct = (n or 0 for n in words.agg(F.sum("total"), F.sum("distinct")).first())
+    replies = [words]
+
+    def with_replies() -> object:
+        said = [r.select("block", "shard", "counts", "shared", F.lit(k).alias("order")) for k, r in enumerate(replies, 1)]
+        return by_block.cogroup(reduce(DataFrame.union, said).groupBy("block"))
+
+    for order in range(2, ORDER + 1):
+        asked = with_replies().applyInArrow(ask_groups(order, bits, total), QUESTIONS)
+        replies.append(stored(asked.groupBy("shard").applyInArrow(answer_groups(order), ANSWERS), "word-groups"))
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    both = dealt.groupBy("block").cogroup(replies.select("block", "shard", "counts").groupBy("block"))
-    return both.applyInArrow(score(bits, sizes[0] or 0, sizes[1] or 0, learned_docs), result)
+    return with_replies().applyInArrow(score(bits, total, distinct), result)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

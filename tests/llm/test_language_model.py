@@ -5,20 +5,24 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starlens.llm import language_model as lm
-from starlens.llm.elias_fano import EliasFano, PairTrie
+from starlens.llm.elias_fano import EliasFano, SuccessorTrie
 
 
 def plain_scores(docs, test):
-    """The two formulas with plain dictionaries."""
-    cut = [[*(t or "").encode().lower().split(), "END"] for t in docs]
-    learn = [w for w, x in zip(cut, test, strict=True) if not x]
-    c, pairs = Counter(t for w in learn for t in w), Counter(p for w in learn for p in zip(["START", *w], w))
-    n, v = sum(c.values()), len(c)
-    own = lambda t: (c[t] + 0.5) / (n + 0.5 * (v + 1))
-    context = lambda t: len(learn) if t == "START" else c[t]
-    pair = lambda a, b: (pairs[a, b] + lm.PRIOR * own(b)) / (context(a) + lm.PRIOR)
+    """The formulas with plain dictionaries."""
+    cut = [["START", *(t or "").encode().lower().split(), "END"] for t in docs]
+    seen = Counter(tuple(w[k : k + n]) for w, x in zip(cut, test, strict=True) if not x for n in (1, 2, 3) for k in range(len(w) - n + 1))
+    words = {g: c for g, c in seen.items() if len(g) == 1 and g != ("START",)}
+    n, v = sum(words.values()), len(words)
+
+    def p(group):
+        if len(group) == 1:
+            return (seen[group] + 0.5) / (n + 0.5 * (v + 1))
+        prior = lm.PRIORS[len(group)]
+        return (seen[group] + prior * p(group[1:])) / (seen[group[:-1]] + prior)
+
     return [
-        (len(w), sum(c[t] > 0 for t in w), n, sum(math.log10(own(t)) for t in w), sum(math.log10(pair(a, b)) for a, b in zip(["START", *w], w)))
+        (len(w) - 1, sum(seen[t,] > 0 for t in w[1:]), n, sum(math.log10(p((t,))) for t in w[1:]), sum(math.log10(p(tuple(w[max(0, k - 2) : k + 1]))) for k in range(1, len(w))))
         for w in cut
     ]
 
@@ -50,7 +54,7 @@ def test_searches_find_exactly_what_is_there():
         assert [values[k] if k >= 0 else None for k in packed.find(asked)] == [a if a in values else None for a in asked]
     pairs = sorted({(int(a), int(b)) for a, b in rng.integers(0, 40, (300, 2))})
     contexts, successors = np.array(pairs, np.uint64).T
-    trie = PairTrie(contexts << np.uint64(50), successors.astype(np.uint32), np.arange(1, len(pairs) + 1, dtype=np.uint16))
+    trie = SuccessorTrie(contexts << np.uint64(50), successors.astype(np.uint32), np.arange(1, len(pairs) + 1, dtype=np.uint16))
     a, b = np.meshgrid(np.arange(45, dtype=np.uint64), np.arange(45, dtype=np.uint32))
     found = trie.find(a.ravel() << np.uint64(50), b.ravel())
     assert found.tolist() == [pairs.index(p) + 1 if p in pairs else 0 for p in zip(a.ravel().tolist(), b.ravel().tolist(), strict=True)]
