@@ -92,6 +92,11 @@ def groups(docs: pa.Table, order: int) -> list[Groups]:
     return found
 
 
+def short(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """32 bits of each context's hash, from after those that name its shard: a shard holds few enough contexts for them."""
+    return (hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+
+
 class Known(NamedTuple):
     """Counts over all blocks for a block's groups, whether other blocks hold them too, and what each adds to its last word's probability."""
 
@@ -101,16 +106,18 @@ class Known(NamedTuple):
 
 
 def to_ask(of: list[Groups], order: int, shorter: Known, bits: int, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which groups of ``order`` words may stand in other blocks too, sorted by shard, and those shards."""
+    """Which groups of ``order`` words may stand in other blocks too, sorted by shard and context, and those shards."""
     g = of[order - 1]
-    asked = np.flatnonzero(shorter.shared[g.context] & shorter.shared[g.suffix])
+    # Where a part was never learned, the whole wasn't either.
+    open_ = shorter.shared & (shorter.totals > 0)
+    asked = np.flatnonzero(open_[g.context] & open_[g.suffix])
     context = g.context[asked]
     shard = of[order - 2].hashes[context] >> np.uint64(64 - bits) if bits else np.zeros(len(asked), np.uint64)
     # A context that fills more than an average shard is spread over the next power of two.
     fills = shorter.totals[context] * (1 << bits) / max(total, 1)
     spread = np.minimum(np.ceil(np.log2(np.maximum(fills, 1))), bits).astype(np.uint64)
     shard = (shard ^ of[0].hashes[g.word[asked]] & (np.uint64(1) << spread) - np.uint64(1)).astype(np.int64)
-    by_shard = np.argsort(shard, kind="stable")
+    by_shard = np.argsort(shard << 32 | short(of[order - 2].hashes, bits)[context], kind="stable")
     return asked[by_shard], shard[by_shard]
 
 
@@ -119,9 +126,9 @@ def known(of: list[Groups], replies: pa.Table, bits: int, total: int) -> list[Kn
     said = {}
     for row in sorted(replies.select(["order", "shard", "counts", "shared"]).to_pylist(), key=lambda r: (r["order"], r["shard"])):
         said.setdefault(row["order"], []).append((row["counts"], row["shared"]))
-    flags = lambda order: np.concatenate([unpack(raw, bool) for _, raw in said[order]])
+    flags = lambda order, size: np.concatenate([np.unpackbits(np.frombuffer(raw, np.uint8), count=len(counts) // size) for counts, raw in said[order]]).astype(bool)
     totals = np.concatenate([unpack(raw) for raw, _ in said[1]]).astype(np.int64)
-    found = [Known(totals, flags(1), totals / total if total else totals)]
+    found = [Known(totals, flags(1, 8), totals / max(total, 1))]
     for order in range(2, len(of) + 1):
         g, shorter = of[order - 1], found[-1]
         asked, _ = to_ask(of, order, shorter, bits, total)
@@ -130,7 +137,8 @@ def known(of: list[Groups], replies: pa.Table, bits: int, total: int) -> list[Kn
         if len(asked):
             shares[asked] = from_codes(np.concatenate([unpack(raw, np.uint16) for raw, _ in said[order]]))
             totals[asked] = np.rint(shares[asked] * weight[asked])
-            shared[asked] = flags(order)
+            if order < ORDER:
+                shared[asked] = flags(order, 2)
         found.append(Known(totals, shared, shares))
     return found
 
@@ -171,7 +179,7 @@ def ask_groups(order: int, bits: int, total: int) -> Callable[[pa.Table, pa.Tabl
             contexts = g.context[here[first]]
             rows.append(
                 {
-                    "block": block, "shard": int(s), "contexts": pack(of[order - 2].hashes[contexts]), "totals": pack(shorter.totals[contexts]),
+                    "block": block, "shard": int(s), "contexts": pack(np.diff(short(of[order - 2].hashes[contexts], bits), prepend=np.uint32(0))), "totals": pack(shorter.totals[contexts]),
                     "sizes": pack(np.diff(np.append(first, len(here))).astype(np.uint32)),
                     "successors": pack((of[0].hashes[g.word[here]] & LAST).astype(np.uint32)), "counts": pack(g.counts[here].astype(np.uint32)),
                 }
@@ -183,7 +191,7 @@ def ask_groups(order: int, bits: int, total: int) -> Callable[[pa.Table, pa.Tabl
 
 def _answers(rows: pa.Table, counts: list[np.ndarray], shared: list[np.ndarray], total: int = 0, distinct: int = 0) -> pa.Table:
     rest = [0] * (len(counts) - 1)
-    said = {name: pa.array([pack(v) for v in values], pa.binary()) for name, values in (("counts", counts), ("shared", shared))}
+    said = {"counts": pa.array(map(pack, counts), pa.binary()), "shared": pa.array([np.packbits(v).tobytes() for v in shared], pa.binary())}
     return pa.table({"block": rows["block"], "shard": rows["shard"], **said, "total": pa.array([total, *rest], pa.int64()), "distinct": pa.array([distinct, *rest], pa.int64())})
 
 
@@ -204,21 +212,25 @@ def answer_groups(order: int) -> Callable[[pa.Table], pa.Table]:
     def run(rows: pa.Table) -> pa.Table:
         asked = rows.to_pylist()
         sizes = [unpack(r["sizes"], np.uint32) for r in asked]
-        spread = lambda name, kind: [np.repeat(unpack(r[name], kind), n) for r, n in zip(asked, sizes, strict=True)]
-        contexts, successors = spread("contexts", np.uint64), [unpack(r["successors"], np.uint32) for r in asked]
+        # Contexts ascend and are sent as the steps between them.
+        contexts = [np.repeat(np.cumsum(unpack(r["contexts"], np.uint32), dtype=np.uint64), n) for r, n in zip(asked, sizes, strict=True)]
+        successors = [unpack(r["successors"], np.uint32) for r in asked]
         context, successor = np.concatenate(contexts), np.concatenate(successors)
         by_group = np.lexsort((successor, context))
         context, successor = context[by_group], successor[by_group]
         new = np.append(True, (context[1:] != context[:-1]) | (successor[1:] != successor[:-1]))
         first = np.flatnonzero(new)
         sums = np.add.reduceat(np.concatenate([unpack(r["counts"], np.uint32) for r in asked])[by_group].astype(np.int64), first)
-        total = np.concatenate(spread("totals", np.int64))[by_group[first]]
-        shared = np.empty(len(new), bool)
-        shared[by_group] = (np.diff(np.append(first, len(new))) > 1)[np.cumsum(new) - 1]
+        total = np.concatenate([np.repeat(unpack(r["totals"], np.int64), n) for r, n in zip(asked, sizes, strict=True)])[by_group[first]]
         learned = first[sums > 0]
         codes = to_codes((np.minimum(sums, total) / (total + PRIORS[order]))[sums > 0])
         trie = SuccessorTrie(context[learned], successor[learned], codes)
         found = [trie.find(c, s) for c, s in zip(contexts, successors, strict=True)]
+        # Only longer groups ask whether a group is shared.
+        if order == ORDER:
+            return _answers(rows, found, [new[:0]] * len(asked))
+        shared = np.empty(len(new), bool)
+        shared[by_group] = (np.diff(np.append(first, len(new))) > 1)[np.cumsum(new) - 1]
         return _answers(rows, found, np.split(shared, np.cumsum([len(s) for s in successors])[:-1]))
 
     return run
