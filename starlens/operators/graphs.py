@@ -12,13 +12,14 @@
   (customer, movie) incidences, where listing movie pairs would be quadratic
   in basket size.
 
-Each round's state is checkpointed to the session's checkpoint folder, which
-cuts the lineage and lets a lost executor recompute only the last round.
+Each round's state is written to the session's checkpoint folder, which cuts
+the lineage and lets a lost executor recompute only the last round.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,15 @@ DAMPING = 0.85
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written to the shared folder and read back.
+
+    Spark then knows the size of the files.  ``DataFrame.checkpoint`` keeps the
+    planner's estimate instead, which joins multiply: over the rounds of a loop
+    it becomes a number of millions of digits that fills the driver's memory.
+    """
+    path = f"{shared_dir(df.sparkSession)}/graph-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _norm(c: str) -> F.Column:
@@ -68,18 +76,21 @@ def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 200)
     jumping), so long chains of links collapse in about log(diameter) rounds.
     Labels are always ids inside the node's component, so the fixed point is
     the component's smallest id.
+
+    Both sides of every join grow with the nodes, so they are merged rather than
+    broadcast: a few megabytes of compressed ids are many once the driver holds them.
     """
     links = _checkpoint(links)
     labels = _checkpoint(nodes.select("customer_id", F.col("customer_id").alias("label")))
     for round_no in range(1, max_rounds + 1):
-        key_min = links.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_min, "key").groupBy("customer_id").agg(F.min("key_label").alias("offer"))
-        stepped = labels.join(offered, "customer_id", "left").select(
+        key_min = links.join(labels.hint("merge"), "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
+        offered = links.join(key_min.hint("merge"), "key").groupBy("customer_id").agg(F.min("key_label").alias("offer"))
+        stepped = labels.join(offered.hint("merge"), "customer_id", "left").select(
             "customer_id", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         of_label = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("label_of_label"))
         updated = _checkpoint(
-            stepped.join(of_label, "label", "left").select(
+            stepped.join(of_label.hint("merge"), "label", "left").select(
                 "customer_id",
                 F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
                 "before",
@@ -99,7 +110,7 @@ def customer_identity_clusters(src: "Star | SparkSession", root: str | None = No
     customers = star.unique_customers()
     labels = connected_labels(customers.select("customer_id"), identity_keys(customers))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    return labels.join(sizes.hint("merge"), "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
 
 
 def movie_corental_rank(

@@ -156,6 +156,25 @@ def test_identity_chain_collapses_quickly(spark):
     assert got == {(0, 300)}
 
 
+def test_identity_clusters_keep_customers_off_the_driver(spark):
+    from starlens.model import CUSTOMERS_SCHEMA, Star
+
+    # Made-up customers in a chain, as above, which takes several rounds.
+    rows = [(i, "Fay", f"N{(i + 1) // 2}", f"e{i // 2}@x", "Town", "ST", None, None) for i in range(300)]
+    star = Star(customers=spark.createDataFrame(rows, CUSTOMERS_SCHEMA), spark=spark, root="unused")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "1b")
+        labels = graphs.connected_labels(star.unique_customers().select("customer_id"), graphs.identity_keys(star.customers))
+        assert {r.label for r in labels.collect()} == {0}
+        assert graphs.customer_identity_clusters(star).count() == 300
+    finally:
+        spark.conf.set(limit, before)
+    # The planner's size of the last round's labels is that of their files, not a product over all rounds.
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1e9
+
+
 def test_sample_does_not_depend_on_how_files_are_split(spark, sf0001):
     size = "spark.sql.files.maxPartitionBytes"
     before, samples = spark.conf.get(size), []
