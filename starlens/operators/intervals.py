@@ -23,42 +23,45 @@ LONG_PERIOD_DAYS = 31
 
 
 def _returned_periods(rentals: DataFrame) -> DataFrame:
-    """Distinct periods of returned rentals with a customer and a movie."""
+    """Distinct periods of returned rentals whose customer rented the same movie under another id too.
+
+    Most customers rent a movie once.  Those rentals overlap nothing, so they go
+    before any period is copied.
+    """
     known = F.lit(True)
     for c in ("customer_id", "movie_id", "rental_date", "return_date"):
         known &= F.col(c).isNotNull()
-    return rentals.filter(known).select(
+    periods = rentals.filter(known).select(
         "rental_id", "customer_id", "movie_id", F.col("rental_date").alias("start"), F.col("return_date").alias("end")
-    ).distinct()
+    )
+    ids = periods.groupBy("customer_id", "movie_id").agg(F.min("rental_id").alias("least"), F.max("rental_id").alias("greatest"))
+    return periods.join(ids.filter("least < greatest"), ["customer_id", "movie_id"], "left_semi").distinct()
 
 
-def _buckets(periods: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+def _buckets(periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(covering, starting) rows that meet on (customer_id, movie_id, bucket) if a rental may start inside another's period.
 
     ``periods`` has columns rental_id, customer_id, movie_id, start, end.  An
     inverted period (end before start) covers nothing.  A period is copied
     once per calendar day it covers and met with the rentals starting on those
     days.  Periods longer than ``LONG_PERIOD_DAYS`` (rare, but a far-off
-    return date must not multiply rows) are copied once per month instead and
-    met with starts keyed by month in a second, much smaller join.
+    return date must not multiply rows) are copied once per month instead, so
+    every start stands under its day, an even number, and its month, an odd one.
     """
-    valid = periods.filter(F.col("start") <= F.col("end"))
-    long_period = F.datediff(F.to_date("end"), F.to_date("start")) > LONG_PERIOD_DAYS
     keys = ("customer_id", "movie_id")
-
-    def covering(rows: DataFrame, buckets: F.Column) -> DataFrame:
-        return rows.select(
-            F.col("rental_id").alias("a_id"), *keys, F.col("start").alias("a_start"), F.col("end").alias("a_end"), F.explode(buckets).alias("bucket")
-        )
-
-    def starting(bucket: F.Column) -> DataFrame:
-        return periods.select(F.col("rental_id").alias("b_id"), *keys, F.col("start").alias("b_start"), bucket.alias("bucket"))
-
-    month = lambda c: F.trunc(F.to_date(c), "month")
-    return [
-        (covering(valid.filter(~long_period), F.sequence(F.to_date("start"), F.to_date("end"))), starting(F.to_date("start"))),
-        (covering(valid.filter(long_period), F.sequence(month("start"), month("end"), F.expr("INTERVAL 1 MONTH"))), starting(month("start"))),
-    ]
+    first, last = F.to_date("start"), F.to_date("end")
+    month = lambda c: F.trunc(c, "month")
+    of_day = lambda d: F.unix_date(d) * 2
+    of_month = lambda d: F.unix_date(d) * 2 + 1
+    days = F.transform(F.sequence(first, last), of_day)
+    months = F.transform(F.sequence(month(first), month(last), F.expr("INTERVAL 1 MONTH")), of_month)
+    # Not a filter: both sides then read the same shuffled periods.
+    covered = F.when(F.col("start") <= F.col("end"), F.when(F.datediff(last, first) > LONG_PERIOD_DAYS, months).otherwise(days))
+    covering = periods.select(
+        F.col("rental_id").alias("a_id"), *keys, F.col("start").alias("a_start"), F.col("end").alias("a_end"), F.explode_outer(covered).alias("bucket")
+    )
+    starts = F.explode(F.array(of_day(first), of_month(month(first))))
+    return covering, periods.select(F.col("rental_id").alias("b_id"), *keys, F.col("start").alias("b_start"), starts.alias("bucket"))
 
 
 def overlapping_pairs(rentals: DataFrame) -> DataFrame:
@@ -69,13 +72,11 @@ def overlapping_pairs(rentals: DataFrame) -> DataFrame:
     This is not the symmetric ``s1 <= e2 and s2 <= e1`` test: a rental whose
     return precedes its start can still be started inside by another one.
     """
-    day, month = [
-        covering.join(starting, ["customer_id", "movie_id", "bucket"]).filter(
-            (F.col("a_id") != F.col("b_id")) & F.col("b_start").between(F.col("a_start"), F.col("a_end"))
-        )
-        for covering, starting in _buckets(_returned_periods(rentals))
-    ]
-    return day.unionByName(month).select(
+    covering, starting = _buckets(_returned_periods(rentals))
+    met = covering.join(starting, ["customer_id", "movie_id", "bucket"]).filter(
+        (F.col("a_id") != F.col("b_id")) & F.col("b_start").between(F.col("a_start"), F.col("a_end"))
+    )
+    return met.select(
         F.least("a_id", "b_id").alias("rental_id_1"),
         F.greatest("a_id", "b_id").alias("rental_id_2"),
         "customer_id",
@@ -89,15 +90,14 @@ def overlapped_by_later(rentals: DataFrame) -> DataFrame:
     Each rental only asks whether such a partner exists (a semi-join), so no
     pairs are listed however many rentals overlap.
     """
-    found = []
-    for covering, starting in _buckets(_returned_periods(rentals)):
-        a, b = covering.alias("a"), starting.alias("b")
-        meets = F.expr(
-            "a.customer_id = b.customer_id AND a.movie_id = b.movie_id AND a.bucket = b.bucket AND b.b_start BETWEEN a.a_start AND a.a_end"
-        )
-        found.append(a.join(b, meets & F.expr("b.b_id > a.a_id"), "left_semi").select(F.col("a_id").alias("rental_id")))
-        found.append(b.join(a, meets & F.expr("a.a_id > b.b_id"), "left_semi").select(F.col("b_id").alias("rental_id")))
-    return found[0].union(found[1]).union(found[2]).union(found[3]).distinct()
+    covering, starting = _buckets(_returned_periods(rentals))
+    a, b = covering.alias("a"), starting.alias("b")
+    meets = F.expr(
+        "a.customer_id = b.customer_id AND a.movie_id = b.movie_id AND a.bucket = b.bucket AND b.b_start BETWEEN a.a_start AND a.a_end"
+    )
+    earlier = a.join(b, meets & F.expr("b.b_id > a.a_id"), "left_semi").select(F.col("a_id").alias("rental_id"))
+    later = b.join(a, meets & F.expr("a.a_id > b.b_id"), "left_semi").select(F.col("b_id").alias("rental_id"))
+    return earlier.union(later).distinct()
 
 
 def overlapping_rental_pairs(src: "Star | SparkSession", root: str | None = None) -> DataFrame:

@@ -148,3 +148,10 @@ def test_overlap_pairs_with_long_periods(spark, rows):
         if a[0] < b[0] and (a[3] <= b[3] <= a[4] or b[3] <= a[3] <= b[4])
     }
     assert got == expected
+
+
+def test_only_movies_rented_again_are_searched_for_overlaps(spark):
+    # Made-up rentals: customer 1 rents movie 1 twice; the others rent a movie once, one of them exported twice.
+    rows = [(1, 1, 1, 0, 600), (2, 1, 1, 300, 600), (3, 1, 2, 0, 600), (4, 2, 1, 0, 600), (4, 2, 1, 0, 600)]
+    covering, starting = intervals._buckets(intervals._returned_periods(_frame(spark, rows)))
+    assert {r.a_id for r in covering.collect()} == {r.b_id for r in starting.collect()} == {1, 2}
