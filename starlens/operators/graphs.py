@@ -19,7 +19,6 @@ the lineage and lets a lost executor recompute only the last round.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,25 +26,13 @@ from pyspark.sql import functions as F
 from starlens.functions.measures import col, nfc, strip_space, tidy_key
 from starlens.model import Star, as_star
 from starlens.operators.ordering import rank_desc
-from starlens.session import shared_dir
+from starlens.session import written
 
 log = logging.getLogger("starlens.jobs")
 
 DAMPING = 0.85
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Spark then knows the size of the files.  ``DataFrame.checkpoint`` keeps the
-    planner's estimate instead, which joins multiply: over the rounds of a loop
-    it becomes a number of millions of digits that fills the driver's memory.
-    """
-    path = f"{shared_dir(df.sparkSession)}/graph-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _norm(c: str) -> F.Column:
     return F.lower(strip_space(nfc(col(c))))
 
@@ -80,8 +67,8 @@ def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 200)
     Both sides of every join grow with the nodes, so they are merged rather than
     broadcast: a few megabytes of compressed ids are many once the driver holds them.
     """
-    links = _checkpoint(links)
-    labels = _checkpoint(nodes.select("customer_id", F.col("customer_id").alias("label")))
+    links = written(links)
+    labels = written(nodes.select("customer_id", F.col("customer_id").alias("label")))
     for round_no in range(1, max_rounds + 1):
         key_min = links.join(labels.hint("merge"), "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = links.join(key_min.hint("merge"), "key").groupBy("customer_id").agg(F.min("key_label").alias("offer"))
@@ -89,7 +76,7 @@ def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = 200)
             "customer_id", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         of_label = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("label_of_label"))
-        updated = _checkpoint(
+        updated = written(
             stepped.join(of_label.hint("merge"), "label", "left").select(
                 "customer_id",
                 F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
@@ -123,14 +110,14 @@ def movie_corental_rank(
     ``tolerance * 0.85 / 0.15`` relative.
     """
     star = as_star(src, root)
-    baskets = _checkpoint(
+    baskets = written(
         star.rentals.filter(F.col("customer_id").isNotNull() & F.col("movie_id").isNotNull())
         .select("customer_id", "movie_id")
         .distinct()
     )
     basket_size = baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("size"))
     # W(u): total edge weight of movie u; m(u): its number of customers.
-    movies = _checkpoint(
+    movies = written(
         baskets.join(basket_size, "customer_id")
         .groupBy("movie_id")
         .agg(F.sum(F.col("size") - 1).alias("weight"), F.count(F.lit(1)).alias("audience"))
@@ -142,7 +129,7 @@ def movie_corental_rank(
     # restarts settles in proportion to weighted degree.
     total_weight = movies.agg(F.sum("weight")).scalar()
     start = F.lit((1 - DAMPING) / n) + F.lit(DAMPING) * F.coalesce(F.col("weight") / total_weight, F.lit(1.0 / n))
-    scores = _checkpoint(movies.select("movie_id", start.alias("score")))
+    scores = written(movies.select("movie_id", start.alias("score")))
     for round_no in range(1, max_rounds + 1):
         state = scores.join(movies, "movie_id").withColumn(
             "push", F.when(F.col("weight") > 0, F.col("score") / F.col("weight")).otherwise(F.lit(0.0))
@@ -172,7 +159,7 @@ def movie_corental_rank(
             )
         )
         # Each round refers to the previous scores several times, so the lineage is cut every round.
-        updated = _checkpoint(updated)
+        updated = written(updated)
         change = updated.agg(F.max(F.abs(F.col("new_score") - F.col("score")) / F.col("score"))).collect()[0][0]
         scores = updated.select("movie_id", F.col("new_score").alias("score"))
         if change is None or change < tolerance:

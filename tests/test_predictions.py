@@ -106,3 +106,8 @@ def test_new_movies_match_misspelled_titles(spark):
     new = spark.createDataFrame([movie(11, "the last harbor", 2026), movie(12, "SOLRAIS", None), movie(13, " "), movie(14, "Stalker")], MOVIES_SCHEMA)
     got = {(r.new_movie_id, r.movie_id, r.edits) for r in title_matches.match_new_movies(star(spark, [], old), sheet=new).collect()}
     assert got == {(11, 1, 1), (12, 2, 2)}
+
+
+def test_late_returns_read_rentals_once(spark, sf0001):
+    files = predictions.late_return_classifier(spark, sf0001).inputFiles()
+    assert files and not any("rentals.parquet" in f for f in files)
