@@ -54,9 +54,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's piece ids and the text that they decode to; a null text has no ids and becomes empty."""
     short_batches(spark)
-    path = word_pieces.model_path()
-    coded = docs.select("doc_id", "lang", "source", word_pieces.encode(F.col("text"), path).alias("ids"))
-    return coded.withColumn("text", word_pieces.decode(F.col("ids"), path))
+    coded = word_pieces.encode_and_decode(F.col("text"), word_pieces.model_path()).alias("coded")
+    return docs.select("doc_id", "lang", "source", coded).select("doc_id", "lang", "source", "coded.ids", "coded.text")
 
 
 STAGES = [

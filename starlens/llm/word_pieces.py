@@ -124,14 +124,23 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def ids_of_texts(column: pa.Array, model: str) -> pa.Array:
+    texts = [t or "" for t in column.to_pylist()]
+    raw = [r for at in range(0, len(texts), 1000) for r in vocabulary(model).encode(texts[at : at + 1000])]
+    return lists_of(np.frombuffer(b"".join(raw), np.int32), [len(r) // 4 for r in raw])
+
+
+def texts_of_ids(column: pa.Array, model: str) -> pa.Array:
+    flat, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().fill_null(0).to_numpy(), dtype=int).tolist()
+    return pa.array([vocabulary(model).decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends, strict=False)], pa.string())
+
+
 def encode(text: Column, model: str) -> Column:
     """Piece ids of a text; null and empty texts have none."""
 
     @arrow_udf("array<int>")
     def ids(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
-        raw = [r for at in range(0, len(texts), 1000) for r in vocabulary(model).encode(texts[at : at + 1000])]
-        return lists_of(np.frombuffer(b"".join(raw), np.int32), [len(r) // 4 for r in raw])
+        return ids_of_texts(column, model)
 
     # Spark would otherwise encode the text again for each use of the ids.
     return ids.asNondeterministic()(text)
@@ -142,12 +151,26 @@ def decode(ids: Column, model: str) -> Column:
 
     @arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        flat, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().fill_null(0).to_numpy(), dtype=int).tolist()
-        return pa.array([vocabulary(model).decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends, strict=False)], pa.string())
+        return texts_of_ids(column, model)
 
     return text(ids)
 
 
+def encode_and_decode(text: Column, model: str) -> Column:
+    """Struct of a text's piece ids (``ids``) and the text that they stand for (``text``).
+
+    Spark runs ``decode`` of an ``encode`` in two Python workers for each task,
+    which both come to hold a vocabulary and encoded words; this takes one.
+    """
+
+    @arrow_udf("struct<ids:array<int>,text:string>")
+    def both(column: pa.Array) -> pa.Array:
+        ids = ids_of_texts(column, model)
+        return pa.StructArray.from_arrays([ids, texts_of_ids(ids, model)], ["ids", "text"])
+
+    return both.asNondeterministic()(text)
+
+
 def model_path() -> str:
     """``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -159,6 +182,6 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     It does unless a text holds the character that marks spaces; a null text counts as empty.
     """
     short_batches(spark)
-    docs = table(spark, root, "documents").select("doc_id", "text", encode(F.col("text"), model_path()).alias("ids"))
-    same = decode(F.col("ids"), model_path()) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", same.alias("restored"))
+    docs = table(spark, root, "documents").select("doc_id", "text", encode_and_decode(F.col("text"), model_path()).alias("coded"))
+    same = F.col("coded.text") == F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", F.size("coded.ids").cast("long").alias("n_pieces"), "coded.ids", same.alias("restored"))
