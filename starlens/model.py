Daily run: work out totals per customer, movie and store once

Symptom: run_daily_reports scanned the rentals about 39 times for 31 results, and its quality summary repeated seven checks that had just run.
Evidence: Over 2.6 million rentals it read 102.7 million rows, in 2,962 task seconds per GB of input.
Fix: Jobs of one run share stored totals per customer, movie and store, and the counts of broken rows and orphaned keys. Single queries keep their plans; store_revenue_share alone now sums up by store before it joins the store list.
Effect: at 1 GB of input CPU 2257 -> 1903 s, shuffle 8.28 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.97 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8503 -> 6638 s, shuffle 50.22 -> 48.30 GB, spill 1.24 -> 1.24 GB, read 47.85 -> 35.71 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 1075 -> 1075 MB; with hot keys, at 1 GB of input CPU 1933 -> 1599 s, shuffle 8.60 -> 8.33 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 5.86 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -9,6 +9,9 @@ fails at the scan instead of producing silently retyped columns.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -151,6 +154,10 @@ class Star:
     touches.  ``customers`` is the table as stored; :meth:`unique_customers`
     gives one row per ``customer_id`` for the queries that count a repeated
     export once.
+
+    Queries run together on one star can share interim results: with ``keep``,
+    a function that stores a DataFrame and gives it back, :meth:`shared` works
+    out each of them once.
     """
 
     rentals = _table("rentals")
@@ -169,11 +176,15 @@ class Star:
         *,
         spark: SparkSession | None = None,
         root: str | None = None,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
     ):
         given = {"rentals": rentals, "dates": dates, "movies": movies, "customers": customers, "stores": stores}
         self._tables = {k: v for k, v in given.items() if v is not None}
         self._spark = spark or next((df.sparkSession for df in self._tables.values()), None)
         self._root = root
+        self._keep = keep
+        self._kept: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
         missing = [k for k in STAR_TABLES if k not in self._tables]
         if missing and (self._spark is None or root is None):
             raise ValueError(f"tables {missing} need a session and a folder to read from")
@@ -182,6 +193,20 @@ class Star:
     def spark(self) -> SparkSession:
         return self._spark
 
+    @property
+    def keeps(self) -> bool:
+        """Whether interim results are stored for other queries."""
+        return self._keep is not None
+
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The interim result ``name``, made by ``build``: stored when first asked for if this star keeps results, else left lazy."""
+        if self._keep is None:
+            return build()
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._kept:
+                self._kept[name] = self._keep(build())
+            return self._kept[name]
+
     def unique_customers(self) -> DataFrame:
         """Customers with rows exported twice collapsed to one.
 
@@ -191,14 +216,14 @@ class Star:
         return self.customers.distinct()
 
     def with_tables(self, **tables: DataFrame) -> "Star":
-        """A star with some tables replaced; the others come from this one."""
+        """A star with some tables replaced; the others come from this one, interim results don't."""
         merged = {**self._tables, **tables}
         return Star(**merged, spark=self._spark, root=self._root)
 
 
-def load_star(spark: SparkSession, root: str) -> Star:
+def load_star(spark: SparkSession, root: str, *, keep: Callable[[DataFrame], DataFrame] | None = None) -> Star:
     """The star over a folder of Parquet files; each table is read when first used."""
-    return Star(spark=spark, root=root)
+    return Star(spark=spark, root=root, keep=keep)
 
 
 def as_star(src: "Star | SparkSession", root: str | None = None) -> Star:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.measures import midnight
 from starlens.model import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, STAR_TABLES, Star, as_star
+from starlens.operators.fact import customer_totals, movie_totals
 from starlens.operators.intervals import overlapped_by_later
 
 CRITICAL, WARNING, INFO = "Critical", "Warning", "Info"
@@ -75,23 +76,23 @@ def orphan_keys(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) ->
 
 
 def _null_dates(star: Star) -> DataFrame:
-    return _count_if(star.rentals, null_date())
+    return row_issues(star).select(F.col("rentals_with_null_dates").alias("issue_count"))
 
 
 def _invalid_fees(star: Star) -> DataFrame:
-    return _count_if(star.rentals, invalid_fee())
+    return row_issues(star).select(F.col("invalid_fees").alias("issue_count"))
 
 
 def _invalid_returns(star: Star) -> DataFrame:
-    return _count_if(star.rentals, return_before_rental())
+    return row_issues(star).select(F.col("invalid_return_dates").alias("issue_count"))
 
 
 def _orphan_movies(star: Star) -> DataFrame:
-    return _count_rows(orphan_keys(star.rentals, "movie_id", star.movies, "movie_id"))
+    return _count_rows(orphan_keys(movie_totals(star), "movie_id", star.movies, "movie_id"))
 
 
 def _orphan_customers(star: Star) -> DataFrame:
-    return _count_rows(orphan_keys(star.rentals, "customer_id", star.customers, "customer_id"))
+    return _count_rows(orphan_keys(customer_totals(star), "customer_id", star.customers, "customer_id"))
 
 
 def _duplicate_emails(star: Star) -> DataFrame:
@@ -101,7 +102,7 @@ def _duplicate_emails(star: Star) -> DataFrame:
 
 
 def _never_rented(star: Star) -> DataFrame:
-    rented = star.rentals.select("movie_id").filter(F.col("movie_id").isNotNull()).distinct()
+    rented = movie_totals(star).select("movie_id").filter(F.col("movie_id").isNotNull()).distinct()
     return _count_rows(star.movies.join(rented, "movie_id", "left_anti"))
 
 
@@ -116,14 +117,14 @@ def _overlapping(star: Star) -> DataFrame:
 
 
 def _before_join(star: Star) -> DataFrame:
-    first = star.rentals.groupBy("customer_id").agg(F.min("rental_date").alias("first_rental"))
+    first = customer_totals(star).select("customer_id", "first_rental_date")
     joined = (
         star.unique_customers()
         .filter(F.col("join_date").isNotNull())
         .select("customer_id", "join_date")
         .join(first, "customer_id")
     )
-    return _count_if(joined, F.col("first_rental") < midnight("join_date"))
+    return _count_if(joined, F.col("first_rental_date") < midnight("join_date"))
 
 
 def _primary_keys(star: Star) -> DataFrame:
@@ -155,8 +156,11 @@ def orphan_counts(star: Star, relations: dict[str, tuple[str, str]] = FOREIGN_KE
 
     The fact's key columns are tagged by relation and de-duplicated together
     (one shuffle), then anti-joined with the tagged dimension keys.  Returns
-    ``(relation, orphans)`` for relations with at least one orphan.
+    ``(relation, orphans)`` for relations with at least one orphan.  A star that
+    keeps results counts all relations once, whichever are asked for.
     """
+    if star.keeps and relations != FOREIGN_KEYS:
+        return orphan_counts(star).filter(F.col("relation").isin(*relations))
     tagged = F.explode(
         F.array(*[F.struct(F.lit(fk).alias("relation"), F.col(fk).alias("k")) for fk in relations])
     )
@@ -166,7 +170,7 @@ def orphan_counts(star: Star, relations: dict[str, tuple[str, str]] = FOREIGN_KE
         part = getattr(star, table).select(F.lit(fk).alias("relation"), F.col(dim_key).alias("k"))
         dims = part if dims is None else dims.unionByName(part)
     orphans = keys.join(dims.filter(F.col("k").isNotNull()).distinct(), ["relation", "k"], "left_anti")
-    return orphans.groupBy("relation").agg(F.count(F.lit(1)).alias("orphans"))
+    return star.shared("orphan_counts", lambda: orphans.groupBy("relation").agg(F.count(F.lit(1)).alias("orphans")))
 
 
 def _foreign_keys(star: Star) -> DataFrame:
@@ -225,9 +229,14 @@ ORPHAN_RULES: dict[str, str] = {
 }
 
 
+def row_issues(star: Star) -> DataFrame:
+    """One row: how many rentals break each row-level rule."""
+    return star.shared("row_issues", lambda: star.rentals.agg(*[F.count_if(rule()).alias(n) for n, rule in ROW_RULES.items()]))
+
+
 def row_checks(star: Star, names: list[str]) -> DataFrame:
     """Several row-level checks from one scan of the fact: one aggregate, then one row per check."""
-    counts = star.rentals.agg(*[F.count_if(ROW_RULES[n]()).alias(n) for n in names])
+    counts = row_issues(star)
     stacked = F.explode(
         F.array(
             *[

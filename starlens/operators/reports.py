@@ -32,7 +32,16 @@ from starlens.functions.measures import (
     whole_days,
 )
 from starlens.model import Star, as_star
-from starlens.operators.fact import calendar, genres_of, merge_measures, one_row_each, partial_measures, store_list
+from starlens.operators.fact import (
+    calendar,
+    customer_totals,
+    genres_of,
+    merge_measures,
+    one_row_each,
+    partial_measures,
+    store_list,
+    store_totals,
+)
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
@@ -333,10 +342,13 @@ def store_revenue_share(src: "Star | SparkSession", root: str | None = None) ->
     The mean divides by every rental, including those with a NULL amount.
     """
     star = as_star(src, root)
-    per_store = partial_measures(
-        star.rentals.join(store_list(star.stores.select("store_id", "store_name", "city")), "store_id"),
-        ["store_id", "store_name", "city"],
-    ).select("store_id", "store_name", "city", F.col("n").alias("rental_count"), _money("amt_sum").alias("total_revenue"))
+    stores = store_list(star.stores.select("store_id", "store_name", "city"))
+    per_store = (
+        store_totals(star)
+        .join(stores, "store_id")
+        .groupBy("store_id", "store_name", "city")
+        .agg(F.sum("n").alias("rental_count"), F.sum("amt_sum").cast(MONEY_TOTAL).alias("total_revenue"))
+    )
     with_total = per_store.withColumn("grand_total", per_store.agg(F.sum("total_revenue")).scalar())
     return with_total.select(
         *per_store.columns,
@@ -352,7 +364,7 @@ def customer_retention(src: "Star | SparkSession", root: str | None = None, *, d
     date who has rented is not retained.
     """
     star = as_star(src, root)
-    first = star.rentals.groupBy("customer_id").agg(F.min("rental_date").alias("first_rental_date"))
+    first = customer_totals(star).select("customer_id", "first_rental_date")
     customers = star.unique_customers().select(
         "customer_id", full_name().alias("customer_name"), "join_date"
     )

@@ -29,7 +29,7 @@ from starlens.functions.measures import (
     ratio2,
 )
 from starlens.model import Star, as_star
-from starlens.operators.fact import one_row_each, partial_measures, store_list
+from starlens.operators.fact import customer_totals, movie_totals, one_row_each, store_list, store_totals
 from starlens.operators.reports import DEFAULT_AS_OF
 
 NEVER_RENTED = "Never Rented"
@@ -44,11 +44,7 @@ def customer_value(src: "Star | SparkSession", root: str | None = None, *, as_of
     """
     star = as_star(src, root)
     rentals = star.rentals
-    totals = partial_measures(
-        rentals,
-        ["customer_id"],
-        [F.min("rental_date").alias("first_rental_date"), F.max("rental_date").alias("last_rental_date")],
-    )
+    totals = customer_totals(star)
     genres = (
         rentals.select("customer_id", "movie_id")
         .distinct()
@@ -96,9 +92,7 @@ def store_performance(src: "Star | SparkSession", root: str | None = None, *, as
     """
     star = as_star(src, root)
     rentals = star.rentals
-    totals = partial_measures(
-        rentals, ["store_id"], [F.count_distinct("customer_id").alias("unique_customers")]
-    )
+    totals = store_totals(star)
     store_movies = rentals.select("store_id", "movie_id").distinct()
     catalogue = star.movies.select("movie_id", "genre")
     breadth = (
@@ -145,17 +139,7 @@ def movie_popularity(src: "Star | SparkSession", root: str | None = None, *, as_
     Keyless catalogue rows match no rentals and show as never rented.
     """
     star = as_star(src, root)
-    per_movie = partial_measures(
-        star.rentals,
-        ["movie_id"],
-        [
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("store_id").alias("stores_available_in"),
-            F.min("rental_date").alias("first_rental_date"),
-            F.max("rental_date").alias("last_rental_date"),
-        ],
-    )
-    joined = star.movies.join(per_movie, "movie_id", "left")
+    joined = star.movies.join(movie_totals(star), "movie_id", "left")
     total = F.coalesce("n", F.lit(0))
     return joined.select(
         "movie_id",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starlens.model import STAR_TABLES, Star, load_star, read_table
 from starlens.operators import quality, reports, views
 from starlens.plans.store import TableStore, run_folder
+from starlens.session import written
 
 log = logging.getLogger("starlens.jobs")
 
@@ -146,12 +147,13 @@ def run_daily_reports(
     result is already committed is skipped, so a rerun after a stop does only
     the missing work and returns the same rows.  Up to ``parallel`` jobs run
     at once (Spark schedules concurrent jobs from separate threads); each
-    result is committed on its own.  One status line per job goes to the
+    result is committed on its own.  What several jobs need, such as totals per
+    customer, is worked out once in a run and stored.  One status line per job goes to the
     ``starlens.jobs`` logger.
     """
     store = store or TableStore(spark, run_folder(spark, "daily"))
     day = dt.date.fromisoformat(str(as_of)) if not isinstance(as_of, dt.date) else as_of
-    star = load_star(spark, root)
+    star = load_star(spark, root, keep=written)
     done = {
         r.table_name
         for r in store.manifest().filter(F.col("table_name").startswith(f"{day.isoformat()}/")).select("table_name").collect()
