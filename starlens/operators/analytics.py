Co-rented movies: size the join's tasks by pairs, not by bytes

Symptom: movie_co_rental_pairs spilled while it counted pairs.
Evidence: Over 2.6 million rentals Spark merged the small baskets into 9 tasks, but their pairs are 20 times as many rows: one task held 587 MB, and 79 MB spilled.
Fix: The baskets are stored once and their pairs counted; the join then gets a task for every 2 million pairs. Baskets of more than 2,000 movies are spread over tasks by their number of pairs, where those above 5,000 always got 16.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1084 -> 956 s, shuffle 3.20 -> 4.90 GB, spill 2.13 -> 0.00 GB, read 0.14 -> 0.35 GB, longest task 62 -> 6 s, peak JVM execution memory of a task 1309 -> 277 MB; at 6 GB of input CPU 6202 -> 4284 s, shuffle 18.53 -> 29.26 GB, spill 12.74 -> 0.01 GB, read 0.83 -> 2.04 GB, longest task 133 -> 11 s, peak JVM execution memory of a task 3221 -> 1074 MB; with hot keys, at 1 GB of input CPU 2140 -> 1626 s, shuffle 5.54 -> 6.97 GB, spill 4.01 -> 0.05 GB, read 0.13 -> 0.31 GB, longest task 218 -> 20 s, peak JVM execution memory of a task 3121 -> 845 MB.

@@ -14,6 +14,7 @@ either is), money is exact DECIMAL and ratios are rounded half away from zero.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from starlens.model import Star, as_star, read_table
 from starlens.operators.fact import calendar, genres_of, merge_measures, partial_measures, store_list
 from starlens.operators.ordering import lower_median, positions_of, running_sum
 from starlens.operators.reports import DEFAULT_AS_OF
+from starlens.session import written
 
 DEFAULT_AS_OF_TS = dt.datetime(2026, 1, 1)
 EPOCH = dt.datetime(1970, 1, 1)
@@ -267,9 +269,9 @@ def top_movies_per_store(src: "Star | SparkSession", root: str | None = None, *,
     )
 
 
-# Customers renting more than this many eligible movies have their pairs spread over SALTS tasks.
-HOT_BASKET = 5000
-SALTS = 16
+# Pairs that one task makes and counts.  A basket of HOT_BASKET movies has as many; larger ones are spread over several tasks.
+PAIRS_A_TASK = 2_000_000
+HOT_BASKET = 2000
 
 
 def movie_co_rental_pairs(
@@ -278,11 +280,12 @@ def movie_co_rental_pairs(
     """Pairs of movies rented by at least ``min_customers`` of the same customers, with Jaccard similarity.
 
     Only movies with at least ``min_customers`` customers can form such a
-    pair, so the others are dropped before the customer self-join.  A
-    customer with more than ``hot_basket`` such movies is salted: one side of
-    the self-join spreads the basket over ``SALTS`` salt values and the other
-    side is copied once per salt, so each pair is still produced exactly once
-    but a huge basket is paired in many tasks instead of one.
+    pair, so the others are dropped before the customer self-join.  Pairs grow
+    with the square of a basket, so the join gets tasks by their number rather
+    than by the baskets' bytes, and no task holds more counts than fit in its
+    memory.  A customer with more than ``hot_basket`` such movies is salted: one
+    side of the self-join spreads the basket over salt values and the other side
+    is copied once per salt, so each pair is still produced exactly once.
     """
     star = as_star(src, root)
     pairs = (
@@ -291,29 +294,24 @@ def movie_co_rental_pairs(
         .distinct()
     )
     audience = pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("customers"))
-    eligible = audience.filter(F.col("customers") >= min_customers)
-    basket = pairs.join(eligible.select("movie_id"), "movie_id", "left_semi")
-    sized = basket.join(basket.groupBy("customer_id").agg(F.count(F.lit(1)).alias("size")), "customer_id")
-    hot = F.col("size") > hot_basket
-    a = sized.select(
-        "customer_id",
-        F.col("movie_id").alias("movie_id_a"),
-        F.when(hot, F.pmod(F.xxhash64("movie_id"), F.lit(SALTS))).otherwise(F.lit(0)).alias("salt"),
-    )
-    b = sized.select(
-        "customer_id",
-        F.col("movie_id").alias("movie_id_b"),
-        F.explode(F.when(hot, F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))).alias("salt"),
-    )
+    basket = pairs.join(audience.filter(F.col("customers") >= min_customers), "movie_id", "left_semi")
+    sized = written(basket.join(basket.groupBy("customer_id").agg(F.count(F.lit(1)).alias("size")), "customer_id"))
+    made = (sized.agg(F.sum("size")).first()[0] or 0) / 2
+    tasks = max(int(star.spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(made / PAIRS_A_TASK))
+    salts = F.least("size", F.ceil(F.pow(F.col("size") / hot_basket, F.lit(2))))
+    a = sized.select("customer_id", F.col("movie_id").alias("movie_id_a"), F.pmod(F.xxhash64("movie_id"), salts).alias("salt"))
+    b = sized.select("customer_id", F.col("movie_id").alias("movie_id_b"), F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("salt"))
     shared = (
-        a.join(b, ["customer_id", "salt"])
+        a.repartition(tasks, "customer_id", "salt")
+        .join(b.repartition(tasks, "customer_id", "salt"), ["customer_id", "salt"])
         .filter(F.col("movie_id_a") < F.col("movie_id_b"))
         .groupBy("movie_id_a", "movie_id_b")
         .agg(F.count(F.lit(1)).alias("shared_customers"))
         .filter(F.col("shared_customers") >= min_customers)
     )
-    ca = eligible.select(F.col("movie_id").alias("movie_id_a"), F.col("customers").alias("customers_a"))
-    cb = eligible.select(F.col("movie_id").alias("movie_id_b"), F.col("customers").alias("customers_b"))
+    # All customers of a movie that is left are still there.
+    ca = sized.groupBy(F.col("movie_id").alias("movie_id_a")).agg(F.count(F.lit(1)).alias("customers_a"))
+    cb = ca.toDF("movie_id_b", "customers_b")
     joined = shared.join(ca, "movie_id_a").join(cb, "movie_id_b")
     return joined.select(
         "movie_id_a",
