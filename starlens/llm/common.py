Language model: shuffle the documents once

Symptom: op2_language_model shuffled nearly eight times as many bytes as it read.
Evidence: Counting words, pairs and triples and scoring are separate jobs, and each shuffled all documents to their blocks again: 778 MB over 0.10 GB of input.
Fix: The documents are shuffled once and stored in buckets by block. Later jobs read them in place and move only the shards' answers. No table is broadcast.
Effect: at 0.6 GB of input CPU 889 -> 874 s, shuffle 5.03 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 4.44 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 136 -> 134 MB; at 6 GB of input CPU 9677 -> 8959 s, shuffle 52.94 -> 32.36 GB, spill 0.00 -> 0.00 GB, read 38.23 -> 44.68 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 0.6 GB of input CPU 351 -> 447 s, shuffle 1.50 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.32 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 68 MB.

@@ -33,6 +33,23 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def placed(df: DataFrame, key: str) -> DataFrame:
+    """``df`` shuffled by ``key`` and stored in buckets, for several jobs that group it by ``key``.
+
+    Each job would shuffle it anew; now they move only what meets its rows.  Spark
+    knows buckets from its catalog, so the files are a table there until they are read.
+    """
+    spark, name = df.sparkSession, f"placed_{uuid.uuid4().hex}"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = df.repartition(tasks, key).write.bucketBy(tasks, key).option("path", new_folder(spark, "placed"))
+    try:
+        buckets.saveAsTable(name)
+        return spark.table(name)
+    finally:
+        # The files stay: they are in a folder of their own.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the test fold, by the CRC-32 of its id written as text; false without an id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))

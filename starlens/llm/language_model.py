@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.blocks import in_blocks, pack, shard_cuts, unpack
-from starlens.llm.common import held_out, stored, table, texts
+from starlens.llm.common import held_out, placed, stored, table, texts
 from starlens.llm.elias_fano import SuccessorTrie
 from starlens.llm.words import in_parts, mix, word_hashes
 
@@ -273,7 +273,7 @@ def score_documents(docs: DataFrame, test: Column) -> DataFrame:
     text by word frequency and by the whole model.  Repeated rows each count.
     """
     dealt, bits = in_blocks(docs.select("doc_id", "text", test.alias("held_out")), block_bytes=BLOCK_BYTES)
-    by_block = dealt.groupBy("block")
+    by_block = placed(dealt, "block").groupBy("block")
     words = stored(by_block.applyInArrow(ask_words(bits), QUESTIONS).groupBy("shard").applyInArrow(answer_words, ANSWERS), "word-counts")
     total, distinct = (n or 0 for n in words.agg(F.sum("total"), F.sum("distinct")).first())
     replies = [words]
